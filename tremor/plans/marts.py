@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremor.operators import marts, staging
+from tremor.operators import analytics, marts, quality, staging
 from tremor.sources import tables
 
 
@@ -40,3 +40,97 @@ def dashboard_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dashboard mart: categories left-joined to emergency rows, with a coordinate label."""
     built = marts.build_marts(staged_raw(spark, base_dir))
     return built["dashboard"]
+
+
+# --- data checks -------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows with a null in a required column, one row per failing row and column."""
+    return quality.check_not_null(staged_raw(spark, base_dir))
+
+
+def check_unique_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event ids occurring more than once in staging."""
+    return quality.check_unique(staged_raw(spark, base_dir))
+
+
+def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows whose review status or alert level is outside its accepted list."""
+    return quality.check_accepted_values(staged_raw(spark, base_dir))
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight data checks on staging: failures per check and whether it passed."""
+    return quality.quality_report(staged_raw(spark, base_dir))
+
+
+# --- dashboard panels and analytics ------------------------------------------
+
+def daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day of the dashboard mart: events and strongest magnitude."""
+    return analytics.daily_trend(dashboard_mart(spark, base_dir))
+
+
+def map_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and strongest magnitude per coordinate label of the dashboard mart."""
+    return analytics.map_points(dashboard_mart(spark, base_dir))
+
+
+def magnitude_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per magnitude class of the dashboard mart."""
+    return analytics.magnitude_distribution(dashboard_mart(spark, base_dir))
+
+
+def alert_level_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of events at each rated alert level."""
+    return analytics.alert_level_shares(staged_raw(spark, base_dir))
+
+
+def emergency_level_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per emergency level in the emergency mart."""
+    return analytics.emergency_level_summary(emergency_events(spark, base_dir))
+
+
+def grid_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and strongest magnitude per one-degree cell."""
+    return analytics.grid_density(staged_raw(spark, base_dir))
+
+
+def depth_magnitude_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of depth and magnitude."""
+    return analytics.depth_magnitude_correlation(staged_raw(spark, base_dir))
+
+
+def tsunami_risk_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged events carrying a tsunami warning."""
+    return analytics.tsunami_risk_events(staged_raw(spark, base_dir))
+
+
+def region_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region and UTC day: events, strongest magnitude and tsunami warnings."""
+    return analytics.region_daily_summary(staged_raw(spark, base_dir))
+
+
+def daily_top_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three strongest events of each UTC day."""
+    return analytics.daily_top_events(staged_raw(spark, base_dir))
+
+
+def rolling_weekly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily event counts with a trailing seven-day total, empty days included."""
+    return analytics.rolling_weekly_counts(staged_raw(spark, base_dir))
+
+
+def region_strongest_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each named region's strongest event."""
+    return analytics.region_strongest_event(magnitude_categories(spark, base_dir))
+
+
+def depth_class_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per depth class and magnitude class."""
+    return analytics.depth_class_matrix(staged_raw(spark, base_dir))
+
+
+def approx_magnitude_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day, approximate median, 90th and 99th percentile of magnitude."""
+    return analytics.approx_magnitude_quantiles(staged_raw(spark, base_dir))
