@@ -83,3 +83,17 @@ def approx_daily_distinct_events(spark: SparkSession, base_dir: str) -> DataFram
 def approx_top_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty regions with the most distinct streamed events, approximately."""
     return ST.approx_top_regions(tables.stream_quakes(spark, base_dir))
+
+
+def scan_feed_documents(documents: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Raw event rows from fetched or archived feed documents, tagged with their endpoint.
+
+    ``documents`` is in the poll table's layout (``feed_http.fetch_endpoints`` or
+    ``feed_http.read_archived_documents``); the endpoint table is small and
+    joined by id.
+    """
+    rows = snapshots.snapshot_raw_rows(documents)
+    tagged = rows.join(documents.select("poll_id", "endpoint_id"), "poll_id")
+    names = endpoints.select("endpoint_id", "feed_name")
+    return tagged.join(names, "endpoint_id", "left").select(
+        "endpoint_id", "feed_name", "poll_id", "position", "id", "type", "properties", "geometry")

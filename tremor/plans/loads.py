@@ -13,12 +13,6 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.quake_raw(spark, base_dir), tables.load_features(spark, base_dir)
 
 
-def feed_load_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every batch load applied in order to the raw table as an upsert keyed on event id."""
-    raw, loads = _inputs(spark, base_dir)
-    return merge.upsert_loads(raw, loads)
-
-
 def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load: records, distinct ids, repeats and ids new to the raw table."""
     return L.load_summary(*_inputs(spark, base_dir))
@@ -67,3 +61,16 @@ def load_duplicate_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def magnitude_revision_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per network, a linear correction from first to last loaded magnitude."""
     return L.magnitude_revision_model(tables.load_features(spark, base_dir))
+
+
+def upserted_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging over the raw table with every load applied (lazy, nothing written)."""
+    from tremor.operators.staging import stage_events
+    raw, loads = _inputs(spark, base_dir)
+    return stage_events(merge.upsert_loads(raw, loads))
+
+
+def tsunami_flag_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tsunami-flag predictions for every labelled event of the upserted raw table."""
+    from tremor.operators.learning import tsunami_flag_classifier as classify
+    return classify(upserted_staging(spark, base_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremor.operators import analytics, marts, quality, staging
+from tremor.operators import analytics, marts, quality, spatial, staging
 from tremor.sources import tables
 
 
@@ -134,3 +134,25 @@ def depth_class_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_magnitude_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day, approximate median, 90th and 99th percentile of magnitude."""
     return analytics.approx_magnitude_quantiles(staged_raw(spark, base_dir))
+
+
+# --- space-time jobs ---------------------------------------------------------
+
+def aftershock_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each event of magnitude 6 or more, events following within 100 km and seven days."""
+    return spatial.aftershock_counts(staged_raw(spark, base_dir))
+
+
+def event_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earthquake sequences: chains of events within 50 km and three days."""
+    return spatial.event_sequences(staged_raw(spark, base_dir))
+
+
+def dense_cell_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected groups of dense one-degree cells."""
+    return spatial.dense_cell_clusters(staged_raw(spark, base_dir))
+
+
+def kmeans_epicenters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Epicentres grouped into eight clusters by k-means."""
+    return spatial.kmeans_epicenters(staged_raw(spark, base_dir))

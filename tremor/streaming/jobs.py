@@ -269,3 +269,20 @@ def latest_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
     rows = spark.read.parquet(table_path)
     latest = F.max(F.struct("batch_id", "events"))
     return rows.groupBy("event_hour").agg(latest.alias("_l")).select("event_hour", F.col("_l.events").alias("events"))
+
+
+# --- polling the feed -------------------------------------------------------------
+
+def start_feed_poll(spark: SparkSession, endpoints: DataFrame, landing_path: str, checkpoint_path: str,
+                    timeout: float = 30, poll_seconds: int = 60,
+                    processing_time: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Poll every endpoint once per ``poll_seconds`` on executors and land each reply as a poll row.
+
+    Replies are landed whole, failures included, so the ingest job can read them
+    as a stream and a replay re-reads the landed copy rather than the live feed.
+    """
+    from tremor.sources.feed_http import as_polls, poll_endpoints
+    polls = as_polls(poll_endpoints(spark, endpoints, timeout=timeout, poll_seconds=poll_seconds))
+    writer = (polls.writeStream.format("parquet").option("path", landing_path)
+              .option("checkpointLocation", checkpoint_path).outputMode("append"))
+    return writer.trigger(processingTime=processing_time).start()
