@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremor.functions.time import millis_to_utc
-from tremor.operators.merge import reduce_within_load, updated_millis
+from tremor.operators.merge import reduce_within_load, updated_millis, with_load_time
 
 _LOAD_PROPS = "mag double, status string, alert string, net string, time bigint, updated bigint"
 
@@ -60,10 +60,10 @@ def magnitude_revision_model(loads: DataFrame) -> DataFrame:
     """Per network, least-squares line from first to last loaded magnitude.
 
     Trained on events seen in at least two loads with both magnitudes. The fit
-    uses population moments from one aggregation: ``slope = cov(x, y) / var(x)``,
-    ``intercept = mean(y) - slope * mean(x)`` and
-    ``rmse = sqrt(var(y) - cov(x, y)^2 / var(x))``. Networks with fewer than two
-    rows or a constant first magnitude are left out.
+    uses population moments from one aggregation: ``slope = cov(x, y) / var(x)``
+    and ``intercept = mean(y) - slope * mean(x)``; ``rmse`` is taken over the
+    residuals in a second pass. Networks with fewer than two rows or a constant
+    first magnitude are left out.
     """
     fl = _first_last(loads)
     train = fl.where(
@@ -76,15 +76,14 @@ def magnitude_revision_model(loads: DataFrame) -> DataFrame:
         F.covar_pop("x", "y").alias("cxy"),
     )
     slope = F.col("cxy") / F.col("vx")
-    return (
-        m.where((F.col("n") >= 2) & (F.col("vx") > 0))
-        .select(
-            "net", "n",
-            (F.col("my") - slope * F.col("mx")).alias("intercept"),
-            slope.alias("slope"),
-            F.sqrt(F.greatest(F.lit(0.0), F.col("vy") - F.col("cxy") * F.col("cxy") / F.col("vx"))).alias("rmse"),
-        )
-    )
+    fits = m.where((F.col("n") >= 2) & (F.col("vx") > 0)).select(
+        F.col("net").alias("_fnet"), "n", (F.col("my") - slope * F.col("mx")).alias("intercept"),
+        slope.alias("slope"))
+    # The residual pass joins one row per network back to its training rows.
+    resid = train.join(fits, train["net"].eqNullSafe(fits["_fnet"])).select(
+        "net", "n", "intercept", "slope",
+        F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2).alias("sq"))
+    return resid.groupBy("net", "n", "intercept", "slope").agg(F.sqrt(F.avg("sq")).alias("rmse"))
 
 
 def alert_changes(loads: DataFrame) -> DataFrame:
@@ -140,7 +139,8 @@ def load_summary(raw: DataFrame, loads: DataFrame) -> DataFrame:
     An id is new to the load that first carries it (by ``loaded_at``, then
     ``load_id``) unless the raw table already held it.
     """
-    per_id = loads.groupBy("load_id", "loaded_at", "id").agg(F.count(F.lit(1)).alias("copies"))
+    per_id = with_load_time(loads).groupBy(
+        "load_id", F.col("load_time").alias("loaded_at"), "id").agg(F.count(F.lit(1)).alias("copies"))
     counts = per_id.groupBy("load_id", "loaded_at").agg(
         F.sum("copies").alias("records"), F.count(F.lit(1)).alias("distinct_ids"))
     first = per_id.groupBy("id").agg(F.min(F.struct("loaded_at", "load_id")).alias("_f"))

@@ -26,12 +26,23 @@ def updated_millis(properties_text: Column) -> Column:
     return F.from_json(properties_text, "updated bigint").getField("updated")
 
 
+def with_load_time(loads: DataFrame) -> DataFrame:
+    """Load records with ``load_time``, the earliest ``loaded_at`` among the load's records.
+
+    Loads are ordered by ``(load_time, load_id)``, so one load keeps one place in
+    the order even if its records disagree on ``loaded_at``. The per-load times
+    are one row per load; adaptive execution broadcasts them when they are small.
+    """
+    times = loads.groupBy("load_id").agg(F.min("loaded_at").alias("load_time"))
+    return loads.join(times, "load_id")
+
+
 def record_order(source_rank: Column | int = 1) -> list[Column]:
     """Fields of the ordering struct: later loads win, then later revisions, then larger text."""
     rank = source_rank if isinstance(source_rank, Column) else F.lit(source_rank)
     return [
         rank.alias("src"),
-        F.col("loaded_at").alias("loaded_at"),
+        F.col("load_time").alias("load_time"),
         F.col("load_id").alias("load_id"),
         updated_millis(F.col("properties")).alias("updated"),
         F.col("properties").alias("properties"),
@@ -41,12 +52,15 @@ def record_order(source_rank: Column | int = 1) -> list[Column]:
 
 
 def reduce_within_load(loads: DataFrame) -> DataFrame:
-    """One record per (load, id): greatest ``updated`` (null lowest), then larger properties, then geometry text."""
-    best = F.max(F.struct(*record_order()[3:], F.col("loaded_at").alias("loaded_at")))
+    """One record per (load, id): greatest ``updated`` (null lowest), then larger properties, then geometry text.
+
+    ``loaded_at`` of the result is the load's time (see ``with_load_time``).
+    """
+    best = F.max(F.struct(*record_order()[3:]))
     return (
-        loads.groupBy("load_id", "id")
+        with_load_time(loads).groupBy("load_id", "id", F.col("load_time").alias("loaded_at"))
         .agg(best.alias("_r"))
-        .select("load_id", "id", F.col("_r.loaded_at").alias("loaded_at"),
+        .select("load_id", "id", "loaded_at",
                 F.col("_r.updated").alias("updated"), F.col("_r.type").alias("type"),
                 F.col("_r.properties").alias("properties"), F.col("_r.geometry").alias("geometry"))
     )
@@ -69,9 +83,11 @@ def upsert_loads(raw: DataFrame, loads: DataFrame, check_ids: bool = True) -> Da
         assert_ids_present(loads)
     existing = raw.select(
         "id",
-        F.struct(F.lit(0).alias("src"), F.col("loaded_at"), F.lit(None).cast("bigint").alias("load_id"),
-                 F.lit(None).cast("bigint").alias("updated"), "properties", "geometry", "type").alias("_r"))
-    incoming = loads.select("id", F.struct(*record_order(1)).alias("_r"))
+        F.struct(F.lit(0).alias("src"), F.col("loaded_at").alias("load_time"),
+                 F.lit(None).cast("bigint").alias("load_id"), F.lit(None).cast("bigint").alias("updated"),
+                 "properties", "geometry", "type", "loaded_at").alias("_r"))
+    incoming = with_load_time(loads).select(
+        "id", F.struct(*record_order(1), F.col("loaded_at")).alias("_r"))
     return (
         existing.unionByName(incoming)
         .groupBy("id")
@@ -83,7 +99,7 @@ def upsert_loads(raw: DataFrame, loads: DataFrame, check_ids: bool = True) -> Da
 
 def records_per_load(loads: DataFrame) -> DataFrame:
     """The load report: records received per load."""
-    return loads.groupBy("load_id", "loaded_at").agg(F.count(F.lit(1)).alias("records"))
+    return loads.groupBy("load_id").agg(F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("records"))
 
 
 def upsert_snapshots(features: DataFrame, existing: DataFrame | None = None) -> DataFrame:
