@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import json
 import math
 
 import numpy as np
@@ -42,12 +43,21 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> collections.Counter:
-    return collections.Counter(tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None))
+def _json_norm(v):
+    v = _norm(v)
+    if v is None:
+        return None
+    return json.dumps(json.loads(v), sort_keys=True)
+
+
+def rows_of(pdf: pd.DataFrame, json_cols=()) -> collections.Counter:
+    def norm_row(row):
+        return tuple(_json_norm(v) if i in json_cols else _norm(v) for i, v in enumerate(row))
+    return collections.Counter(norm_row(row) for row in pdf.itertuples(index=False, name=None))
 
 
-def spark_rows(df, columns) -> collections.Counter:
-    return rows_of(df.select(*columns).toPandas())
+def spark_rows(df, columns, json_cols=()) -> collections.Counter:
+    return rows_of(df.select(*columns).toPandas(), json_cols)
 
 
 def diff(left: collections.Counter, right: collections.Counter, limit: int = 5) -> str:

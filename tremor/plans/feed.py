@@ -92,8 +92,7 @@ def scan_feed_documents(documents: DataFrame, endpoints: DataFrame) -> DataFrame
     ``feed_http.read_archived_documents``); the endpoint table is small and
     joined by id.
     """
-    rows = snapshots.snapshot_raw_rows(documents)
-    tagged = rows.join(documents.select("poll_id", "endpoint_id"), "poll_id")
+    rows = snapshots.snapshot_raw_rows(documents, keep=("endpoint_id",))
     names = endpoints.select("endpoint_id", "feed_name")
-    return tagged.join(names, "endpoint_id", "left").select(
+    return rows.join(names, "endpoint_id", "left").select(
         "endpoint_id", "feed_name", "poll_id", "position", "id", "type", "properties", "geometry")

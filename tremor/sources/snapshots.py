@@ -92,17 +92,18 @@ def _exploded(polls: DataFrame, keep: list[str]) -> DataFrame:
     return snaps.select(*keep, F.posexplode("_features").alias("position", "_e"))
 
 
-def snapshot_raw_rows(polls: DataFrame) -> DataFrame:
+def snapshot_raw_rows(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw event rows from usable snapshots: one per object element of ``features``.
 
     ``id`` and ``type`` are text (null when absent or not text); ``properties``
     and ``geometry`` are JSON text, null when absent or JSON null. The envelope
     is dropped.
     """
-    rows = _exploded(polls.where(F.col("status_code") == OK_STATUS), ["poll_id"])
+    rows = _exploded(polls.where(F.col("status_code") == OK_STATUS), ["poll_id", *keep])
     rows = rows.where(variant_kind(F.col("_e")) == "OBJECT")
     e = F.col("_e")
     return rows.select(
+        *keep,
         "poll_id",
         F.col("position").cast("int").alias("position"),
         variant_text(e, "$.id").alias("id"),
