@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremor.operators import polls as P
 from tremor.operators import stream_table as ST
-from tremor.sources import snapshots, tables
+from tremor.session import run_dir
+from tremor.sources import sinks, snapshots, tables
+
+
+def quarantine_polls(polls: DataFrame, quarantine_path: str) -> None:
+    """Write every poll whose outcome is not ``ok`` to a quarantine location, with its outcome."""
+    gated = snapshots.gate_polls(polls)
+    bad = gated.where(gated["outcome"] != snapshots.OK).select(*polls.columns, "outcome")
+    sinks.overwrite_table(bad, quarantine_path)
 
 
 def poll_gate_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every poll classified by whether it yields a usable snapshot, with its feature count."""
-    return snapshots.poll_gate_report(tables.feed_polls(spark, base_dir))
+    """Every poll classified by whether it yields a usable snapshot; unusable polls are quarantined."""
+    polls = tables.feed_polls(spark, base_dir)
+    quarantine_polls(polls, f"{run_dir(spark, 'poll_quarantine')}/quarantine")
+    return snapshots.poll_gate_report(polls)
 
 
 def poll_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,9 +44,20 @@ def poll_features_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.poll_features_flat(tables.feed_polls(spark, base_dir))
 
 
+def publish_snapshots(polls: DataFrame, target: str, topic: str | None = None,
+                      kafka_servers: str | None = None) -> None:
+    """Gate polls and publish each usable snapshot, whole, as one unkeyed message.
+
+    Failed requests, error replies and unusable bodies are skipped, not raised.
+    """
+    sinks.publish_messages(snapshots.snapshot_messages(polls), target, topic, kafka_servers)
+
+
 def snapshot_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usable snapshots as single unkeyed UTF-8 JSON messages."""
-    return snapshots.snapshot_messages(tables.feed_polls(spark, base_dir))
+    """Usable snapshots published as single unkeyed UTF-8 JSON messages to a landing folder."""
+    landing = f"{run_dir(spark, 'snapshot_publish')}/messages"
+    publish_snapshots(tables.feed_polls(spark, base_dir), landing)
+    return spark.read.parquet(landing).select("poll_id", "endpoint_id", "requested_at", "value")
 
 
 def stream_detection_latency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,9 +70,18 @@ def stream_new_strong_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.first_strong_sightings(P.endpoint_features(tables.feed_polls(spark, base_dir)))
 
 
+def compact_stream_table(spark: SparkSession, table_in: str, table_out: str) -> DataFrame:
+    """Write the latest revision of each event to a new location and return it."""
+    from tremor import schemas
+    stream = spark.read.schema(schemas.STREAM_TABLE).parquet(table_in)
+    sinks.write_new_table(ST.latest_revisions(stream), table_out)
+    return spark.read.parquet(table_out)
+
+
 def stream_table_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stream table compacted to the latest revision of each event."""
-    return ST.latest_revisions(tables.stream_quakes(spark, base_dir))
+    """The stream table compacted to the latest revision of each event, written to a new location."""
+    return compact_stream_table(spark, tables.table_path(base_dir, "stream_quakes"),
+                                f"{run_dir(spark, 'stream_latest')}/table")
 
 
 def stream_table_compact(spark: SparkSession, base_dir: str) -> DataFrame:

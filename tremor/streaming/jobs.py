@@ -50,6 +50,31 @@ def read_snapshots(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return reader.parquet(folder)
 
 
+def read_snapshot_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
+                        max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Stream of published snapshots from a Kafka topic, in the poll table's layout.
+
+    Starts at the latest offset by default and tolerates lost offsets. Every
+    message is a snapshot that passed the publish gate, so it counts as a 200
+    reply; ``poll_id`` is derived from the message's partition and offset. The
+    Kafka connector must be on the classpath.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets)
+              .option("failOnDataLoss", "false"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    msgs = reader.load()
+    return msgs.select(
+        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("poll_id"),
+        F.lit(STREAM_ENDPOINT).cast("bigint").alias("endpoint_id"),
+        F.col("timestamp").cast("timestamp_ntz").alias("requested_at"),
+        F.lit(OK_STATUS).alias("status_code"),
+        F.lit(None).cast("int").alias("elapsed_ms"),
+        F.col("value").cast("string").alias("body"),
+    )
+
+
 def _trigger(writer, available_now: bool, processing_time: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
 
