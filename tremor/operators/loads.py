@@ -204,3 +204,40 @@ def network_summary(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("_p.status") == "reviewed").alias("reviewed"),
         F.count_if(F.col("_p.status") == "deleted").alias("deleted"),
     )
+
+
+def magnitude_type_summary(raw: DataFrame) -> DataFrame:
+    """Per network and magnitude type (exact text): events, mean and max magnitude, reviewed share.
+
+    Shows which contributors report which magnitude scales, and how often their
+    solutions are reviewed.
+    """
+    p = F.from_json("properties", "net string, magType string, mag double, status string")
+    r = raw.select(p.alias("_p"))
+    return r.groupBy(F.col("_p.net").alias("net"), F.col("_p.magType").alias("magnitude_type")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.avg("_p.mag").alias("mean_magnitude"),
+        F.max("_p.mag").alias("max_magnitude"),
+        (F.count_if(F.col("_p.status") == "reviewed") / F.count(F.lit(1))).alias("reviewed_share"),
+    )
+
+
+def felt_report_summary(raw: DataFrame) -> DataFrame:
+    """Per region and UTC day of origin: events, events people reported feeling, reports and peak intensity.
+
+    ``felt`` is the number of community reports and ``cdi`` the largest reported
+    intensity; regions are taken from the place text as in the categories mart.
+    """
+    from tremor.functions.text import region_name
+    from tremor.functions.time import utc_date
+    p = F.from_json("properties", "place string, time bigint, felt int, cdi double")
+    r = raw.select(p.alias("_p")).where(F.col("_p.time").isNotNull())
+    return r.groupBy(
+        region_name(F.col("_p.place")).alias("region_name"),
+        utc_date(millis_to_utc(F.col("_p.time"))).alias("event_date"),
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("_p.felt") > 0).alias("felt_events"),
+        F.coalesce(F.sum("_p.felt"), F.lit(0)).cast("bigint").alias("felt_reports"),
+        F.max("_p.cdi").alias("max_cdi"),
+    )

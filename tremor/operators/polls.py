@@ -98,3 +98,25 @@ def first_strong_sightings(flat: DataFrame, threshold: float = STRONG_MAGNITUDE)
     return first.select(
         "id", F.col("_f.poll_id").alias("first_poll_id"),
         F.col("_f.requested_at").alias("requested_at"), F.col("_f.magnitude").alias("magnitude"))
+
+
+def stream_gap_report(polls: DataFrame) -> DataFrame:
+    """Per endpoint, each UTC hour from its first to its last poll without a usable snapshot.
+
+    ``polls_in_hour`` counts the polls made in that hour (0 when none were made).
+    The calendar has one row per endpoint and hour, bounded by the polled time span.
+    """
+    from tremor.sources.snapshots import OK, gate_polls
+    gated = gate_polls(polls).select(
+        "endpoint_id", F.date_trunc("HOUR", F.col("requested_at")).cast("timestamp_ntz").alias("hour"), "outcome")
+    hourly = gated.groupBy("endpoint_id", "hour").agg(
+        F.count(F.lit(1)).alias("polls_in_hour"), F.count_if(F.col("outcome") == OK).alias("usable"))
+    span = hourly.groupBy("endpoint_id").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
+    calendar = span.select("endpoint_id", F.explode(
+        F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    return (
+        calendar.join(hourly, ["endpoint_id", "hour"], "left")
+        .where(F.coalesce(F.col("usable"), F.lit(0)) == 0)
+        .select("endpoint_id", F.col("hour").alias("gap_hour"),
+                F.coalesce(F.col("polls_in_hour"), F.lit(0)).cast("bigint").alias("polls_in_hour"))
+    )

@@ -126,3 +126,8 @@ def scan_feed_documents(documents: DataFrame, endpoints: DataFrame) -> DataFrame
     names = endpoints.select("endpoint_id", "feed_name")
     return rows.join(names, "endpoint_id", "left").select(
         "endpoint_id", "feed_name", "poll_id", "position", "id", "type", "properties", "geometry")
+
+
+def stream_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours in which an endpoint yielded no usable snapshot."""
+    return P.stream_gap_report(tables.feed_polls(spark, base_dir))

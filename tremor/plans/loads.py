@@ -74,3 +74,13 @@ def tsunami_flag_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tsunami-flag predictions for every labelled event of the upserted raw table."""
     from tremor.operators.learning import tsunami_flag_classifier as classify
     return classify(upserted_staging(spark, base_dir))
+
+
+def magnitude_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per network and magnitude type: events, magnitudes and reviewed share."""
+    return L.magnitude_type_summary(tables.quake_raw(spark, base_dir))
+
+
+def felt_report_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region and day: events, felt events, felt reports and peak intensity."""
+    return L.felt_report_summary(tables.quake_raw(spark, base_dir))

@@ -29,27 +29,31 @@ def _last_non_space(text: Column) -> Column:
     return F.regexp_extract(text, r"(\S)\s*$", 1)
 
 
+def _first_non_space(text: Column) -> Column:
+    return F.regexp_extract(text, r"^\s*(\S)", 1)
+
+
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT when it is exactly one complete JSON value, else null.
 
     Surrounding white space is allowed. The parser stops after the first value,
     so a document whose last character does not close its root object or array
-    (trailing text, or a truncated body) is rejected.
+    (trailing text, or a truncated body) is rejected. The root's kind is read
+    from its first character, which avoids walking the whole parsed document.
     """
     v = F.try_parse_json(body)
-    kind = variant_kind(v)
-    last = _last_non_space(body)
+    first, last = _first_non_space(body), _last_non_space(body)
     closed = (
-        F.when(kind == "OBJECT", last == "}")
-        .when(kind == "ARRAY", last == "]")
+        F.when(first == "{", last == "}")
+        .when(first == "[", last == "]")
         .otherwise(F.lit(True))
     )
     return F.when(closed, v)
 
 
-def features_array(doc: Column) -> Column:
+def features_array(doc: Column, body: Column) -> Column:
     """``features`` of a parsed object document as ``array<variant>``; null if missing or not an array."""
-    return F.when(variant_kind(doc) == "OBJECT", F.try_variant_get(doc, "$.features", "array<variant>"))
+    return F.when(_first_non_space(body) == "{", F.try_variant_get(doc, "$.features", "array<variant>"))
 
 
 def gate_polls(polls: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def gate_polls(polls: DataFrame) -> DataFrame:
     """
     doc = parse_body(F.col("body"))
     with_doc = polls.withColumn("_doc", F.when(F.col("status_code") == OK_STATUS, doc))
-    feats = features_array(F.col("_doc"))
+    feats = F.when(F.col("_doc").isNotNull(), features_array(F.col("_doc"), F.col("body")))
     outcome = (
         F.when(F.col("status_code").isNull(), F.lit(NO_RESPONSE))
         .when(F.col("status_code") != OK_STATUS, F.lit(HTTP_ERROR))

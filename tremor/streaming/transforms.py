@@ -44,7 +44,8 @@ def snapshot_survivors(snapshots: DataFrame, keep: tuple[str, ...] = ("poll_id",
     ids count as one id. Works on batch and streaming DataFrames alike.
     """
     doc = parse_body(F.col("body"))
-    gated = snapshots.where(F.col("status_code") == OK_STATUS).select(*keep, features_array(doc).alias("_f"))
+    gated = snapshots.where(F.col("status_code") == OK_STATUS).select(
+        *keep, F.when(doc.isNotNull(), features_array(doc, F.col("body"))).alias("_f"))
     events = F.transform(F.col("_f"), _event_struct)
     ordered = F.sort_array(events, asc=False)
     firsts = F.filter(
