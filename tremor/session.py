@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 #: Settings the jobs are planned for: adaptive execution with skew-join splitting and
-#: partition coalescing, and Arrow for the few pandas-backed steps.
+#: partition coalescing, Arrow for the few pandas-backed steps, and RocksDB for streaming
+#: state, which grows with the number of events for the cross-snapshot jobs.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -63,3 +66,33 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs with Python steps on executors (stateful streaming functions, the URL
+    data source) need the package there. When it is not installed in the
+    executors' environment but imported from a source tree, it is zipped once
+    per SparkContext and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+    from pathlib import Path
+
+    import tremor
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tremor_shipped", False):
+        return
+    pkg_dir = Path(tremor.__file__).resolve().parent
+    if "site-packages" in pkg_dir.parts or "dist-packages" in pkg_dir.parts:
+        sc._tremor_shipped = True
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="tremor-pkg-"), "tremor.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(pkg_dir.rglob("*")):
+            if path.is_file() and path.suffix in (".py", ".sql"):
+                zf.write(path, path.relative_to(pkg_dir.parent).as_posix())
+    sc.addPyFile(archive)
+    sc._tremor_shipped = True

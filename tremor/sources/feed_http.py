@@ -127,6 +127,8 @@ class FeedDocumentSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    from tremor.session import ship_package
+    ship_package(spark)
     spark.dataSource.register(FeedDocumentSource)
 
 

@@ -32,6 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tremor import schemas
 from tremor.functions.time import millis_to_utc, utc_hour
 from tremor.schemas import STREAM_COLUMNS
+from tremor.session import ship_package
 from tremor.sources.snapshots import OK_STATUS
 from tremor.streaming.transforms import STREAM_ENDPOINT, endpoint_snapshots, snapshot_survivors
 
@@ -167,6 +168,7 @@ def _best_revision(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 def revision_updates(survivors: DataFrame) -> DataFrame:
     """Per (id, revision): the first copy seen, then any copy that beats it (streaming or batch)."""
+    ship_package(survivors.sparkSession)
     return survivors.groupBy("id", "properties_updated").applyInPandasWithState(
         _best_revision, schemas.STREAM_TABLE, _STATE, "append", GroupStateTimeout.NoTimeout)
 
@@ -245,6 +247,7 @@ def strong_alerts(snapshots: DataFrame, threshold: float = 4.5, endpoint_id: int
     from tremor.sources.snapshots import poll_features_flat
     flat = poll_features_flat(endpoint_snapshots(snapshots, endpoint_id), keep=("requested_at",))
     strong = flat.where(F.col("id").isNotNull() & (F.col("properties_mag") >= threshold))
+    ship_package(snapshots.sparkSession)
     return strong.select("id", "poll_id", "requested_at", "properties_mag").groupBy("id").applyInPandasWithState(
         _alert_once, _ALERT_OUT, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
 
