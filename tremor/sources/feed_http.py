@@ -127,8 +127,15 @@ class FeedDocumentSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the source. Its classes are pickled by value: streaming sources are
+    planned in a separate Python process that may not see files added to the context."""
+    import sys
+
+    from pyspark import cloudpickle
+
     from tremor.session import ship_package
     ship_package(spark)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(FeedDocumentSource)
 
 
