@@ -185,8 +185,10 @@ def load_changes(raw: DataFrame, loads: DataFrame) -> DataFrame:
 
 def stale_raw_ids(raw: DataFrame, loads: DataFrame) -> DataFrame:
     """Raw-table ids that no load carries any more, with their origin time."""
+    # Distinct ids first: copies of a hot id are combined before the join's shuffle.
+    carried = loads.select("id").distinct()
     return (
-        raw.join(loads.select("id"), "id", "left_anti")
+        raw.join(carried, "id", "left_anti")
         .select("id", "loaded_at",
                 millis_to_utc(F.from_json("properties", "time bigint").getField("time")).alias("event_timestamp"))
     )
