@@ -9,11 +9,15 @@ lost executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremor.session import shared_dir
 
+log = logging.getLogger(__name__)
+
 MAX_ROUNDS = 200
 
 
@@ -39,13 +43,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every leaf hangs off exactly one root and no root is a leaf (reads one row each)."""
+    """True when every leaf hangs off exactly one root and no root is a leaf (one action, one row)."""
     oriented = edges.select(F.greatest("src", "dst").alias("leaf"), F.least("src", "dst").alias("root"))
     leaves = oriented.select(F.col("leaf").alias("root")).distinct()
-    if oriented.join(leaves, "root", "left_semi").limit(1).count() > 0:
-        return False
-    multi = oriented.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return multi.limit(1).count() == 0
+    deep = oriented.join(leaves, "root", "left_semi").select(F.lit(1).alias("bad"))
+    multi = (oriented.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") > 1).select(F.lit(1).alias("bad")))
+    return deep.unionByName(multi).limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -56,12 +60,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     shared_dir(nodes.sparkSession)
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    rounds = 0
+    while not _is_star_forest(current):
+        rounds += 1
+        if rounds > MAX_ROUNDS:
+            raise RuntimeError("connected components did not converge")
         current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    log.info("connected components converged after %d rounds", rounds)
     labels = current.select(
         F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("component"))
     return (

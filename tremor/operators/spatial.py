@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tremor.functions.geo import cube_key, haversine_km, neighbour_offsets, unit_xyz
 from tremor.functions.time import utc_to_millis
 from tremor.operators.components import connected_components
+from tremor.session import shared_dir
 
 DAY_MS = 86_400_000
 
@@ -82,7 +83,10 @@ def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float =
     linked when any of their events link. The sequence id is the earliest event
     of the component (ties by smaller id).
     """
-    pts = _located(staged)
+    # The located events feed the cliques, both sides of the pair join and the final
+    # labelling: materialise them once in the shared folder (this also cuts lineage).
+    shared_dir(staged.sparkSession)
+    pts = _located(staged).checkpoint()
     link_ms = int(link_days * DAY_MS)
     side = link_km / math.sqrt(3.0) * 0.999
     reach = math.ceil(link_km / side)
