@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
                                     InputPartition)
 
-from tremor import schemas
 
 DEFAULT_TIMEOUT_SECONDS = 30
 DEFAULT_POLL_SECONDS = 60
@@ -189,5 +188,3 @@ def read_archived_documents(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("body"),
     )
 
-
-POLL_SCHEMA = schemas.FEED_POLLS
