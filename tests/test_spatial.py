@@ -114,3 +114,16 @@ def test_connected_components_random_graphs(spark, seed):
 
 def test_haversine_matches_reference():
     assert abs(haversine(0, 179.9, 0, -179.9) - 22.24) < 0.01
+
+
+def test_kmeans_assigns_nearest_centre(spark, sf001):
+    staged = marts.staged_raw(spark, sf001)
+    rows = spatial.kmeans_epicenters(staged, k=6).collect()
+    centres = {r.cluster: (r.centre_latitude, r.centre_longitude) for r in rows}
+    coords = {r.earthquake_id: (r.latitude, r.longitude) for r in
+              staged.where("latitude is not null and longitude is not null").collect()}
+    for r in rows:
+        lat, lon = coords[r.earthquake_id]
+        assert abs(haversine(lat, lon, *centres[r.cluster]) - r.distance_km) < 1e-6
+        nearest = min(haversine(lat, lon, *c) for c in centres.values())
+        assert r.distance_km <= nearest + 1e-6

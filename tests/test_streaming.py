@@ -131,3 +131,14 @@ def test_hourly_counts_over_everything_seen(spark, scratch_dir):
     jobs.start_hourly_counts(spark, snaps, f"{out}/table", f"{out}/ck", available_now=True).awaitTermination()
     got = [(r.event_hour, r.events) for r in jobs.latest_hourly_counts(spark, f"{out}/table").collect()]
     assert got == [(dt.datetime(2023, 12, 31, 22, 0), 5)]
+
+
+def test_watermark_dedup_keeps_each_revision_once(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    _land(spark, landing, BATCHES + [RESTART_BATCH])
+    out = os.path.join(scratch_dir, "out")
+    snaps = jobs.read_snapshots(spark, landing, max_files_per_trigger=1)
+    jobs.start_watermark_dedup(spark, snaps, f"{out}/table", f"{out}/ck", available_now=True).awaitTermination()
+    got = _rows(jobs.read_stream_table(spark, f"{out}/table"))
+    # Every row is within the watermark here, so the result is the exact set of revisions.
+    assert got == [("a", 1, 1.0), ("a", 2, 1.0), ("b", 1, 1.0), ("c", 1, 1.0), ("d", 1, None), ("e", 1, 1.0)]
