@@ -107,3 +107,19 @@ def test_refresh_writes_marts_only_when_checks_pass(spark, scratch_dir):
     a = spark.read.parquet(loc.raw_out).collect()
     b = spark.read.parquet(loc3.raw_out).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_refresh_refuses_to_overwrite_its_input(spark, scratch_dir):
+    raw_in = os.path.join(scratch_dir, "raw_in")
+    loads_in = os.path.join(scratch_dir, "loads_in")
+    golden_raw(spark).write.parquet(raw_in)
+    spark.createDataFrame([], LOAD_SCHEMA).write.parquet(loads_in)
+    loc = RefreshLocations(raw_in, loads_in, raw_in, os.path.join(scratch_dir, "r"), os.path.join(scratch_dir, "m"))
+    with pytest.raises(ValueError):
+        run_refresh(spark, loc)
+    # A retried run into the same output location succeeds and gives the same table.
+    loc = RefreshLocations(raw_in, loads_in, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "r"),
+                           os.path.join(scratch_dir, "m"))
+    run_refresh(spark, loc)
+    run_refresh(spark, loc)
+    assert spark.read.parquet(loc.raw_out).count() == 11

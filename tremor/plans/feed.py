@@ -74,7 +74,7 @@ def compact_stream_table(spark: SparkSession, table_in: str, table_out: str) ->
     """Write the latest revision of each event to a new location and return it."""
     from tremor import schemas
     stream = spark.read.schema(schemas.STREAM_TABLE).parquet(table_in)
-    sinks.write_new_table(ST.latest_revisions(stream), table_out)
+    sinks.write_derived_table(ST.latest_revisions(stream), table_out, table_in)
     return spark.read.parquet(table_out)
 
 

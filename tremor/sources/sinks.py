@@ -10,9 +10,21 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
-def write_new_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write to a location that must not exist yet (an upserted table is never written over its input)."""
-    df.write.format(fmt).mode("errorifexists").save(path)
+def _same_location(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        return p.removeprefix("file:").rstrip("/")
+    return norm(a) == norm(b)
+
+
+def write_derived_table(df: DataFrame, path: str, *inputs: str, fmt: str = "parquet") -> None:
+    """Write a table derived from ``inputs`` to ``path``, replacing an earlier run's output.
+
+    A retried run rewrites its own output, so reruns are harmless; writing over a
+    table that the same plan reads is refused.
+    """
+    if any(_same_location(path, src) for src in inputs):
+        raise ValueError(f"refusing to overwrite {path}: the job reads it; choose a new location")
+    df.write.format(fmt).mode("overwrite").save(path)
 
 
 def publish_messages(messages: DataFrame, target: str, topic: str | None = None,
