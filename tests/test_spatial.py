@@ -127,3 +127,24 @@ def test_kmeans_assigns_nearest_centre(spark, sf001):
         assert abs(haversine(lat, lon, *centres[r.cluster]) - r.distance_km) < 1e-6
         nearest = min(haversine(lat, lon, *c) for c in centres.values())
         assert r.distance_km <= nearest + 1e-6
+
+
+def test_event_sequences_hot_spot(spark):
+    """Made-up persistent hot spot: hundreds of events at one place, one every 10 hours,
+    with a 4-day pause that splits them, plus a neighbour 30 km away."""
+    base = 1735689600000
+    hour = 3_600_000
+    times = [i * 10 * hour for i in range(150)] + [150 * 10 * hour + 96 * hour + i * 10 * hour for i in range(150)]
+    rows = []
+    for i, t in enumerate(times):
+        props = {"mag": 1.0, "time": base + t, "place": "x, Hot"}
+        rows.append((f"h{i:04d}", "Feature", json.dumps(props),
+                     json.dumps({"type": "Point", "coordinates": [20.0, 40.0, 5.0]}), dt.datetime(2025, 1, 1)))
+    rows.append(("n0001", "Feature", json.dumps({"mag": 2.0, "time": base + 5 * hour, "place": "y, Hot"}),
+                 json.dumps({"type": "Point", "coordinates": [20.35, 40.0, 5.0]}), dt.datetime(2025, 1, 1)))
+    raw = spark.createDataFrame(rows, "id string, type string, properties string, geometry string, loaded_at timestamp_ntz")
+    staged = staging.stage_events(raw)
+    want = sequences(_events(staged))
+    got = {r.earthquake_id: (r.sequence_id, r.sequence_size) for r in spatial.event_sequences(staged).collect()}
+    assert got == want
+    assert len({v[0] for v in got.values()}) == 2

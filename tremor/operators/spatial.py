@@ -80,8 +80,10 @@ def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float =
     Events are first grouped into cliques: a cube whose diagonal is under
     ``link_km`` and a time bucket of ``link_days`` hold only events that all link,
     so a dense cell is one node, not all its pairs. Neighbouring cliques are
-    linked when any of their events link. The sequence id is the earliest event
-    of the component (ties by smaller id).
+    linked when any of their events link: cliques of one cube are decided from
+    their first and last times alone, others by comparing their events, after
+    the same time test has dropped pairs too far apart. The sequence id is the
+    earliest event of the component (ties by smaller id).
     """
     # The located events feed the cliques, both sides of the pair join and the final
     # labelling: materialise them once in the shared folder (this also cuts lineage).
@@ -94,33 +96,52 @@ def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float =
         "*", cube_key(F.col("latitude"), F.col("longitude"), side).alias("cube"),
         F.floor(F.col("t") / link_ms).alias("tb"),
     ).withColumn("clique", F.to_json(F.struct("cube", "tb")))
-    cliques = grouped.groupBy("clique", "cube", "tb").agg(F.count(F.lit(1)).alias("n"))
-    # Candidate clique pairs: neighbouring cubes within reach, same or next time bucket.
+    cliques = grouped.groupBy("clique", "cube", "tb").agg(
+        F.min("t").alias("tmin"), F.max("t").alias("tmax"))
+    # Candidate clique pairs: cubes within reach, same or next time bucket. They are met
+    # through a coarse grid nested in the fine one (side 2 * side >= link_km), so each
+    # clique is copied to 27 coarse neighbours rather than to every fine cube in reach.
+    coarse = F.struct(*[F.floor(F.col(f"cube.{c}") / 2).cast("int").alias(c) for c in ("cx", "cy", "cz")])
+    keyed = cliques.select("*", coarse.alias("coarse"))
     shifted = (
-        cliques.select("clique", "cube", "tb", F.explode(neighbour_offsets(reach)).alias("_o"))
-        .select(F.col("clique").alias("a"),
-                F.struct((F.col("cube.cx") + F.col("_o.dx")).alias("cx"),
-                         (F.col("cube.cy") + F.col("_o.dy")).alias("cy"),
-                         (F.col("cube.cz") + F.col("_o.dz")).alias("cz")).alias("cube"),
-                F.explode(F.array(F.col("tb"), F.col("tb") + 1)).alias("tb"))
+        keyed.select(F.col("clique").alias("a"), F.col("cube").alias("a_cube"), F.col("tb").alias("a_tb"),
+                     F.col("tmax").alias("a_tmax"), "coarse", F.explode(neighbour_offsets(1)).alias("_o"))
+        .select("a", "a_cube", "a_tb", "a_tmax",
+                F.struct((F.col("coarse.cx") + F.col("_o.dx")).alias("cx"),
+                         (F.col("coarse.cy") + F.col("_o.dy")).alias("cy"),
+                         (F.col("coarse.cz") + F.col("_o.dz")).alias("cz")).alias("coarse"),
+                F.explode(F.array(F.col("a_tb"), F.col("a_tb") + 1)).alias("tb"))
     )
-    pairs = (
-        shifted.join(cliques.select(F.col("clique").alias("b"), "cube", "tb"), ["cube", "tb"])
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+    within_reach = F.lit(True)
+    for c in ("cx", "cy", "cz"):
+        within_reach = within_reach & (F.abs(F.col(f"cube.{c}") - F.col(f"a_cube.{c}")) <= reach)
+    candidates = (
+        shifted.join(keyed.select(F.col("clique").alias("b"), "cube", "coarse", "tb",
+                                  F.col("tmin").alias("b_tmin")), ["coarse", "tb"])
+        .where((F.col("a") != F.col("b")) & within_reach)
     )
+    # Buckets are link_days wide: in one bucket every pair is close enough in time; across
+    # adjacent buckets the closest pair in time is the earlier bucket's last event and the
+    # later bucket's first, so this gap decides the time test exactly.
+    gap = F.when(F.col("tb") == F.col("a_tb"), F.lit(0)).otherwise(F.col("b_tmin") - F.col("a_tmax"))
+    same_cube = F.col("cube") == F.col("a_cube")
+    classified = candidates.select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+        (gap <= link_ms).alias("time_ok"), same_cube.alias("same_cube"))
+    # Two cliques in one cube are always within link_km: the time test alone decides.
+    by_time = classified.where(F.col("same_cube") & F.col("time_ok")).select("a", "b")
+    to_check = classified.where(~F.col("same_cube") & F.col("time_ok")).select("a", "b").distinct()
     left = grouped.select(F.col("clique").alias("a"), F.col("id").alias("ia"), F.col("t").alias("ta"),
                           F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
     right = grouped.select(F.col("clique").alias("b"), F.col("id").alias("ib"), F.col("t").alias("tb_"),
                            F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
-    linked = (
-        pairs.join(left, "a").join(right, "b")
+    by_points = (
+        to_check.join(left, "a").join(right, "b")
         .where((F.abs(F.col("ta") - F.col("tb_")) <= link_ms)
                & (haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= link_km))
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .distinct()
+        .select("a", "b")
     )
+    linked = by_time.unionByName(by_points).select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
     labels = connected_components(cliques.select(F.col("clique").alias("node")), linked)
     members = grouped.join(labels.withColumnRenamed("node", "clique"), "clique")
     per_seq = members.groupBy("component").agg(
