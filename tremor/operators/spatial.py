@@ -66,11 +66,19 @@ def aftershock_counts(staged: DataFrame, min_magnitude: float = 6.0, radius_km:
         & (events["f_t"] > probes["t"]) & (events["f_t"] <= probes["t"] + window_ms)
         & (haversine_km(probes["latitude"], probes["longitude"], events["f_lat"], events["f_lon"]) <= radius_km)
     )
-    matched = probes.join(events, cond, "left")
+    # An inner join lets adaptive execution split a hot bucket on the events side (and
+    # broadcast the mainshock copies once their measured size is small); mainshocks
+    # without followers are added back by a join on the few mainshock rows.
+    counts = (
+        events.join(probes, cond, "inner")
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("followers"), F.max("f_mag").alias("max_follower_magnitude"))
+    )
     return (
-        matched.groupBy("id", "magnitude")
-        .agg(F.count("f_id").alias("followers"), F.max("f_mag").alias("max_follower_magnitude"))
-        .select(F.col("id").alias("earthquake_id"), "magnitude", "followers", "max_follower_magnitude")
+        mains.select("id", "magnitude").join(counts, "id", "left")
+        .select(F.col("id").alias("earthquake_id"), "magnitude",
+                F.coalesce(F.col("followers"), F.lit(0)).cast("bigint").alias("followers"),
+                "max_follower_magnitude")
     )
 
 
