@@ -64,3 +64,21 @@ def test_top_regions_membership(spark):
     for region, n in exact.items():
         if n > 1.02 * kth:
             assert region in got
+
+
+def test_network_review_speed_rank_error(spark):
+    from tremor.operators import loads as L
+    lf = tables.load_features(spark, _base())
+    got = {r.net: r for r in L.network_review_speed(lf).collect()}
+    lat = L.review_latency(lf).collect()
+    by_net = {}
+    for r in lat:
+        by_net.setdefault(r.net, []).append(r.latency_ms)
+    assert set(by_net) == set(got)
+    for net, values in by_net.items():
+        vals = [v for v in values if v is not None]
+        assert got[net].reviewed_events == len(values) and got[net].timed_events == len(vals)
+        for q, v in [(0.5, got[net].median_latency_ms), (0.9, got[net].p90_latency_ms)]:
+            assert v in vals
+            assert sum(x <= v for x in vals) >= (q - 0.01) * len(vals)
+            assert sum(x < v for x in vals) <= (q + 0.01) * len(vals)

@@ -148,3 +148,20 @@ def test_event_sequences_hot_spot(spark):
     got = {r.earthquake_id: (r.sequence_id, r.sequence_size) for r in spatial.event_sequences(staged).collect()}
     assert got == want
     assert len({v[0] for v in got.values()}) == 2
+
+
+def test_aftershock_decay_brute_force(spark, sf001):
+    for staged in _staged_sets(spark, sf001):
+        events = _events(staged)
+        want = {}
+        for mid, mmag, mlat, mlon, mt in events:
+            if mmag is None or mmag < 6.0:
+                continue
+            for fid, fmag, flat, flon, ft in events:
+                if mt < ft <= mt + 30 * 86_400_000 and haversine(mlat, mlon, flat, flon) <= 100.0:
+                    day = (ft - mt - 1) // 86_400_000 + 1
+                    n, m = want.get((mid, day), (0, None))
+                    want[(mid, day)] = (n + 1, fmag if m is None else (m if fmag is None else max(m, fmag)))
+        got = {(r.earthquake_id, r.day): (r.followers, r.max_magnitude)
+               for r in spatial.aftershock_decay(staged).collect()}
+        assert got == want

@@ -243,3 +243,21 @@ def felt_report_summary(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_p.felt"), F.lit(0)).cast("bigint").alias("felt_reports"),
         F.max("_p.cdi").alias("max_cdi"),
     )
+
+
+def network_review_speed(loads: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per network: events reviewed in the loads and how long their first review took.
+
+    Built on the first reviewed record per event (``review_latency``); the
+    median and 90th percentile of the latency come from bounded percentile
+    sketches, so a network holding most events never gathers its values in one task.
+    """
+    lat = review_latency(loads)
+    q = F.percentile_approx("latency_ms", [0.5, 0.9], accuracy)
+    return lat.groupBy("net").agg(
+        F.count(F.lit(1)).alias("reviewed_events"),
+        F.count("latency_ms").alias("timed_events"),
+        q.alias("_q"),
+        F.max("latency_ms").alias("max_latency_ms"),
+    ).select("net", "reviewed_events", "timed_events", F.col("_q")[0].alias("median_latency_ms"),
+             F.col("_q")[1].alias("p90_latency_ms"), "max_latency_ms")

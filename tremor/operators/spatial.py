@@ -31,13 +31,14 @@ def _located(staged: DataFrame) -> DataFrame:
     )
 
 
-def aftershock_counts(staged: DataFrame, min_magnitude: float = 6.0, radius_km: float = 100.0,
-                      window_days: float = 7.0) -> DataFrame:
-    """For each event of at least ``min_magnitude``: events following within ``radius_km`` and ``window_days``.
+def _mainshock_followers(staged: DataFrame, min_magnitude: float, radius_km: float,
+                         window_days: float) -> tuple[DataFrame, DataFrame]:
+    """Mainshocks, and (mainshock, follower) pairs within ``radius_km`` and ``window_days`` after it.
 
-    Followers are later by more than 0 and at most ``window_days``; their
-    magnitude may be anything. Mainshocks are copied to the 27 neighbouring
-    cubes and the two time buckets a follower can fall in.
+    Mainshocks are copied to the 27 neighbouring cubes and the two time buckets a
+    follower can fall in; followers are not copied. The join is inner so adaptive
+    execution can split a hot bucket on the events side (and broadcast the
+    mainshock copies once their measured size is small).
     """
     pts = _located(staged)
     window_ms = int(window_days * DAY_MS)
@@ -56,7 +57,7 @@ def aftershock_counts(staged: DataFrame, min_magnitude: float = 6.0, radius_km:
     probes = (
         keyed.select("*", F.explode(neighbour_offsets(1)).alias("_o"))
         .select("*", F.explode(F.array(F.col("_tb"), F.col("_tb") + 1)).alias("tb"))
-        .select("id", "magnitude", "latitude", "longitude", "t", "tb",
+        .select("id", "latitude", "longitude", "t", "tb",
                 F.struct((F.col("_c.cx") + F.col("_o.dx")).alias("cx"),
                          (F.col("_c.cy") + F.col("_o.dy")).alias("cy"),
                          (F.col("_c.cz") + F.col("_o.dz")).alias("cz")).alias("cube"))
@@ -66,14 +67,21 @@ def aftershock_counts(staged: DataFrame, min_magnitude: float = 6.0, radius_km:
         & (events["f_t"] > probes["t"]) & (events["f_t"] <= probes["t"] + window_ms)
         & (haversine_km(probes["latitude"], probes["longitude"], events["f_lat"], events["f_lon"]) <= radius_km)
     )
-    # An inner join lets adaptive execution split a hot bucket on the events side (and
-    # broadcast the mainshock copies once their measured size is small); mainshocks
-    # without followers are added back by a join on the few mainshock rows.
-    counts = (
-        events.join(probes, cond, "inner")
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("followers"), F.max("f_mag").alias("max_follower_magnitude"))
-    )
+    pairs = events.join(probes, cond, "inner").select(
+        "id", "f_id", "f_mag", (F.col("f_t") - F.col("t")).alias("delay_ms"))
+    return mains, pairs
+
+
+def aftershock_counts(staged: DataFrame, min_magnitude: float = 6.0, radius_km: float = 100.0,
+                      window_days: float = 7.0) -> DataFrame:
+    """For each event of at least ``min_magnitude``: events following within ``radius_km`` and ``window_days``.
+
+    Followers are later by more than 0 and at most ``window_days``; their
+    magnitude may be anything. Mainshocks without followers count 0.
+    """
+    mains, pairs = _mainshock_followers(staged, min_magnitude, radius_km, window_days)
+    counts = pairs.groupBy("id").agg(
+        F.count(F.lit(1)).alias("followers"), F.max("f_mag").alias("max_follower_magnitude"))
     return (
         mains.select("id", "magnitude").join(counts, "id", "left")
         .select(F.col("id").alias("earthquake_id"), "magnitude",
@@ -82,6 +90,22 @@ def aftershock_counts(staged: DataFrame, min_magnitude: float = 6.0, radius_km:
     )
 
 
+def aftershock_decay(staged: DataFrame, min_magnitude: float = 6.0, radius_km: float = 100.0,
+                     window_days: int = 30) -> DataFrame:
+    """Decay curve of each large event's sequence: followers per day after it.
+
+    ``day`` is 1 for followers within the first 24 hours, 2 for the next, and so
+    on up to ``window_days``; only days with followers have a row. The curve
+    shows how fast activity fades (Omori's law predicts roughly 1 / day).
+    """
+    _, pairs = _mainshock_followers(staged, min_magnitude, radius_km, float(window_days))
+    day = (F.floor((F.col("delay_ms") - 1) / DAY_MS) + 1).cast("int")
+    return (
+        pairs.groupBy(F.col("id").alias("earthquake_id"), day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("followers"), F.max("f_mag").alias("max_magnitude"))
+    )
+
+
 def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float = 3.0) -> DataFrame:
     """Earthquake sequences: connected components of events within ``link_km`` and ``link_days``.
 

@@ -84,3 +84,8 @@ def magnitude_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def felt_report_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per region and day: events, felt events, felt reports and peak intensity."""
     return L.felt_report_summary(tables.quake_raw(spark, base_dir))
+
+
+def network_review_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per network: reviewed events and median and 90th-percentile time to first review."""
+    return L.network_review_speed(tables.load_features(spark, base_dir))

@@ -156,3 +156,8 @@ def dense_cell_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def kmeans_epicenters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Epicentres grouped into eight clusters by k-means."""
     return spatial.kmeans_epicenters(staged_raw(spark, base_dir))
+
+
+def aftershock_decay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Followers per day after each event of magnitude 6 or more, within 100 km and 30 days."""
+    return spatial.aftershock_decay(staged_raw(spark, base_dir))
