@@ -73,3 +73,20 @@ def test_region_name_edges(spark):
     df = spark.createDataFrame([("a, b, c",), ("no comma",), (None,), ("x,  Château  Ville ",)], "p string")
     got = [r[0] for r in df.select(region_name(F.col("p"))).collect()]
     assert got == ["b", "", None, "Château  Ville"]
+
+
+def test_strict_staging_fails_on_mistyped_numbers(spark):
+    import json
+
+    import pytest
+
+    good = staging.stage_events(golden_raw(spark), strict=True)
+    assert sorted(map(tuple, good.collect()), key=str) == sorted(
+        map(tuple, staging.stage_events(golden_raw(spark)).collect()), key=str)
+    # A made-up row whose magnitude is text.
+    bad = spark.createDataFrame(
+        [("b1", "Feature", json.dumps({"mag": "x", "time": 1}), None, dt.datetime(2024, 1, 1))],
+        "id string, type string, properties string, geometry string, loaded_at timestamp_ntz")
+    assert staging.stage_events(bad).first().magnitude is None
+    with pytest.raises(Exception):
+        staging.stage_events(bad, strict=True).collect()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremor import schemas
 from tremor.functions import json as J
 from tremor.functions.time import millis_to_utc
 
@@ -24,19 +25,37 @@ STAGING_COLUMNS = [
 ]
 
 
-def stage_events(raw: DataFrame, updated_from: str = "time") -> DataFrame:
+def _strict_parse(raw: DataFrame) -> DataFrame:
+    """Parse JSON into the same structs, failing the job on a value of the wrong type."""
+    p, g = F.parse_json("properties"), F.parse_json("geometry")
+    fields = [F.variant_get(p, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
+              for f in schemas.PROPERTIES.fields]
+    coords = F.variant_get(g, "$.coordinates", "array<double>")
+    return raw.select(
+        "id",
+        F.struct(*fields).alias("_p"),
+        F.struct(F.variant_get(g, "$.type", "string").alias("type"), coords.alias("coordinates")).alias("_g"),
+    )
+
+
+def stage_events(raw: DataFrame, updated_from: str = "time", strict: bool = False) -> DataFrame:
     """Extract, cast and rename fifteen fields of raw rows ``(id, properties, geometry, ...)``.
 
     ``updated_timestamp`` repeats the origin time by default, as the feed's
     original model does; pass ``updated_from="updated"`` to read the revision time.
+    By default a value of the wrong type (``"mag":"x"``) gives null in its column;
+    with ``strict=True`` it fails the job instead, so bad input cannot pass silently.
     """
-    # Parse each JSON column once into a struct, then read its fields; a
-    # separate projection keeps Catalyst from re-parsing the text per field.
-    parsed = raw.select(
-        "id",
-        J.properties(F.col("properties")).alias("_p"),
-        J.geometry(F.col("geometry")).alias("_g"),
-    )
+    if strict:
+        parsed = _strict_parse(raw)
+    else:
+        # Parse each JSON column once into a struct, then read its fields; a
+        # separate projection keeps Catalyst from re-parsing the text per field.
+        parsed = raw.select(
+            "id",
+            J.properties(F.col("properties")).alias("_p"),
+            J.geometry(F.col("geometry")).alias("_g"),
+        )
     p, g = F.col("_p"), F.col("_g")
     event_ts = millis_to_utc(p.getField("time"))
     updated_ts = event_ts if updated_from == "time" else millis_to_utc(p.getField("updated"))
