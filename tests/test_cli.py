@@ -27,3 +27,14 @@ def test_refresh_command(spark, scratch_dir):
     assert spark.read.parquet(f"{out}/raw").count() == 12
     assert spark.read.parquet(f"{out}/marts/dashboard").count() == 12
     assert [tuple(r) for r in spark.read.parquet(f"{out}/loads").select("load_id", "records").collect()] == [(1, 1)]
+
+
+def test_ingest_command_catch_up(spark, scratch_dir):
+    from tests.test_streaming import BATCHES, _land
+    landing = os.path.join(scratch_dir, "landing")
+    _land(spark, landing, BATCHES)
+    out = os.path.join(scratch_dir, "out")
+    code = main(["ingest", "--polls", landing, "--table", f"{out}/t", "--report", f"{out}/r",
+                 "--checkpoint", f"{out}/k", "--available-now"])
+    assert code == 0
+    assert spark.read.parquet(f"{out}/t").count() == 7

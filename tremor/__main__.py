@@ -5,7 +5,8 @@
     python -m tremor poll    --endpoints E --landing P --checkpoint K
 
 ``refresh`` runs the hourly batch job once and exits non-zero when a data check
-fails. ``ingest`` and ``poll`` are streaming jobs that run until stopped.
+fails. ``ingest`` and ``poll`` are streaming jobs that run until stopped;
+``ingest --available-now`` processes what has landed and stops.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ def _ingest(args) -> int:
     spark = build_session("tremor-ingest")
     snaps = jobs.read_snapshots(spark, args.polls, max_files_per_trigger=args.max_files_per_trigger)
     query = jobs.start_ingest(spark, snaps, args.table, args.report, args.checkpoint,
-                              endpoint_id=args.endpoint, processing_time=args.trigger)
+                              endpoint_id=args.endpoint, available_now=args.available_now,
+                              processing_time=args.trigger)
     query.awaitTermination()
     return 0
 
@@ -71,6 +73,8 @@ def main(argv: list[str] | None = None) -> int:
     i.add_argument("--endpoint", type=int, default=1)
     i.add_argument("--trigger", default="60 seconds")
     i.add_argument("--max-files-per-trigger", type=int)
+    i.add_argument("--available-now", action="store_true",
+                   help="process every landed snapshot, then stop (backfills and catch-up)")
     i.set_defaults(run=_ingest)
     p = sub.add_parser("poll", help="poll the feed endpoints and land each reply")
     p.add_argument("--endpoints", required=True)
