@@ -90,3 +90,19 @@ def test_strict_staging_fails_on_mistyped_numbers(spark):
     assert staging.stage_events(bad).first().magnitude is None
     with pytest.raises(Exception):
         staging.stage_events(bad, strict=True).collect()
+
+
+def test_correlation_is_null_for_constant_or_tiny_inputs(spark):
+    from tremor.operators import analytics
+    schema = "magnitude double, depth_km double"
+    cases = {
+        "constant depth": [(1.0, 10.0), (2.0, 10.0), (3.0, 10.0)],
+        "single row": [(1.0, 5.0)],
+        "no complete rows": [(None, 5.0), (1.0, None)],
+    }
+    for name, rows in cases.items():
+        got = analytics.depth_magnitude_correlation(spark.createDataFrame(rows, schema)).first()
+        assert got.pearson_r is None, name
+    r = analytics.depth_magnitude_correlation(
+        spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 3.5)], schema)).first()
+    assert r.n == 3 and 0.99 < r.pearson_r <= 1.0

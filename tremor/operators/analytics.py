@@ -77,12 +77,13 @@ def depth_magnitude_correlation(staged: DataFrame) -> DataFrame:
     Null when fewer than two rows or either column is constant; never NaN or an error.
     """
     both = staged.where(F.col("magnitude").isNotNull() & F.col("depth_km").isNotNull())
+    varies = (F.max("depth_km") > F.min("depth_km")) & (F.max("magnitude") > F.min("magnitude"))
     return both.agg(
         F.count(F.lit(1)).alias("n"),
-        F.try_divide(
+        F.when(varies, F.try_divide(
             F.covar_samp("depth_km", "magnitude"),
             F.stddev_samp("depth_km") * F.stddev_samp("magnitude"),
-        ).alias("pearson_r"),
+        )).alias("pearson_r"),
     ).select("n", F.when(F.col("n") >= 2, F.col("pearson_r")).alias("pearson_r"))
 
 

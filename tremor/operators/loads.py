@@ -74,9 +74,11 @@ def magnitude_revision_model(loads: DataFrame) -> DataFrame:
         F.avg("x").alias("mx"), F.avg("y").alias("my"),
         F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
         F.covar_pop("x", "y").alias("cxy"),
+        F.min("x").alias("x_lo"), F.max("x").alias("x_hi"),
     )
     slope = F.col("cxy") / F.col("vx")
-    fits = m.where((F.col("n") >= 2) & (F.col("vx") > 0)).select(
+    # "Not constant" is tested exactly on the extremes, not on a rounded variance.
+    fits = m.where((F.col("n") >= 2) & (F.col("x_hi") > F.col("x_lo"))).select(
         F.col("net").alias("_fnet"), "n", (F.col("my") - slope * F.col("mx")).alias("intercept"),
         slope.alias("slope"))
     # The residual pass joins one row per network back to its training rows.

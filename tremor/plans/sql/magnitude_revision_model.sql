@@ -21,10 +21,10 @@ train AS (
       AND CAST(json_extract(l.properties, '$.mag') AS DOUBLE) IS NOT NULL
 ),
 fit AS (
-    SELECT net, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, var_pop(x) AS vx FROM train GROUP BY net
+    SELECT net, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, min(x) AS x_lo, max(x) AS x_hi FROM train GROUP BY net
 )
 SELECT fit.net, CAST(fit.n AS BIGINT) AS n, fit.intercept, fit.slope,
        sqrt(avg(power(train.y - (fit.intercept + fit.slope * train.x), 2))) AS rmse
 FROM fit JOIN train ON fit.net IS NOT DISTINCT FROM train.net
-WHERE fit.n >= 2 AND fit.vx > 0
+WHERE fit.n >= 2 AND fit.x_hi > fit.x_lo
 GROUP BY fit.net, fit.n, fit.intercept, fit.slope
