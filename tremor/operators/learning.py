@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremor.functions.geo import unit_xyz
+from tremor.session import shared_dir
 
 #: Share of events held out for evaluation, in twentieths.
 HOLDOUT_TWENTIETHS = 4
@@ -45,7 +46,10 @@ def tsunami_flag_classifier(staged: DataFrame, max_iter: int = 100, reg: float =
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    rows = _features(staged).where(F.col("label").isNotNull() & F.col("earthquake_id").isNotNull())
+    # Every pipeline stage fits with its own pass, and scoring makes one more: materialise
+    # the feature rows once in the shared folder instead of recomputing staging each time.
+    shared_dir(staged.sparkSession)
+    rows = _features(staged).where(F.col("label").isNotNull() & F.col("earthquake_id").isNotNull()).checkpoint()
     train = rows.where(F.col("split") == "train")
     counts = train.agg(F.count_if(F.col("label") == 1.0).alias("pos"), F.count(F.lit(1)).alias("n")).first()
     pos, n = int(counts["pos"] or 0), int(counts["n"] or 0)

@@ -241,6 +241,9 @@ def kmeans_epicenters(staged: DataFrame, k: int = 8, seed: int = 7, max_iter: in
     located = staged.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     x, y, z = unit_xyz(F.col("latitude"), F.col("longitude"), 1.0)
     pts = located.select("earthquake_id", "latitude", "longitude", x.alias("x"), y.alias("y"), z.alias("z"))
+    # Fitting and assigning both read the points: materialise them once in the shared folder.
+    shared_dir(staged.sparkSession)
+    pts = pts.checkpoint()
     vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vec)
     centres = []
