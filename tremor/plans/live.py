@@ -10,13 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremor import schemas
 from tremor.session import run_dir
+from tremor.sources import tables
 from tremor.streaming import jobs
 
 
+def snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The poll table read as a stream, whether it is one Parquet file or a folder of them."""
+    path = tables.table_path(base_dir, "feed_polls").rstrip("/")
+    name = path.rsplit("/", 1)[-1]
+    files = spark.read.schema(schemas.FEED_POLLS).parquet(path).inputFiles()
+    if files and all(f.rstrip("/").endswith("/" + name) for f in files):
+        # A single file: watch its folder for that name.
+        return jobs.read_snapshots(spark, path.rsplit("/", 1)[0], file_glob=name)
+    return jobs.read_snapshots(spark, path, file_glob="*.parquet")
+
+
 def _run(spark: SparkSession, base_dir: str, name: str, start) -> str:
     out = run_dir(spark, name)
-    snaps = jobs.read_snapshots(spark, base_dir, file_glob="feed_polls.parquet")
+    snaps = snapshot_stream(spark, base_dir)
     query = start(snaps, out)
     query.awaitTermination()
     return out
