@@ -9,7 +9,7 @@ stateless transform in ``transforms``. From there:
   into its own ``batch_id`` partition with dynamic overwrite, so a replayed
   batch replaces its own output instead of appending twice.
 * ``start_revision_dedup`` keeps each (id, revision) once across snapshots and
-  restarts, holding the best row per key in the state store.
+  restarts, holding the distinct rows seen in the state store.
 * ``start_watermark_dedup`` drops repeats within a watermark on update time.
 * ``start_strong_alerts`` emits each event once, the first time it reaches a
   magnitude threshold.
@@ -124,53 +124,17 @@ def start_ingest(spark: SparkSession, snapshots: DataFrame, table_path: str, rep
 # --- cross-snapshot deduplication of revisions ---------------------------------
 
 _REST = [c for c in STREAM_COLUMNS if c not in ("id", "properties_updated")]
-_STATE = T.StructType([T.StructField(c, f.dataType) for c in _REST
-                       for f in schemas.STREAM_TABLE.fields if f.name == c])
-
-
-def _sort_key(row) -> tuple:
-    # Null sorts lowest; then larger values win.
-    return tuple((v is not None and not (isinstance(v, float) and pd.isna(v)), v if v is not None else 0)
-                 for v in row)
-
-
-_INTEGER_FIELDS = {f.name for f in schemas.STREAM_TABLE.fields
-                   if isinstance(f.dataType, (T.LongType, T.IntegerType))}
-
-
-def _clean(name: str, v):
-    """A pandas cell as a plain Python value of the column's type; NaN and None become None."""
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    v = v.item() if hasattr(v, "item") else v
-    return int(v) if name in _INTEGER_FIELDS else v
-
-
-def _best_revision(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a revision the first time it is seen, and again only when a better copy arrives."""
-    best = None
-    for pdf in batches:
-        for row in pdf[_REST].itertuples(index=False, name=None):
-            row = tuple(_clean(name, v) for name, v in zip(_REST, row))
-            if best is None or _sort_key(row) > _sort_key(best):
-                best = row
-    if best is None:
-        return
-    if state.exists:
-        held = tuple(state.get)
-        if _sort_key(best) <= _sort_key(held):
-            return
-    state.update(best)
-    out = dict(zip(_REST, best))
-    out["id"], out["properties_updated"] = key[0], _clean("properties_updated", key[1])
-    yield pd.DataFrame([{c: out[c] for c in STREAM_COLUMNS}])
 
 
 def revision_updates(survivors: DataFrame) -> DataFrame:
-    """Per (id, revision): the first copy seen, then any copy that beats it (streaming or batch)."""
-    ship_package(survivors.sparkSession)
-    return survivors.groupBy("id", "properties_updated").applyInPandasWithState(
-        _best_revision, schemas.STREAM_TABLE, _STATE, "append", GroupStateTimeout.NoTimeout)
+    """Each distinct copy of a revision, once, across snapshots (streaming or batch).
+
+    Snapshots repeat the same revision of an event as exact copies, so keeping
+    distinct rows in the state store drops nearly all of them. A differing copy of
+    the same (id, revision), such as one whose magnitude failed to parse, is kept
+    once too, and readers take the best copy per key (``compact_revisions``).
+    """
+    return survivors.select(*STREAM_COLUMNS).dropDuplicates(STREAM_COLUMNS)
 
 
 def compact_revisions(rows: DataFrame) -> DataFrame:
@@ -186,8 +150,8 @@ def start_revision_dedup(spark: SparkSession, snapshots: DataFrame, table_path:
                          processing_time: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Append each (id, revision) the first time any snapshot carries it, across restarts.
 
-    The state store holds the best copy per key; a later copy that beats it under
-    the survivor rule is appended as a correction, and readers take the best copy
+    The state store holds the distinct copies seen so far; a later copy that
+    differs from every earlier one is appended too, and readers take the best copy
     per key (``compact_revisions``).
     """
     updates = revision_updates(snapshot_survivors(endpoint_snapshots(snapshots, endpoint_id)))
