@@ -2,8 +2,9 @@
 
 The stream table holds one row per event per snapshot, so an event recurs up
 to once per poll. Compaction and counting here are keyed aggregations that
-combine copies on the map side before the shuffle; the approximate counts use
-fixed-size HyperLogLog++ sketches per group.
+combine copies on the map side before the shuffle; the per-day distinct count
+uses a fixed-size HyperLogLog++ sketch per day (files are appended in time
+order, so a task sees few days).
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from tremor.schemas import STREAM_COLUMNS
 
 #: Relative standard deviation of the per-day distinct-event sketch (2^14 registers).
 DAILY_DISTINCT_RSD = 0.01
-#: Relative standard deviation of the per-region sketch (2^16 registers).
-REGION_DISTINCT_RSD = 0.005
 
 
 def _best_row_struct():
@@ -96,9 +95,18 @@ def approx_daily_distinct_events(stream: DataFrame, rsd: float = DAILY_DISTINCT_
     )
 
 
-def approx_top_regions(stream: DataFrame, k: int = 20, rsd: float = REGION_DISTINCT_RSD) -> DataFrame:
-    """The ``k`` regions with the most distinct streamed events, by sketch estimate."""
+def approx_top_regions(stream: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` regions with the most distinct streamed events.
+
+    Counted from distinct (region, id) pairs rather than per-region sketches.
+    Copies are combined on the map side and the pairs are hashed on both columns,
+    so a region holding most events still spreads over all tasks. A per-group
+    HyperLogLog buffer at the precision the 2% bound needs is about 52 KB and is
+    shipped once per task and region; with regions spread across every file,
+    that is far more data than the distinct pairs, so the exact count is both
+    cheaper and tighter than the bound.
+    """
     rows = stream.select("id", region_name(F.col("properties_place")).alias("region_name"))
     rows = rows.where(F.col("id").isNotNull() & F.col("region_name").isNotNull() & (F.col("region_name") != ""))
-    est = rows.groupBy("region_name").agg(F.approx_count_distinct("id", rsd).alias("estimated_events"))
-    return est.orderBy(F.col("estimated_events").desc(), F.col("region_name").asc()).limit(k)
+    counts = rows.distinct().groupBy("region_name").agg(F.count(F.lit(1)).alias("estimated_events"))
+    return counts.orderBy(F.col("estimated_events").desc(), F.col("region_name").asc()).limit(k)
