@@ -209,3 +209,32 @@ def approx_magnitude_quantiles(staged: DataFrame, accuracy: int = 10000) -> Data
         .select("event_date", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                 F.col("_q")[2].alias("p99"))
     )
+
+
+def region_activity_anomalies(staged: DataFrame, days: int = 30, factor: float = 3.0,
+                              min_events: int = 3) -> DataFrame:
+    """Per region and UTC day with events: the count against the region's trailing daily mean.
+
+    ``trailing_mean`` is the mean daily count over the ``days`` days before (days
+    without events count as zero). A day is anomalous when it has at least
+    ``min_events`` events and at least ``factor`` times the trailing mean. Each
+    day's count is spread to the ``days`` following dates and summed, so no
+    window has to hold a region's whole history.
+    """
+    rows = magnitude_categories(staged).where(
+        F.col("event_timestamp").isNotNull() & F.col("region_name").isNotNull() & (F.col("region_name") != ""))
+    daily = rows.groupBy("region_name", utc_date(F.col("event_timestamp")).alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"))
+    trailing = (
+        daily.select("region_name", "events", F.explode(F.transform(
+            F.sequence(F.lit(1), F.lit(days)), lambda i: F.date_add(F.col("event_date"), i))).alias("event_date"))
+        .groupBy("region_name", "event_date").agg(F.sum("events").alias("prior_events"))
+    )
+    prior = F.coalesce(F.col("prior_events"), F.lit(0))
+    # events >= factor * prior / days, compared without dividing so the test is exact.
+    high = F.col("events") * F.lit(days) >= F.lit(float(factor)) * prior
+    return (
+        daily.join(trailing, ["region_name", "event_date"], "left")
+        .select("region_name", "event_date", "events", (prior / F.lit(float(days))).alias("trailing_mean"),
+                ((F.col("events") >= min_events) & high).alias("is_anomaly"))
+    )

@@ -161,3 +161,8 @@ def kmeans_epicenters(spark: SparkSession, base_dir: str) -> DataFrame:
 def aftershock_decay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Followers per day after each event of magnitude 6 or more, within 100 km and 30 days."""
     return spatial.aftershock_decay(staged_raw(spark, base_dir))
+
+
+def region_activity_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region and day: events against the trailing 30-day daily mean, with an anomaly flag."""
+    return analytics.region_activity_anomalies(staged_raw(spark, base_dir))
