@@ -165,3 +165,28 @@ def test_aftershock_decay_brute_force(spark, sf001):
         got = {(r.earthquake_id, r.day): (r.followers, r.max_magnitude)
                for r in spatial.aftershock_decay(staged).collect()}
         assert got == want
+
+
+def test_sequence_summary_brute_force(spark, sf001):
+    for staged in _staged_sets(spark, sf001):
+        events = _events(staged)
+        by_id = {e[0]: e for e in events}
+        groups = {}
+        for eid, (seq, size) in sequences(events).items():
+            if size >= 2:
+                groups.setdefault(seq, []).append(by_id[eid])
+        want = {}
+        for seq, members in groups.items():
+            first = by_id[seq]
+            ranked = sorted(members, key=lambda e: (e[1] is None, -(e[1] or 0), e[4], e[0]))
+            want[seq] = (len(members), min(e[4] for e in members), max(e[4] for e in members),
+                         round(max(haversine(first[2], first[3], e[2], e[3]) for e in members), 6),
+                         ranked[0][0], ranked[0][1])
+        epoch = dt.datetime(1970, 1, 1)
+        got = {}
+        for r in spatial.sequence_summary(staged).collect():
+            def ms(ts):
+                return int((ts - epoch) / dt.timedelta(milliseconds=1))
+            got[r.sequence_id] = (r.events, ms(r.first_time), ms(r.last_time), round(r.extent_km, 6),
+                                  r.strongest_id, r.max_magnitude)
+        assert got == want

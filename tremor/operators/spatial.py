@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremor.functions.geo import cube_key, haversine_km, neighbour_offsets, unit_xyz
-from tremor.functions.time import utc_to_millis
+from tremor.functions.time import millis_to_utc, utc_to_millis
 from tremor.operators.components import connected_components
 from tremor.session import shared_dir
 
@@ -262,3 +262,32 @@ def kmeans_epicenters(staged: DataFrame, k: int = 8, seed: int = 7, max_iter: in
         haversine_km(F.col("latitude"), F.col("longitude"), F.col("centre_latitude"),
                      F.col("centre_longitude")).alias("distance_km"))
 
+
+
+def sequence_summary(staged: DataFrame, link_km: float = 50.0, link_days: float = 3.0) -> DataFrame:
+    """One row per earthquake sequence of two or more events.
+
+    Gives its size, first and last origin time, span in days, how far its events
+    reach from the first event (km), and its strongest event (ties by earlier
+    time, then smaller id; an event without magnitude only when none has one).
+    """
+    seqs = event_sequences(staged, link_km, link_days).where(F.col("sequence_size") >= 2)
+    pts = _located(staged)
+    members = seqs.join(pts.withColumnRenamed("id", "earthquake_id"), "earthquake_id")
+    first = pts.select(F.col("id").alias("sequence_id"), F.col("latitude").alias("lat0"),
+                       F.col("longitude").alias("lon0"))
+    per_seq = members.join(first, "sequence_id").groupBy("sequence_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("t").alias("t0"), F.max("t").alias("t1"),
+        F.max(haversine_km(F.col("lat0"), F.col("lon0"), F.col("latitude"), F.col("longitude"))).alias("extent_km"),
+        # Strongest first; a null magnitude sorts after every number.
+        F.min(F.struct(F.col("magnitude").isNull().alias("no_mag"), (-F.col("magnitude")).alias("neg_mag"),
+                       F.col("t"), F.col("earthquake_id"))).alias("_s"),
+    )
+    return per_seq.select(
+        "sequence_id", "events",
+        millis_to_utc(F.col("t0")).alias("first_time"), millis_to_utc(F.col("t1")).alias("last_time"),
+        ((F.col("t1") - F.col("t0")) / F.lit(float(DAY_MS))).alias("span_days"),
+        "extent_km",
+        F.col("_s.earthquake_id").alias("strongest_id"), (-F.col("_s.neg_mag")).alias("max_magnitude"),
+    )

@@ -166,3 +166,8 @@ def aftershock_decay(spark: SparkSession, base_dir: str) -> DataFrame:
 def region_activity_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per region and day: events against the trailing 30-day daily mean, with an anomaly flag."""
     return analytics.region_activity_anomalies(staged_raw(spark, base_dir))
+
+
+def sequence_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per earthquake sequence of two or more events: size, span, extent and strongest event."""
+    return spatial.sequence_summary(staged_raw(spark, base_dir))
