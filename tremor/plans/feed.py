@@ -10,18 +10,24 @@ from tremor.session import run_dir
 from tremor.sources import sinks, snapshots, tables
 
 
-def quarantine_polls(polls: DataFrame, quarantine_path: str) -> None:
-    """Write every poll whose outcome is not ``ok`` to a quarantine location, with its outcome."""
-    gated = snapshots.gate_polls(polls)
-    bad = gated.where(gated["outcome"] != snapshots.OK).select(*polls.columns, "outcome")
-    sinks.overwrite_table(bad, quarantine_path)
+def quarantine_polls(polls: DataFrame, report: DataFrame, quarantine_path: str) -> None:
+    """Write every poll whose outcome is not ``ok`` to a quarantine location, with its outcome.
+
+    Joins the polls to the failed poll ids of a written gate report, so bodies are
+    not parsed again; the failed ids are few and are broadcast once measured small.
+    """
+    failed = report.where(report["outcome"] != snapshots.OK).select("poll_id", "outcome")
+    sinks.overwrite_table(polls.join(failed, "poll_id"), quarantine_path)
 
 
 def poll_gate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every poll classified by whether it yields a usable snapshot; unusable polls are quarantined."""
     polls = tables.feed_polls(spark, base_dir)
-    quarantine_polls(polls, f"{run_dir(spark, 'poll_quarantine')}/quarantine")
-    return snapshots.poll_gate_report(polls)
+    out = run_dir(spark, "poll_gate")
+    sinks.overwrite_table(snapshots.poll_gate_report(polls), f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    quarantine_polls(polls, report, f"{out}/quarantine")
+    return report
 
 
 def poll_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:
