@@ -123,3 +123,12 @@ def test_refresh_refuses_to_overwrite_its_input(spark, scratch_dir):
     run_refresh(spark, loc)
     run_refresh(spark, loc)
     assert spark.read.parquet(loc.raw_out).count() == 11
+
+
+def test_landed_snapshot_upsert_rerun_changes_nothing(spark, sf001):
+    from tremor.sources import snapshots, tables
+    rows = snapshots.snapshot_raw_rows(tables.feed_polls(spark, sf001))
+    first = merge.upsert_snapshots(rows).cache()
+    again = merge.upsert_snapshots(rows, existing=first)
+    assert first.count() > 0
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
