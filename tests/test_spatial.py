@@ -190,3 +190,25 @@ def test_sequence_summary_brute_force(spark, sf001):
             got[r.sequence_id] = (r.events, ms(r.first_time), ms(r.last_time), round(r.extent_km, 6),
                                   r.strongest_id, r.max_magnitude)
         assert got == want
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_event_sequences_random_cluster(spark, seed):
+    """Made-up cluster: 600 random events over about 100 km and five days."""
+    import random
+    rnd = random.Random(seed)
+    base = 1735689600000
+    rows = []
+    for i in range(600):
+        lat, lon = 35.0 + rnd.uniform(-0.45, 0.45), 140.0 + rnd.uniform(-0.55, 0.55)
+        t = base + rnd.randrange(0, 5 * 86_400_000)
+        props = {"mag": round(rnd.uniform(0, 5), 2), "time": t, "place": "x, Cluster"}
+        rows.append((f"c{i:04d}", "Feature", json.dumps(props),
+                     json.dumps({"type": "Point", "coordinates": [lon, lat, 10.0]}), dt.datetime(2025, 1, 1)))
+    raw = spark.createDataFrame(rows, "id string, type string, properties string, geometry string, loaded_at timestamp_ntz")
+    staged = staging.stage_events(raw)
+    want = sequences(_events(staged), km=8.0, days=0.3)
+    got = {r.earthquake_id: (r.sequence_id, r.sequence_size)
+           for r in spatial.event_sequences(staged, link_km=8.0, link_days=0.3).collect()}
+    assert got == want
+    assert 1 < len({v[0] for v in got.values()}) < 600

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremor.functions.geo import cube_key, haversine_km, neighbour_offsets, unit_xyz
+from tremor.functions.geo import EARTH_RADIUS_KM, cube_key, haversine_km, neighbour_offsets, unit_xyz
 from tremor.functions.time import millis_to_utc, utc_to_millis
 from tremor.operators.components import connected_components
 from tremor.session import shared_dir
@@ -112,10 +112,12 @@ def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float =
     Events are first grouped into cliques: a cube whose diagonal is under
     ``link_km`` and a time bucket of ``link_days`` hold only events that all link,
     so a dense cell is one node, not all its pairs. Neighbouring cliques are
-    linked when any of their events link: cliques of one cube are decided from
-    their first and last times alone, others by comparing their events, after
-    the same time test has dropped pairs too far apart. The sequence id is the
-    earliest event of the component (ties by smaller id).
+    linked when any of their events link. The time test is exact from each
+    clique's first and last times; in space, the bounding boxes of the two
+    cliques decide whenever they lie wholly within or wholly beyond reach, and
+    pairs straddling the limit are settled on sub-cubes first (see
+    ``_link_straddling``). The sequence id is the earliest event of the
+    component (ties by smaller id).
     """
     # The located events feed the cliques, both sides of the pair join and the final
     # labelling: materialise them once in the shared folder (this also cuts lineage).
@@ -128,8 +130,13 @@ def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float =
         "*", cube_key(F.col("latitude"), F.col("longitude"), side).alias("cube"),
         F.floor(F.col("t") / link_ms).alias("tb"),
     ).withColumn("clique", F.to_json(F.struct("cube", "tb")))
+    x, y, z = unit_xyz(F.col("latitude"), F.col("longitude"))
+    grouped = grouped.select("*", x.alias("x"), y.alias("y"), z.alias("z"))
+    # Per clique: time range and the bounding box of its points in 3-D (km).
     cliques = grouped.groupBy("clique", "cube", "tb").agg(
-        F.min("t").alias("tmin"), F.max("t").alias("tmax"))
+        F.min("t").alias("tmin"), F.max("t").alias("tmax"),
+        *[F.min(c).alias(f"{c}0") for c in "xyz"], *[F.max(c).alias(f"{c}1") for c in "xyz"])
+    box = ["x0", "y0", "z0", "x1", "y1", "z1"]
     # Candidate clique pairs: cubes within reach, same or next time bucket. They are met
     # through a coarse grid nested in the fine one (side 2 * side >= link_km), so each
     # clique is copied to 27 coarse neighbours rather than to every fine cube in reach.
@@ -137,8 +144,9 @@ def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float =
     keyed = cliques.select("*", coarse.alias("coarse"))
     shifted = (
         keyed.select(F.col("clique").alias("a"), F.col("cube").alias("a_cube"), F.col("tb").alias("a_tb"),
-                     F.col("tmax").alias("a_tmax"), "coarse", F.explode(neighbour_offsets(1)).alias("_o"))
-        .select("a", "a_cube", "a_tb", "a_tmax",
+                     F.col("tmax").alias("a_tmax"), *[F.col(c).alias(f"a_{c}") for c in box], "coarse",
+                     F.explode(neighbour_offsets(1)).alias("_o"))
+        .select("a", "a_cube", "a_tb", "a_tmax", *[f"a_{c}" for c in box],
                 F.struct((F.col("coarse.cx") + F.col("_o.dx")).alias("cx"),
                          (F.col("coarse.cy") + F.col("_o.dy")).alias("cy"),
                          (F.col("coarse.cz") + F.col("_o.dz")).alias("cz")).alias("coarse"),
@@ -149,31 +157,27 @@ def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float =
         within_reach = within_reach & (F.abs(F.col(f"cube.{c}") - F.col(f"a_cube.{c}")) <= reach)
     candidates = (
         shifted.join(keyed.select(F.col("clique").alias("b"), "cube", "coarse", "tb",
-                                  F.col("tmin").alias("b_tmin")), ["coarse", "tb"])
+                                  F.col("tmin").alias("b_tmin"), *[F.col(c).alias(f"b_{c}") for c in box]),
+                     ["coarse", "tb"])
         .where((F.col("a") != F.col("b")) & within_reach)
     )
     # Buckets are link_days wide: in one bucket every pair is close enough in time; across
     # adjacent buckets the closest pair in time is the earlier bucket's last event and the
     # later bucket's first, so this gap decides the time test exactly.
     gap = F.when(F.col("tb") == F.col("a_tb"), F.lit(0)).otherwise(F.col("b_tmin") - F.col("a_tmax"))
-    same_cube = F.col("cube") == F.col("a_cube")
-    classified = candidates.select(
+    # Largest and smallest possible distance between the two bounding boxes, against the
+    # chord of link_km: within it every pair links in space, beyond it none does.
+    chord = 2.0 * EARTH_RADIUS_KM * math.sin(link_km / (2.0 * EARTH_RADIUS_KM))
+    far, near = _box_distances("a_", "b_")
+    classified = candidates.where(gap <= link_ms).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-        (gap <= link_ms).alias("time_ok"), same_cube.alias("same_cube"))
-    # Two cliques in one cube are always within link_km: the time test alone decides.
-    by_time = classified.where(F.col("same_cube") & F.col("time_ok")).select("a", "b")
-    to_check = classified.where(~F.col("same_cube") & F.col("time_ok")).select("a", "b").distinct()
-    left = grouped.select(F.col("clique").alias("a"), F.col("id").alias("ia"), F.col("t").alias("ta"),
-                          F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
-    right = grouped.select(F.col("clique").alias("b"), F.col("id").alias("ib"), F.col("t").alias("tb_"),
-                           F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
-    by_points = (
-        to_check.join(left, "a").join(right, "b")
-        .where((F.abs(F.col("ta") - F.col("tb_")) <= link_ms)
-               & (haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= link_km))
-        .select("a", "b")
-    )
-    linked = by_time.unionByName(by_points).select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
+        (far <= chord).alias("all_near"), (near <= chord).alias("some_near"))
+    # Pairs whose boxes are entirely within reach link on the time test alone (one cube's
+    # cliques always do); pairs entirely out of reach never link.
+    by_time = classified.where(F.col("all_near")).select("a", "b")
+    straddling = classified.where(~F.col("all_near") & F.col("some_near")).select("a", "b").distinct()
+    linked = by_time.unionByName(_link_straddling(grouped, straddling, side / 4.0, chord, link_km, link_ms))
+    linked = linked.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
     labels = connected_components(cliques.select(F.col("clique").alias("node")), linked)
     members = grouped.join(labels.withColumnRenamed("node", "clique"), "clique")
     per_seq = members.groupBy("component").agg(
@@ -182,6 +186,62 @@ def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float =
         F.col("id").alias("earthquake_id"), F.col("_first.id").alias("sequence_id"), "sequence_size")
 
 
+def _box_distances(prefix_a: str, prefix_b: str) -> tuple:
+    """Largest and smallest possible distance between two bounding boxes (columns ``<p>x0`` .. ``<p>z1``)."""
+    far, near = F.lit(0.0), F.lit(0.0)
+    for c in "xyz":
+        a0, a1 = F.col(f"{prefix_a}{c}0"), F.col(f"{prefix_a}{c}1")
+        b0, b1 = F.col(f"{prefix_b}{c}0"), F.col(f"{prefix_b}{c}1")
+        far = far + F.pow(F.greatest(F.abs(a1 - b0), F.abs(b1 - a0)), 2)
+        near = near + F.pow(F.greatest(F.lit(0.0), a0 - b1, b0 - a1), 2)
+    return F.sqrt(far), F.sqrt(near)
+
+
+def _link_straddling(grouped: DataFrame, pairs: DataFrame, sub_side: float, chord: float,
+                     link_km: float, link_ms: int) -> DataFrame:
+    """Links among clique pairs whose boxes straddle the distance limit.
+
+    Each clique is split into sub-cubes of ``sub_side`` (at most 64 per clique), each
+    with its own box and time range. A pair links as soon as one pair of its
+    sub-cubes lies wholly within reach and passes the time test; in a dense zone
+    that settles nearly every pair with no event compared. Only pairs left
+    undecided compare events, and only between sub-cubes that straddle the limit.
+    The time test stays exact: sub-cubes keep their clique's time bucket, so two
+    of them are either in one bucket or wholly ordered.
+    """
+    sub_key = F.struct(*[F.floor(F.col(c) / sub_side).cast("int").alias(c) for c in "xyz"])
+    keyed = grouped.select("clique", "tb", "id", "t", "latitude", "longitude", "x", "y", "z",
+                           sub_key.alias("sub"))
+    subs = keyed.groupBy("clique", "tb", "sub").agg(
+        F.min("t").alias("tmin"), F.max("t").alias("tmax"),
+        *[F.min(c).alias(f"{c}0") for c in "xyz"], *[F.max(c).alias(f"{c}1") for c in "xyz"])
+
+    def side_of(prefix: str, key: str):
+        return subs.select(F.col("clique").alias(key), *[F.col(c).alias(f"{prefix}{c}") for c in
+                           ("tb", "sub", "tmin", "tmax", "x0", "y0", "z0", "x1", "y1", "z1")])
+
+    sub_pairs = pairs.join(side_of("sa_", "a"), "a").join(side_of("sb_", "b"), "b")
+    far, near = _box_distances("sa_", "sb_")
+    time_ok = (F.col("sa_tb") == F.col("sb_tb")) | (
+        F.greatest("sa_tmin", "sb_tmin") - F.least("sa_tmax", "sb_tmax") <= link_ms)
+    judged = sub_pairs.where(time_ok).select(
+        "a", "b", "sa_sub", "sb_sub", (far <= chord).alias("all_near"), (near <= chord).alias("some_near"))
+    by_subs = judged.where(F.col("all_near")).select("a", "b").distinct()
+    shell = (judged.where(~F.col("all_near") & F.col("some_near"))
+             .join(by_subs, ["a", "b"], "left_anti").select("a", "b", "sa_sub", "sb_sub"))
+    pa = keyed.select(F.col("clique").alias("a"), F.col("sub").alias("sa_sub"), F.col("t").alias("ta"),
+                      F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
+    pb = keyed.select(F.col("clique").alias("b"), F.col("sub").alias("sb_sub"), F.col("t").alias("tb_"),
+                      F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
+    by_points = (
+        shell.join(pa, ["a", "sa_sub"]).join(pb, ["b", "sb_sub"])
+        .where((F.abs(F.col("ta") - F.col("tb_")) <= link_ms)
+               & (haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= link_km))
+        .select("a", "b")
+    )
+    return by_subs.unionByName(by_points)
+
+
 def _wrap_lon(cell_lon):
     """Longitude cell index wrapped into [-180, 180)."""
     return F.pmod(cell_lon + 180, F.lit(360)) - 180
