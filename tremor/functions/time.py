@@ -24,8 +24,19 @@ def millis_to_utc(ms: Column) -> Column:
 
 
 def utc_to_millis(ts: Column) -> Column:
-    """``timestamp_ntz`` in UTC -> epoch milliseconds (bigint)."""
-    return F.timestamp_diff("MILLISECOND", epoch_ntz(), ts)
+    """``timestamp_ntz`` in UTC -> epoch milliseconds (bigint).
+
+    Built from the value's own date and clock fields, none of which involve a
+    time zone: ``timestampdiff`` passes through the session zone and is off by
+    an hour for wall-clock times that fall in that zone's daylight-saving gap.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * 86_400_000
+        + F.hour(ts).cast("bigint") * 3_600_000
+        + F.minute(ts).cast("bigint") * 60_000
+        + F.floor(seconds * 1000).cast("bigint")
+    )
 
 
 def utc_date(ts: Column) -> Column:
@@ -33,6 +44,14 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(ts)
 
 
+HOUR_MS = 3_600_000
+
+
 def utc_hour(ts: Column) -> Column:
-    """Start of the UTC hour holding a ``timestamp_ntz``."""
-    return F.date_trunc("HOUR", ts).cast("timestamp_ntz")
+    """Start of the UTC hour holding a ``timestamp_ntz``.
+
+    Computed on epoch milliseconds: ``date_trunc`` would pass through the session
+    time zone and move wall-clock times that fall in a daylight-saving gap.
+    """
+    hours = F.floor(utc_to_millis(ts) / HOUR_MS)
+    return millis_to_utc(hours * HOUR_MS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremor.functions.time import utc_date, utc_to_millis
+from tremor.functions.time import utc_date, utc_hour, utc_to_millis
 from tremor.operators.sequence import previous_row
 from tremor.schemas import STREAM_COLUMNS
 from tremor.sources.snapshots import OK_STATUS, poll_features_flat
@@ -108,7 +108,7 @@ def stream_gap_report(polls: DataFrame) -> DataFrame:
     """
     from tremor.sources.snapshots import OK, gate_polls
     gated = gate_polls(polls).select(
-        "endpoint_id", F.date_trunc("HOUR", F.col("requested_at")).cast("timestamp_ntz").alias("hour"), "outcome")
+        "endpoint_id", utc_hour(F.col("requested_at")).alias("hour"), "outcome")
     hourly = gated.groupBy("endpoint_id", "hour").agg(
         F.count(F.lit(1)).alias("polls_in_hour"), F.count_if(F.col("outcome") == OK).alias("usable"))
     span = hourly.groupBy("endpoint_id").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))

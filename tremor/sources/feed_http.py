@@ -177,12 +177,14 @@ def read_archived_documents(spark: SparkSession, path: str) -> DataFrame:
     reply. ``endpoint_id`` comes from an ``endpoint_id=<n>`` folder when present.
     """
     from pyspark.sql import functions as F
+
+    from tremor.functions.time import millis_to_utc
     docs = spark.read.option("wholetext", "true").option("recursiveFileLookup", "false").text(path)
     name = F.col("_metadata.file_path")
     return docs.select(
         F.xxhash64(name).alias("poll_id"),
         F.regexp_extract(name, r"endpoint_id=(\d+)", 1).cast("bigint").alias("endpoint_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("requested_at"),
+        millis_to_utc(F.unix_millis(F.col("_metadata.file_modification_time"))).alias("requested_at"),
         F.lit(200).alias("status_code"),
         F.lit(0).alias("elapsed_ms"),
         F.col("value").alias("body"),

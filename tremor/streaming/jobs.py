@@ -69,7 +69,7 @@ def read_snapshot_topic(spark: SparkSession, servers: str, topic: str, starting_
     return msgs.select(
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("poll_id"),
         F.lit(STREAM_ENDPOINT).cast("bigint").alias("endpoint_id"),
-        F.col("timestamp").cast("timestamp_ntz").alias("requested_at"),
+        millis_to_utc(F.unix_millis(F.col("timestamp"))).alias("requested_at"),
         F.lit(OK_STATUS).alias("status_code"),
         F.lit(None).cast("int").alias("elapsed_ms"),
         F.col("value").cast("string").alias("body"),
@@ -172,7 +172,7 @@ def start_watermark_dedup(spark: SparkSession, snapshots: DataFrame, table_path:
     """
     rows = snapshot_survivors(endpoint_snapshots(snapshots, endpoint_id)).select(*STREAM_COLUMNS)
     rows = rows.where(F.col("properties_updated").isNotNull()).withColumn(
-        "updated_at", millis_to_utc(F.col("properties_updated")).cast("timestamp"))
+        "updated_at", F.timestamp_millis(F.col("properties_updated")))
     deduped = rows.withWatermark("updated_at", delay).dropDuplicatesWithinWatermark(["id", "properties_updated"])
     writer = (deduped.drop("updated_at").writeStream.format("parquet")
               .option("path", table_path).option("checkpointLocation", checkpoint_path).outputMode("append"))
