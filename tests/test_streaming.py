@@ -142,3 +142,33 @@ def test_watermark_dedup_keeps_each_revision_once(spark, scratch_dir):
     got = _rows(jobs.read_stream_table(spark, f"{out}/table"))
     # Every row is within the watermark here, so the result is the exact set of revisions.
     assert got == [("a", 1, 1.0), ("a", 2, 1.0), ("b", 1, 1.0), ("c", 1, 1.0), ("d", 1, None), ("e", 1, 1.0)]
+
+
+def test_multi_batch_ingest_matches_sql_statement(spark, sf001, scratch_dir):
+    import duckdb
+    import pyarrow.parquet as pq
+
+    from tests.compare import rows_of, spark_rows
+    from tremor.plans.oracles import load_oracles
+    from tremor.sources.tables import table_path
+
+    polls = pq.read_table(table_path(sf001, "feed_polls")).sort_by("poll_id")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    step = max(1, polls.num_rows // 6)
+    for i, start in enumerate(range(0, polls.num_rows, step)):
+        path = os.path.join(landing, f"polls-{i:03d}.parquet")
+        pq.write_table(polls.slice(start, step), path)
+        os.utime(path, (time.time() + i, time.time() + i))
+    out = os.path.join(scratch_dir, "out")
+    snaps = jobs.read_snapshots(spark, landing, max_files_per_trigger=2)
+    jobs.start_ingest(spark, snaps, f"{out}/t", f"{out}/r", f"{out}/k", available_now=True).awaitTermination()
+    snaps = jobs.read_snapshots(spark, landing, max_files_per_trigger=2)
+    jobs.start_revision_dedup(spark, snaps, f"{out}/d", f"{out}/dk", available_now=True).awaitTermination()
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW feed_polls AS SELECT * FROM read_parquet('{table_path(sf001, 'feed_polls')}')")
+    for name, got in [("stream_ingest", jobs.read_stream_table(spark, f"{out}/t")),
+                      ("stream_ingest_dedup", jobs.compact_revisions(jobs.read_stream_table(spark, f"{out}/d")))]:
+        want = con.execute(load_oracles()[name]).df()
+        assert spark_rows(got, list(want.columns)) == rows_of(want), name
