@@ -1,4 +1,4 @@
-"""Brute-force reference implementations for the tests (pure Python over small inputs)."""
+"""Brute-force versions of the jobs for the tests (pure Python over small inputs)."""
 
 from __future__ import annotations
 

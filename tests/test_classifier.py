@@ -1,4 +1,4 @@
-"""The tsunami-flag classifier is judged by its held-out ranking quality."""
+"""The tsunami-flag classifier is measured by its held-out ranking quality."""
 
 from __future__ import annotations
 

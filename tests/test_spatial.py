@@ -112,7 +112,7 @@ def test_connected_components_random_graphs(spark, seed):
     assert got == want
 
 
-def test_haversine_matches_reference():
+def test_haversine_known_distance():
     assert abs(haversine(0, 179.9, 0, -179.9) - 22.24) < 0.01
 
 

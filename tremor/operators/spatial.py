@@ -224,10 +224,10 @@ def _link_straddling(grouped: DataFrame, pairs: DataFrame, sub_side: float, chor
     far, near = _box_distances("sa_", "sb_")
     time_ok = (F.col("sa_tb") == F.col("sb_tb")) | (
         F.greatest("sa_tmin", "sb_tmin") - F.least("sa_tmax", "sb_tmax") <= link_ms)
-    judged = sub_pairs.where(time_ok).select(
+    rated = sub_pairs.where(time_ok).select(
         "a", "b", "sa_sub", "sb_sub", (far <= chord).alias("all_near"), (near <= chord).alias("some_near"))
-    by_subs = judged.where(F.col("all_near")).select("a", "b").distinct()
-    shell = (judged.where(~F.col("all_near") & F.col("some_near"))
+    by_subs = rated.where(F.col("all_near")).select("a", "b").distinct()
+    shell = (rated.where(~F.col("all_near") & F.col("some_near"))
              .join(by_subs, ["a", "b"], "left_anti").select("a", "b", "sa_sub", "sb_sub"))
     pa = keyed.select(F.col("clique").alias("a"), F.col("sub").alias("sa_sub"), F.col("t").alias("ta"),
                       F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
