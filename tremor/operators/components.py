@@ -43,13 +43,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every leaf hangs off exactly one root and no root is a leaf (one action, one row)."""
-    oriented = edges.select(F.greatest("src", "dst").alias("leaf"), F.least("src", "dst").alias("root"))
-    leaves = oriented.select(F.col("leaf").alias("root")).distinct()
-    deep = oriented.join(leaves, "root", "left_semi").select(F.lit(1).alias("bad"))
-    multi = (oriented.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") > 1).select(F.lit(1).alias("bad")))
-    return deep.unionByName(multi).limit(1).count() == 0
+    """True when every leaf hangs off exactly one root and no root is a leaf.
+
+    One grouped pass over the edge endpoints: per node, the number of edges in
+    which it is the larger end (a leaf) and whether it is ever the smaller end (a root).
+    """
+    ends = edges.select(
+        F.explode(F.array(
+            F.struct(F.greatest("src", "dst").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("root")),
+            F.struct(F.least("src", "dst").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("root")),
+        )).alias("e")
+    ).select("e.*")
+    per_node = ends.groupBy("node").agg(F.sum("leaf").alias("leaf"), F.max("root").alias("root"))
+    bad = per_node.where((F.col("leaf") > 1) | ((F.col("leaf") >= 1) & (F.col("root") == 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
