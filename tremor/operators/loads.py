@@ -123,16 +123,25 @@ def review_latency(loads: DataFrame) -> DataFrame:
 
 
 def load_duplicate_records(loads: DataFrame) -> DataFrame:
-    """(load, id) pairs with more than one record: copies, distinct record texts, latest update."""
-    return (
+    """(load, id) pairs with more than one record: copies, distinct record texts, latest update.
+
+    Records are counted per key first without their texts; only the records of
+    duplicated keys (few, and their key list small enough for adaptive execution
+    to broadcast) then have their texts compared, so the load's JSON is not
+    shuffled for keys that arrive once.
+    """
+    counts = (
         loads.groupBy("load_id", "id")
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_distinct(F.struct("properties", "geometry")).alias("distinct_records"),
-            F.max(updated_millis(F.col("properties"))).alias("max_updated"),
-        )
+        .agg(F.count(F.lit(1)).alias("records"), F.max(updated_millis(F.col("properties"))).alias("max_updated"))
         .where(F.col("records") > 1)
     )
+    repeated = loads.join(counts.select("load_id", "id"), ["load_id", "id"], "left_semi")
+    texts = (
+        repeated.select("load_id", "id", "properties", "geometry").distinct()
+        .groupBy("load_id", "id").agg(F.count(F.lit(1)).alias("distinct_records"))
+    )
+    return counts.join(texts, ["load_id", "id"]).select(
+        "load_id", "id", "records", "distinct_records", "max_updated")
 
 
 def load_summary(raw: DataFrame, loads: DataFrame) -> DataFrame:
