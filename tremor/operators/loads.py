@@ -1,8 +1,8 @@
 """History of the batch loads: what each load brought and how events changed between loads.
 
 Every job first reduces each id's records within a load to one (see
-``merge.reduce_within_load``) and then orders an id's loads by ``loaded_at``
-and ``load_id``. Per-id first/last values are arg-min/arg-max aggregates;
+``merge.reduce_within_load``) and then orders an id's loads by load time (the
+earliest ``loaded_at`` of the load's records) and ``load_id``. Per-id first/last values are arg-min/arg-max aggregates;
 consecutive-load comparisons are windows partitioned by id, whose partitions
 hold one row per load carrying the id.
 """
@@ -147,7 +147,7 @@ def load_duplicate_records(loads: DataFrame) -> DataFrame:
 def load_summary(raw: DataFrame, loads: DataFrame) -> DataFrame:
     """Per load: records, distinct ids, repeated records and ids new to the raw table.
 
-    An id is new to the load that first carries it (by ``loaded_at``, then
+    An id is new to the load that first carries it (by load time, then
     ``load_id``) unless the raw table already held it.
     """
     per_id = with_load_time(loads).groupBy(

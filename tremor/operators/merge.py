@@ -73,7 +73,9 @@ def assert_ids_present(loads: DataFrame) -> None:
 
 
 def upsert_loads(raw: DataFrame, loads: DataFrame, check_ids: bool = True) -> DataFrame:
-    """Apply every load, in order of ``loaded_at`` then ``load_id``, to ``raw`` keyed on ``id``.
+    """Apply every load, in order of load time then ``load_id``, to ``raw`` keyed on ``id``.
+
+    A load's time is the earliest ``loaded_at`` of its records (``with_load_time``).
 
     ``raw`` has ``id, type, properties, geometry, loaded_at``; ``loads`` adds
     ``load_id``. The winning record replaces its id's row whole, even when its
