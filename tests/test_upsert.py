@@ -132,3 +132,24 @@ def test_landed_snapshot_upsert_rerun_changes_nothing(spark, sf001):
     again = merge.upsert_snapshots(rows, existing=first)
     assert first.count() > 0
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_upsert_ignores_partitioning(spark):
+    import random
+    rnd = random.Random(9)
+    target = spark.createDataFrame([(f"e{i}", "Feature", _props(i, float(i)), None, T0) for i in range(30)],
+                                   RAW_SCHEMA)
+    records = []
+    for load in range(4):
+        loaded = T1 + dt.timedelta(days=load)
+        for _ in range(60):
+            i = rnd.randrange(45)
+            # Made-up records: equal update times with different texts exercise the tie rule.
+            records.append((load, loaded, f"e{i}", "Feature", _props(rnd.choice([1, 2, 2, 3]), rnd.random()),
+                            rnd.choice([None, '{"coordinates":[1,2,3]}', '{"coordinates":[1,2,4]}'])))
+    loads = spark.createDataFrame(records, LOAD_SCHEMA)
+    results = set()
+    for n in (1, 3, 7):
+        got = merge.upsert_loads(target.repartition(n), loads.repartition(n, "load_id")).collect()
+        results.add(tuple(sorted(map(tuple, got))))
+    assert len(results) == 1
