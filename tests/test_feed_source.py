@@ -1,4 +1,7 @@
-"""The feed URL source on local ``file://`` documents (no network is used)."""
+"""The feed URL source on local ``file://`` documents (no network is used).
+
+The documents are made up for the test, including a truncated one.
+"""
 
 from __future__ import annotations
 
