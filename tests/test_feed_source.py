@@ -38,3 +38,24 @@ def test_archived_documents(spark, scratch_dir):
     endpoints = spark.createDataFrame([(3, "x", "sig_1h")], "endpoint_id bigint, url string, feed_name string")
     rows = scan_feed_documents(docs, endpoints).collect()
     assert [(r.endpoint_id, r.id, r.position) for r in rows] == [(3, "q", 1)]
+
+
+def test_polling_stream_lands_one_reply_per_endpoint(spark, scratch_dir):
+    from tremor.streaming.jobs import start_feed_poll
+    docs = []
+    for i in (1, 2):
+        path = os.path.join(scratch_dir, f"feed{i}.json")
+        with open(path, "w") as f:
+            f.write(json.dumps({"type": "FeatureCollection", "features": [{"id": f"p{i}", "properties": {}}]}))
+        docs.append((i, "file://" + path))
+    endpoints = spark.createDataFrame(docs, "endpoint_id bigint, url string")
+    landing = os.path.join(scratch_dir, "landing")
+    query = start_feed_poll(spark, endpoints, landing, os.path.join(scratch_dir, "ck"),
+                            timeout=5, poll_seconds=60, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.read.parquet(landing).collect()
+    assert sorted(r.endpoint_id for r in rows)[:2] == [1, 2]
+    assert all(r.status_code == 200 and '"features"' in r.body for r in rows)
