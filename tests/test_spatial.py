@@ -9,6 +9,7 @@ import math
 import pytest
 
 from tests.brute import UnionFind, aftershocks, haversine, sequences
+from tests.golden import RAW_SCHEMA
 from tremor.operators import components, spatial, staging
 from tremor.plans import marts
 
@@ -36,7 +37,7 @@ def _edge_raw(spark):
         props = {"mag": mag, "time": base + t, "place": "x, Test Region", "status": "reviewed"}
         geom = {"type": "Point", "coordinates": [lon, lat, 10.0]}
         rows.append((eid, "Feature", json.dumps(props), json.dumps(geom), dt.datetime(2025, 1, 1)))
-    return spark.createDataFrame(rows, "id string, type string, properties string, geometry string, loaded_at timestamp_ntz")
+    return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
 def _staged_sets(spark, sf001):
@@ -142,7 +143,7 @@ def test_event_sequences_hot_spot(spark):
                      json.dumps({"type": "Point", "coordinates": [20.0, 40.0, 5.0]}), dt.datetime(2025, 1, 1)))
     rows.append(("n0001", "Feature", json.dumps({"mag": 2.0, "time": base + 5 * hour, "place": "y, Hot"}),
                  json.dumps({"type": "Point", "coordinates": [20.35, 40.0, 5.0]}), dt.datetime(2025, 1, 1)))
-    raw = spark.createDataFrame(rows, "id string, type string, properties string, geometry string, loaded_at timestamp_ntz")
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
     staged = staging.stage_events(raw)
     want = sequences(_events(staged))
     got = {r.earthquake_id: (r.sequence_id, r.sequence_size) for r in spatial.event_sequences(staged).collect()}
@@ -205,7 +206,7 @@ def test_event_sequences_random_cluster(spark, seed):
         props = {"mag": round(rnd.uniform(0, 5), 2), "time": t, "place": "x, Cluster"}
         rows.append((f"c{i:04d}", "Feature", json.dumps(props),
                      json.dumps({"type": "Point", "coordinates": [lon, lat, 10.0]}), dt.datetime(2025, 1, 1)))
-    raw = spark.createDataFrame(rows, "id string, type string, properties string, geometry string, loaded_at timestamp_ntz")
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
     staged = staging.stage_events(raw)
     want = sequences(_events(staged), km=8.0, days=0.3)
     got = {r.earthquake_id: (r.sequence_id, r.sequence_size)

@@ -12,8 +12,11 @@ from tremor.functions.time import millis_to_utc, utc_date, utc_hour, utc_to_mill
 def test_hour_and_date_ignore_the_session_zone(spark):
     rows = [(dt.datetime(2025, 3, 9, 2, 30),), (dt.datetime(2025, 11, 2, 1, 30),), (dt.datetime(1969, 12, 31, 23, 59),)]
     df = spark.createDataFrame(rows, "t timestamp_ntz")
-    want = [(dt.datetime(2025, 3, 9, 2, 0), dt.date(2025, 3, 9)), (dt.datetime(2025, 11, 2, 1, 0), dt.date(2025, 11, 2)),
-            (dt.datetime(1969, 12, 31, 23, 0), dt.date(1969, 12, 31))]
+    want = [
+        (dt.datetime(2025, 3, 9, 2, 0), dt.date(2025, 3, 9)),
+        (dt.datetime(2025, 11, 2, 1, 0), dt.date(2025, 11, 2)),
+        (dt.datetime(1969, 12, 31, 23, 0), dt.date(1969, 12, 31)),
+    ]
     for tz in ["America/Los_Angeles", "Asia/Kolkata", "UTC"]:
         spark.conf.set("spark.sql.session.timeZone", tz)
         got = [tuple(r) for r in df.select(utc_hour(F.col("t")), utc_date(F.col("t"))).collect()]
