@@ -22,17 +22,17 @@ from tremor.session import shared_dir
 DAY_MS = 86_400_000
 
 
-def _located(staged: DataFrame) -> DataFrame:
+def _located(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return staged.where(
         F.col("event_timestamp").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).select(
         F.col("earthquake_id").alias("id"), "magnitude", "latitude", "longitude",
-        utc_to_millis(F.col("event_timestamp")).alias("t"),
+        utc_to_millis(F.col("event_timestamp")).alias("t"), *extra,
     )
 
 
 def _mainshock_followers(staged: DataFrame, min_magnitude: float, radius_km: float,
-                         window_days: float) -> tuple[DataFrame, DataFrame]:
+                         window_days: float, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Mainshocks, and (mainshock, follower) pairs within ``radius_km`` and ``window_days`` after it.
 
     Mainshocks are copied to the 27 neighbouring cubes and the two time buckets a
@@ -40,11 +40,12 @@ def _mainshock_followers(staged: DataFrame, min_magnitude: float, radius_km: flo
     execution can split a hot bucket on the events side (and broadcast the
     mainshock copies once their measured size is small).
     """
-    pts = _located(staged)
+    pts = _located(staged, extra)
     window_ms = int(window_days * DAY_MS)
     events = pts.select(
         F.col("id").alias("f_id"), F.col("magnitude").alias("f_mag"),
         F.col("latitude").alias("f_lat"), F.col("longitude").alias("f_lon"), F.col("t").alias("f_t"),
+        *[F.col(c).alias(f"f_{c}") for c in extra],
         cube_key(F.col("latitude"), F.col("longitude"), radius_km).alias("cube"),
         F.floor(F.col("t") / window_ms).alias("tb"),
     )
@@ -68,7 +69,9 @@ def _mainshock_followers(staged: DataFrame, min_magnitude: float, radius_km: flo
         & (haversine_km(probes["latitude"], probes["longitude"], events["f_lat"], events["f_lon"]) <= radius_km)
     )
     pairs = events.join(probes, cond, "inner").select(
-        "id", "f_id", "f_mag", (F.col("f_t") - F.col("t")).alias("delay_ms"))
+        "id", "f_id", "f_mag", (F.col("f_t") - F.col("t")).alias("delay_ms"),
+        haversine_km(F.col("latitude"), F.col("longitude"), F.col("f_lat"), F.col("f_lon")).alias("distance_km"),
+        *[f"f_{c}" for c in extra])
     return mains, pairs
 
 
@@ -106,6 +109,29 @@ def aftershock_decay(staged: DataFrame, min_magnitude: float = 6.0, radius_km: f
     )
 
 
+def felt_intensity_by_distance(staged: DataFrame, min_magnitude: float = 6.0, radius_km: float = 100.0,
+                               window_days: float = 7.0, ring_km: float = 25.0) -> DataFrame:
+    """How felt reports of a large event's followers fade with distance.
+
+    For each event of at least ``min_magnitude``, its followers within
+    ``radius_km`` and ``window_days`` are grouped into rings of ``ring_km``
+    (ring 0 is the innermost): followers, followers people reported feeling,
+    total felt reports and the largest community intensity (cdi). ``staged``
+    must carry the ``felt`` and ``cdi`` properties (``stage_events(extra=...)``).
+    """
+    _, pairs = _mainshock_followers(staged, min_magnitude, radius_km, window_days, extra=("felt", "cdi"))
+    ring = F.least(F.floor(F.col("distance_km") / ring_km), F.lit(math.ceil(radius_km / ring_km) - 1))
+    return (
+        pairs.groupBy(F.col("id").alias("earthquake_id"), ring.cast("int").alias("ring"))
+        .agg(
+            F.count(F.lit(1)).alias("followers"),
+            F.count_if(F.col("f_felt") > 0).alias("felt_followers"),
+            F.coalesce(F.sum("f_felt"), F.lit(0)).cast("bigint").alias("felt_reports"),
+            F.max("f_cdi").alias("max_cdi"),
+        )
+    )
+
+
 def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float = 3.0) -> DataFrame:
     """Earthquake sequences: connected components of events within ``link_km`` and ``link_days``.
 

@@ -38,13 +38,16 @@ def _strict_parse(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_events(raw: DataFrame, updated_from: str = "time", strict: bool = False) -> DataFrame:
+def stage_events(raw: DataFrame, updated_from: str = "time", strict: bool = False,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
     """Extract, cast and rename fifteen fields of raw rows ``(id, properties, geometry, ...)``.
 
     ``updated_timestamp`` repeats the origin time by default, as the feed's
     original model does; pass ``updated_from="updated"`` to read the revision time.
     By default a value of the wrong type (``"mag":"x"``) gives null in its column;
     with ``strict=True`` it fails the job instead, so bad input cannot pass silently.
+    ``extra`` names further ``properties`` fields (such as ``felt`` or ``cdi``)
+    to append after the fifteen columns.
     """
     if strict:
         parsed = _strict_parse(raw)
@@ -75,6 +78,7 @@ def stage_events(raw: DataFrame, updated_from: str = "time", strict: bool = Fals
         J.coordinate(g, 2).alias("depth_km"),
         p.getField("status").alias("review_status"),
         p.getField("nst").alias("stations_count"),
+        *[p.getField(name).alias(name) for name in extra],
     )
 
 

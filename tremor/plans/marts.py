@@ -171,3 +171,9 @@ def region_activity_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 def sequence_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per earthquake sequence of two or more events: size, span, extent and strongest event."""
     return spatial.sequence_summary(staged_raw(spark, base_dir))
+
+
+def felt_intensity_by_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Felt reports of each large event's followers per 25 km distance ring."""
+    staged = staging.stage_events(tables.quake_raw(spark, base_dir), extra=("felt", "cdi"))
+    return spatial.felt_intensity_by_distance(staged)

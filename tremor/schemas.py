@@ -75,6 +75,8 @@ PROPERTIES = T.StructType([
     T.StructField("nst", T.IntegerType()),
     T.StructField("magType", T.StringType()),
     T.StructField("type", T.StringType()),
+    T.StructField("felt", T.IntegerType()),
+    T.StructField("cdi", T.DoubleType()),
 ])
 
 #: A GeoJSON point: ``coordinates`` is ``[longitude, latitude, depth_km]``.
