@@ -58,31 +58,31 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tremor")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh", help="upsert loads, stage, check, rebuild marts")
-    r.add_argument("--raw-in", required=True)
-    r.add_argument("--loads-in", required=True)
-    r.add_argument("--raw-out", required=True)
-    r.add_argument("--report-out", required=True)
-    r.add_argument("--marts-out", required=True)
-    r.add_argument("--load-report-out")
+    r.add_argument("--raw-in", required=True, help="raw event table before this run")
+    r.add_argument("--loads-in", required=True, help="load records to apply")
+    r.add_argument("--raw-out", required=True, help="where the upserted raw table is written (not the input)")
+    r.add_argument("--report-out", required=True, help="where the check report is written")
+    r.add_argument("--marts-out", required=True, help="folder of the four mart tables")
+    r.add_argument("--load-report-out", help="optional: records received per load")
     r.set_defaults(run=_refresh)
     i = sub.add_parser("ingest", help="stream landed snapshots into the stream table")
-    i.add_argument("--polls", required=True)
-    i.add_argument("--table", required=True)
-    i.add_argument("--report", required=True)
-    i.add_argument("--checkpoint", required=True)
-    i.add_argument("--endpoint", type=int, default=1)
-    i.add_argument("--trigger", default="60 seconds")
-    i.add_argument("--max-files-per-trigger", type=int)
+    i.add_argument("--polls", required=True, help="folder where poll files land")
+    i.add_argument("--table", required=True, help="stream table to append to")
+    i.add_argument("--report", required=True, help="rows appended per snapshot")
+    i.add_argument("--checkpoint", required=True, help="query checkpoint on shared storage")
+    i.add_argument("--endpoint", type=int, default=1, help="endpoint whose snapshots are ingested")
+    i.add_argument("--trigger", default="60 seconds", help="micro-batch interval")
+    i.add_argument("--max-files-per-trigger", type=int, help="cap on poll files per micro-batch")
     i.add_argument("--available-now", action="store_true",
                    help="process every landed snapshot, then stop (backfills and catch-up)")
     i.set_defaults(run=_ingest)
     p = sub.add_parser("poll", help="poll the feed endpoints and land each reply")
-    p.add_argument("--endpoints", required=True)
-    p.add_argument("--landing", required=True)
-    p.add_argument("--checkpoint", required=True)
-    p.add_argument("--timeout", type=float, default=30)
-    p.add_argument("--poll-seconds", type=int, default=60)
-    p.add_argument("--hourly-only", action="store_true")
+    p.add_argument("--endpoints", required=True, help="endpoint table (Parquet)")
+    p.add_argument("--landing", required=True, help="folder where replies land as poll rows")
+    p.add_argument("--checkpoint", required=True, help="query checkpoint on shared storage")
+    p.add_argument("--timeout", type=float, default=30, help="seconds per request")
+    p.add_argument("--poll-seconds", type=int, default=60, help="seconds between polls")
+    p.add_argument("--hourly-only", action="store_true", help="poll only the 60-minute endpoints")
     p.set_defaults(run=_poll)
     args = parser.parse_args(argv)
     return args.run(args)
