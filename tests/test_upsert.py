@@ -153,3 +153,21 @@ def test_upsert_ignores_partitioning(spark):
         got = merge.upsert_loads(target.repartition(n), loads.repartition(n, "load_id")).collect()
         results.add(tuple(sorted(map(tuple, got))))
     assert len(results) == 1
+
+
+def test_refresh_writes_the_expected_dashboard(spark, scratch_dir):
+    from tests.golden import EXPECTED
+    raw_in, loads_in = os.path.join(scratch_dir, "raw_in"), os.path.join(scratch_dir, "loads_in")
+    golden_raw(spark).write.parquet(raw_in)
+    spark.createDataFrame([], LOAD_SCHEMA).write.parquet(loads_in)
+    loc = RefreshLocations(raw_in, loads_in, os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "report"),
+                           os.path.join(scratch_dir, "marts"))
+    run_refresh(spark, loc)
+    dash = {r.earthquake_id: r for r in spark.read.parquet(os.path.join(loc.marts_out, "dashboard")).collect()}
+    for gid, _alert, cat, region, coords, _in_em, level, stations in EXPECTED:
+        row = dash[gid]
+        assert (row.magnitude_category, row.region_name, row.location_coordinates, row.emergency_level,
+                row.station_has_effected) == (cat, region, coords, level, stations), gid
+    emergency = spark.read.parquet(os.path.join(loc.marts_out, "emergency_events"))
+    in_emergency = sorted(gid for gid, _a, _c, _r, _l, in_em, _e, _s in EXPECTED if in_em)
+    assert sorted(r.earthquake_id for r in emergency.collect()) == in_emergency
