@@ -25,8 +25,10 @@ from tremor.llm.common import blocks, map_batches, prefix_hashes, text_values
 FEATURE_BITS = 22
 PREFIXES = (4, 5, 6)
 #: Labelled texts used for training, for each value of the last category.
-TEXTS_PER_CLASS = 5000
+TEXTS_PER_CLASS = 3000
 FEATURES_PER_CATEGORY = 3000
+#: Rarer features are never used.
+LEAST_TEXTS = 4
 FOLDS = 5
 THRESHOLD = 0.5
 
@@ -71,15 +73,15 @@ def _probability(link: Link, features: np.ndarray, rows: np.ndarray, earlier: np
 def _fit_link(features: np.ndarray, rows: np.ndarray, earlier: np.ndarray, y: np.ndarray, weight: np.ndarray,
               steps: int = 300) -> Link:
     """Weighted, ridge-penalised logistic regression on the features that separate ``y`` best."""
-    values, at = np.unique(features, return_inverse=True)
     n1, n0 = max(1, y.sum()), max(1, (1 - y).sum())
-    with_1 = np.bincount(at, weights=y[rows], minlength=len(values))
-    with_0 = np.bincount(at, minlength=len(values)) - with_1
+    total = np.bincount(features, minlength=1 << FEATURE_BITS)
+    common = np.flatnonzero(total >= LEAST_TEXTS)
+    with_1 = np.bincount(features[(y > 0)[rows]], minlength=1 << FEATURE_BITS)[common]
+    with_0 = total[common] - with_1
     odds = np.log((with_1 + 0.5) / (n1 + 1)) - np.log((with_0 + 0.5) / (n0 + 1))
     strength = np.abs(odds) / np.sqrt(1 / (with_1 + 0.5) + 1 / (with_0 + 0.5))
-    strength[with_1 + with_0 < 4] = 0
-    best = np.argsort(-strength, kind="stable")[:FEATURES_PER_CATEGORY]
-    known = np.sort(values[best[strength[best] > 2.7]])
+    clear = np.flatnonzero(strength > 2.7)
+    known = np.sort(common[clear[np.argsort(-strength[clear], kind="stable")[:FEATURES_PER_CATEGORY]]]).astype(np.int32)
     at, row = _present(features, rows, known)
     dense, n = _logit(earlier), weight.sum()
     w, v, b = np.zeros(len(known)), np.zeros(earlier.shape[1]), 0.0
@@ -98,6 +100,8 @@ def _fit_link(features: np.ndarray, rows: np.ndarray, earlier: np.ndarray, y: np
 
 def fit_chain(features: np.ndarray, rows: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> list[Link]:
     """The chain for the columns of ``labels`` (0 or 1), in their order; ``weight`` is that of each text."""
+    common = np.bincount(features, minlength=1 << FEATURE_BITS)[features] >= LEAST_TEXTS
+    features, rows = features[common], rows[common]
     fold = np.arange(len(labels)) % FOLDS
     earlier, chain = np.zeros((len(labels), 0)), []
     for k in range(labels.shape[1]):
@@ -159,7 +163,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
     sizes = got["features"].map(len).to_numpy()
     y = got[list(categories)].to_numpy()
     weight = np.where(y[:, -1] == 1, 1 / share.get(1, 1.0), 1 / share.get(0, 1.0))
-    return fit_chain(np.concatenate(got["features"].to_list()), np.repeat(np.arange(len(got)), sizes), y, weight)
+    return fit_chain(np.concatenate(got["features"].to_list()), np.repeat(np.arange(len(got), dtype=np.int32), sizes), y, weight)
 
 
 def score_documents(docs: DataFrame, chain: list[Link], categories: Sequence[str]) -> DataFrame:
