@@ -15,17 +15,18 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from tremor.llm.common import blocks, map_batches, prefix_hashes, text_values
+from tremor.llm.common import blocks, map_batches, prefix_hashes, stored, text_values
 
-FEATURE_BITS = 22
+FEATURE_BITS = 31
 PREFIXES = (4, 5, 6)
 #: Labelled texts used for training, for each value of the last category.
-TEXTS_PER_CLASS = 3000
+TEXTS_PER_CLASS = 5000
 FEATURES_PER_CATEGORY = 3000
 #: Rarer features are never used.
 LEAST_TEXTS = 4
@@ -70,18 +71,23 @@ def _probability(link: Link, features: np.ndarray, rows: np.ndarray, earlier: np
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def _fit_link(features: np.ndarray, rows: np.ndarray, earlier: np.ndarray, y: np.ndarray, weight: np.ndarray,
-              steps: int = 300) -> Link:
-    """Weighted, ridge-penalised logistic regression on the features that separate ``y`` best."""
-    n1, n0 = max(1, y.sum()), max(1, (1 - y).sum())
-    total = np.bincount(features, minlength=1 << FEATURE_BITS)
-    common = np.flatnonzero(total >= LEAST_TEXTS)
-    with_1 = np.bincount(features[(y > 0)[rows]], minlength=1 << FEATURE_BITS)[common]
-    with_0 = total[common] - with_1
-    odds = np.log((with_1 + 0.5) / (n1 + 1)) - np.log((with_0 + 0.5) / (n0 + 1))
+def separating_features(stats: pd.DataFrame, category: str, texts: int, marked: int) -> np.ndarray:
+    """The features, ascending, that separate a category best.
+
+    ``stats`` has a ``feature``, the number ``n`` of texts with it and how many of
+    them are of the category; ``marked`` of all ``texts`` are.
+    """
+    with_1 = stats[category].to_numpy(float)
+    with_0 = stats["n"].to_numpy(float) - with_1
+    odds = np.log((with_1 + 0.5) / (marked + 1)) - np.log((with_0 + 0.5) / (texts - marked + 1))
     strength = np.abs(odds) / np.sqrt(1 / (with_1 + 0.5) + 1 / (with_0 + 0.5))
-    clear = np.flatnonzero(strength > 2.7)
-    known = np.sort(common[clear[np.argsort(-strength[clear], kind="stable")[:FEATURES_PER_CATEGORY]]]).astype(np.int32)
+    best = np.lexsort((stats["feature"], -strength))[:FEATURES_PER_CATEGORY]
+    return np.sort(stats["feature"].to_numpy(np.int32)[best[strength[best] > 2.7]])
+
+
+def _fit_link(known: np.ndarray, features: np.ndarray, rows: np.ndarray, earlier: np.ndarray, y: np.ndarray,
+              weight: np.ndarray, steps: int = 300) -> Link:
+    """Weighted, ridge-penalised logistic regression of ``y`` on the ``known`` features."""
     at, row = _present(features, rows, known)
     dense, n = _logit(earlier), weight.sum()
     w, v, b = np.zeros(len(known)), np.zeros(earlier.shape[1]), 0.0
@@ -98,21 +104,23 @@ def _fit_link(features: np.ndarray, rows: np.ndarray, earlier: np.ndarray, y: np
     return Link(known, w, v, float(b))
 
 
-def fit_chain(features: np.ndarray, rows: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> list[Link]:
-    """The chain for the columns of ``labels`` (0 or 1), in their order; ``weight`` is that of each text."""
-    common = np.bincount(features, minlength=1 << FEATURE_BITS)[features] >= LEAST_TEXTS
-    features, rows = features[common], rows[common]
+def fit_chain(known: Sequence[np.ndarray], features: np.ndarray, rows: np.ndarray, labels: np.ndarray,
+              weight: np.ndarray) -> list[Link]:
+    """The chain for the columns of ``labels`` (0 or 1), in their order, each with its ``known`` features.
+
+    ``features`` holds those of all texts, ``rows`` the text of each, ``weight`` each text's weight.
+    """
     fold = np.arange(len(labels)) % FOLDS
     earlier, chain = np.zeros((len(labels), 0)), []
     for k in range(labels.shape[1]):
         y = labels[:, k].astype(float)
-        chain.append(_fit_link(features, rows, earlier, y, weight))
+        chain.append(_fit_link(known[k], features, rows, earlier, y, weight))
         if k + 1 == labels.shape[1]:
             break
         unseen = np.zeros(len(y))
         for f in range(FOLDS):
             out = fold == f
-            link = _fit_link(features[~out[rows]], rows[~out[rows]], earlier, y, np.where(out, 0, weight))
+            link = _fit_link(known[k], features, rows, earlier, y, np.where(out, 0, weight))
             unseen[out] = _probability(link, features, rows, earlier)[out]
         earlier = np.column_stack((earlier, unseen))
     return chain
@@ -157,13 +165,24 @@ def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     marks_schema = ", ".join(f"{name} int" for name in categories)
-    got = map_batches(sample, read, f"doc_id {kind}, features array<int>, {marks_schema}").toPandas().sort_values("doc_id")
-    if got.empty:
+    read_texts = stored(map_batches(sample, read, f"doc_id {kind}, features array<int>, {marks_schema}"), "labelled-features")
+    sums = read_texts.agg(F.count("*"), *[F.sum(name) for name in categories]).first()
+    if not sums[0]:
         return []
-    sizes = got["features"].map(len).to_numpy()
+    stats = read_texts.select(F.explode("features").alias("feature"), *categories).groupBy("feature").agg(
+        F.count("*").alias("n"), *[F.sum(name).alias(name) for name in categories]).where(F.col("n") >= LEAST_TEXTS).toPandas()
+    known = [separating_features(stats, name, sums[0], sums[k + 1]) for k, name in enumerate(categories)]
+    useful = np.unique(np.concatenate(known))
+
+    def keep_useful(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [np.intersect1d(x, useful).astype(np.int32) for x in batch.column(1).to_pylist()]
+        return batch.set_column(1, "features", pa.array(found, pa.list_(pa.int32())))
+
+    got = map_batches(read_texts, keep_useful, read_texts.schema).toPandas().sort_values("doc_id")
     y = got[list(categories)].to_numpy()
     weight = np.where(y[:, -1] == 1, 1 / share.get(1, 1.0), 1 / share.get(0, 1.0))
-    return fit_chain(np.concatenate(got["features"].to_list()), np.repeat(np.arange(len(got), dtype=np.int32), sizes), y, weight)
+    rows = np.repeat(np.arange(len(got)), got["features"].map(len))
+    return fit_chain(known, np.concatenate(got["features"].to_list()).astype(np.int32), rows, y, weight)
 
 
 def score_documents(docs: DataFrame, chain: list[Link], categories: Sequence[str]) -> DataFrame:
