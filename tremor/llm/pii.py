@@ -9,7 +9,8 @@ edges makes the labels of a document consistent.
 
 Potentials are estimated piecewise from counts over all documents, with the base
 spans as labels: how often each token shape has each label, and how often linked
-tokens have each pair of labels.
+tokens have each pair of labels. Unlabelled tokens that repeat a labelled one are left
+out of the counts.
 """
 
 from __future__ import annotations
@@ -245,9 +246,14 @@ def fit_potentials(docs: DataFrame) -> Potentials:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         texts = [x for x in batch.column(0).to_pylist() if x and _SIGN.search(x)]
         graph = build_graph(texts, [base_spans(x) for x in texts])
-        found = Counter(("node", s, int(a), 0) for s, a in zip(graph.shapes, graph.labels))
+        # A token without a label that repeats a labelled one may be a missed mention: it teaches nothing.
+        clear = np.ones(len(graph.labels), dtype=bool)
+        marked = graph.labels[graph.skip] > 0
+        clear[graph.skip[marked[:, 0] != marked[:, 1]]] = False
+        clear |= graph.labels > 0
+        found = Counter(("node", s, int(a), 0) for s, a, c in zip(graph.shapes, graph.labels, clear) if c)
         for part, pairs in (("near", graph.near), ("skip", graph.skip)):
-            found.update((part, "", int(a), int(b)) for a, b in graph.labels[pairs])
+            found.update((part, "", int(a), int(b)) for a, b in graph.labels[pairs[clear[pairs].all(axis=1)]])
         if not found:
             return None
         part, form, a, b = zip(*found)
