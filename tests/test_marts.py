@@ -106,3 +106,15 @@ def test_correlation_is_null_for_constant_or_tiny_inputs(spark):
     r = analytics.depth_magnitude_correlation(
         spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 3.5)], schema)).first()
     assert r.n == 3 and 0.99 < r.pearson_r <= 1.0
+
+
+def test_one_pass_dashboard_equals_the_join(spark, sf001):
+    from tests.compare import spark_rows
+    from tremor.operators import marts
+    from tremor.plans.marts import staged_raw
+
+    staged = staged_raw(spark, sf001)
+    joined = marts.dashboard(marts.magnitude_categories(staged), marts.emergency_events(staged))
+    once = marts.dashboard_from_staging(staged)
+    assert "Join" not in once._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(once, joined.columns) == spark_rows(joined, joined.columns)

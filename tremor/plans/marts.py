@@ -1,7 +1,8 @@
 """Staging and mart jobs over the raw event table ``quake_raw``.
 
 Each function takes a session and the folder holding the feed's tables and
-returns a lazy DataFrame; nothing is collected to the Spark driver.
+returns a DataFrame; nothing is collected to the Spark driver. Marts and the check
+report are written in full and read back.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremor.operators import analytics, marts, quality, spatial, staging
+from tremor.session import run_dir
 from tremor.sources import tables
+from tremor.sources.sinks import overwrite_table
 
 
 def staged_raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,25 +24,36 @@ def staging_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.publish_staging_view(spark, tables.table_path(base_dir, "quake_raw"))
 
 
+def _rebuilt(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written in full to a new folder of this run, and read back."""
+    spark = table.sparkSession
+    path = run_dir(spark, name)
+    overwrite_table(table, path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def daily_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily mart: per UTC day, events, strongest magnitude, mean depth and tsunami warnings."""
-    return marts.daily_aggregates(staged_raw(spark, base_dir))
+    """Daily mart, rebuilt: per UTC day, events, strongest magnitude, mean depth and tsunami warnings."""
+    return _rebuilt(marts.daily_aggregates(staged_raw(spark, base_dir)), "daily_aggregates")
 
 
 def magnitude_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Categories mart: every staged event with its magnitude class and region name."""
-    return marts.magnitude_categories(staged_raw(spark, base_dir))
+    """Categories mart, rebuilt: every staged event with its magnitude class and region name."""
+    return _rebuilt(marts.magnitude_categories(staged_raw(spark, base_dir)), "magnitude_categories")
 
 
 def emergency_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Emergency mart: significance of at least 400 or a tsunami warning, with a level."""
-    return marts.emergency_events(staged_raw(spark, base_dir))
+    """Emergency mart, rebuilt: significance of at least 400 or a tsunami warning, with a level."""
+    return _rebuilt(marts.emergency_events(staged_raw(spark, base_dir)), "emergency_events")
+
+
+def _dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.dashboard_from_staging(staged_raw(spark, base_dir))
 
 
 def dashboard_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dashboard mart: categories left-joined to emergency rows, with a coordinate label."""
-    built = marts.build_marts(staged_raw(spark, base_dir))
-    return built["dashboard"]
+    """Dashboard mart, rebuilt: every categorised event with its emergency level and coordinate label."""
+    return _rebuilt(_dashboard(spark, base_dir), "dashboard")
 
 
 # --- data checks -------------------------------------------------------------
@@ -60,25 +74,25 @@ def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The eight data checks on staging: failures per check and whether it passed."""
-    return quality.quality_report(staged_raw(spark, base_dir))
+    """The report of the eight data checks on staging, written: failures per check and whether it passed."""
+    return _rebuilt(quality.quality_report(staged_raw(spark, base_dir)), "quality_report")
 
 
 # --- dashboard panels and analytics ------------------------------------------
 
 def daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day of the dashboard mart: events and strongest magnitude."""
-    return analytics.daily_trend(dashboard_mart(spark, base_dir))
+    return analytics.daily_trend(_dashboard(spark, base_dir))
 
 
 def map_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and strongest magnitude per coordinate label of the dashboard mart."""
-    return analytics.map_points(dashboard_mart(spark, base_dir))
+    return analytics.map_points(_dashboard(spark, base_dir))
 
 
 def magnitude_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events per magnitude class of the dashboard mart."""
-    return analytics.magnitude_distribution(dashboard_mart(spark, base_dir))
+    return analytics.magnitude_distribution(_dashboard(spark, base_dir))
 
 
 def alert_level_shares(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +102,7 @@ def alert_level_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def emergency_level_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events per emergency level in the emergency mart."""
-    return analytics.emergency_level_summary(emergency_events(spark, base_dir))
+    return analytics.emergency_level_summary(marts.emergency_events(staged_raw(spark, base_dir)))
 
 
 def grid_density(spark: SparkSession, base_dir: str) -> DataFrame:
