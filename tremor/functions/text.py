@@ -15,12 +15,13 @@ def region_name(place: Column) -> Column:
     return F.trim(F.split_part(place, F.lit(","), F.lit(2)))
 
 
-def plain_decimal(x: Column, scale: int = 10) -> Column:
+def plain_decimal(x: Column, scale: int = 34) -> Column:
     """A double written as a plain decimal: no exponent, trailing zeros or trailing point.
 
     ``38.25`` gives ``'38.25'``, ``10.0`` gives ``'10'`` and ``0.0005`` gives ``'0.0005'``.
+    All digits of a coordinate are kept; numbers of 10,000 and more give null.
     """
-    as_text = x.cast(f"decimal({8 + scale},{scale})").cast("string")
+    as_text = x.try_cast(f"decimal(38,{scale})").cast("string")
     return F.regexp_replace(as_text, r"\.?0+$", "")
 
 
