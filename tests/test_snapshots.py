@@ -24,6 +24,10 @@ DOCS = [
     (10, 200, '{"features":{"a":1}}'),
     (11, 200, '[{"features":[1]}]'),
     (12, 200, None),
+    (13, 200, '{"features":[{"id":"a"}]} {"x":1}'),
+    (14, 200, '{"features":[{"id":"a"}]}}'),
+    (15, 200, "1 2"),
+    (16, 200, '{"features":[{"id":"a","id":"b"}]}'),
 ]
 
 
@@ -38,6 +42,7 @@ def test_gate_outcomes(spark):
         1: ("ok", 4), 2: ("no_features", 0), 3: ("no_features", 0), 4: ("not_json", 0), 5: ("not_json", 0),
         6: ("no_response", 0), 7: ("http_error", 0), 8: ("no_features", 0), 9: ("not_json", 0),
         10: ("no_features", 0), 11: ("no_features", 0), 12: ("not_json", 0),
+        13: ("not_json", 0), 14: ("not_json", 0), 15: ("not_json", 0), 16: ("ok", 1),
     }
 
 
@@ -60,5 +65,5 @@ def test_flatten_types_are_strict(spark):
 def test_messages_keep_the_body(spark):
     msgs = snapshots.snapshot_messages(_polls(spark)).select("poll_id", F.col("value").cast("string").alias("v"))
     got = {r.poll_id: r.v for r in msgs.collect()}
-    assert set(got) == {1, 2, 3, 8, 10, 11}
+    assert set(got) == {1, 2, 3, 8, 10, 11, 16}
     assert got[2] == '{"features":[]}'

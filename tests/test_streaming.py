@@ -172,3 +172,30 @@ def test_multi_batch_ingest_matches_sql_statement(spark, sf001, scratch_dir):
                       ("stream_ingest_dedup", jobs.compact_revisions(jobs.read_stream_table(spark, f"{out}/d")))]:
         want = con.execute(load_oracles()[name]).df()
         assert spark_rows(got, list(want.columns)) == rows_of(want), name
+
+
+def test_streams_without_rows_give_empty_tables(spark, scratch_dir):
+    """Every poll failed: each job ends with an empty table of its usual columns."""
+    from tremor import schemas
+    from tremor.plans import live
+
+    polls = spark.createDataFrame([(1, 1, None, 503, 5, "<html>"), (2, 1, None, None, 5, None)], schemas.FEED_POLLS)
+    polls.write.parquet(f"{scratch_dir}/feed_polls.parquet")
+    for job in (live.stream_ingest, live.stream_batch_counts, live.stream_ingest_dedup, live.stream_watermark_dedup,
+                live.stream_new_strong_events, live.stream_hourly_counts):
+        got = job(spark, scratch_dir)
+        assert got.count() == 0 and got.columns, job.__name__
+
+
+def test_large_snapshot_is_deduplicated_quickly(spark):
+    import json
+
+    from tremor import schemas
+    from tremor.streaming.transforms import snapshot_survivors
+
+    features = [{"id": f"e{i % 5000}", "properties": {"updated": i}} for i in range(10_000)]
+    polls = spark.createDataFrame([(1, 1, None, 200, 5, json.dumps({"features": features}))], schemas.FEED_POLLS)
+    start = time.time()
+    rows = snapshot_survivors(polls).collect()
+    assert sorted(r["properties_updated"] for r in rows) == list(range(5000, 10_000))
+    assert time.time() - start < 60

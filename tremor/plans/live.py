@@ -67,7 +67,7 @@ def stream_new_strong_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live alerts: each event once, at the first snapshot showing magnitude 4.5 or more."""
     out = _run(spark, base_dir, "stream_alerts", lambda s, o: jobs.start_strong_alerts(
         spark, s, f"{o}/table", f"{o}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{out}/table").select("id", "first_poll_id", "requested_at", "magnitude")
+    return jobs.read_alerts(spark, f"{out}/table")
 
 
 def stream_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Fetched feed snapshots: gate, parse, explode and flatten.
 
-A snapshot is one GeoJSON ``FeatureCollection`` document. Each document is
-parsed once into a VARIANT; ``features`` is exploded with its position and
+A snapshot is one GeoJSON ``FeatureCollection`` document. Its ``features`` are
+parsed into VARIANTs, one each; they are exploded with their position and
 each element is read by path, checking the JSON kind of every member, so a
 value of the wrong type (``"mag":"x"``) gives null in that column only and
 text is never read as a number. A document is parsed by one task, so
@@ -25,56 +25,48 @@ NO_FEATURES = "no_features"
 OK = "ok"
 
 
-def _last_non_space(text: Column) -> Column:
-    return F.regexp_extract(text, r"(\S)\s*$", 1)
+def is_json(body: Column) -> Column:
+    """Whether the body is exactly one complete JSON value; surrounding white space is allowed.
 
-
-def _first_non_space(text: Column) -> Column:
-    return F.regexp_extract(text, r"^\s*(\S)", 1)
+    A parser alone stops after the first value. The body is therefore read as the only
+    element of an array, which text after it breaks or extends, and as the only member
+    of an object, which a stray closing bracket ends early. Neither has a size limit.
+    """
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    member = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "map<string,string>")
+    return F.coalesce((F.size(element) == 1) & (F.size(member) == 1), F.lit(False))
 
 
-def parse_body(body: Column) -> Column:
-    """The body as a VARIANT when it is exactly one complete JSON value, else null.
+def features_array(body: Column) -> Column:
+    """``features`` of an object document as ``array<variant>``; null if missing or not an array.
 
-    Surrounding white space is allowed. The parser stops after the first value,
-    so a document whose last character does not close its root object or array
-    (trailing text, or a truncated body) is rejected. The root's kind is read
-    from its first character, which avoids walking the whole parsed document.
+    A feature that repeats a member name has no VARIANT form: it alone becomes null.
     """
-    v = F.try_parse_json(body)
-    first, last = _first_non_space(body), _last_non_space(body)
-    closed = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .otherwise(F.lit(True))
-    )
-    return F.when(closed, v)
-
-
-def features_array(doc: Column, body: Column) -> Column:
-    """``features`` of a parsed object document as ``array<variant>``; null if missing or not an array."""
-    return F.when(_first_non_space(body) == "{", F.try_variant_get(doc, "$.features", "array<variant>"))
+    parsed = F.from_json(body, "features array<variant>").getField("features")
+    texts = F.from_json(body, "features array<string>").getField("features")
+    one_by_one = F.transform(texts, F.try_parse_json)
+    return F.when(F.regexp_extract(body, r"^\s*(\S)", 1) == "{", F.coalesce(parsed, one_by_one))
 
 
 def gate_polls(polls: DataFrame) -> DataFrame:
-    """Polls with ``outcome`` and ``feature_count`` added, plus the parsed ``_doc`` and ``_features``.
+    """Polls with ``outcome`` and ``feature_count`` added, plus ``_is_json`` and the parsed ``_features``.
 
     Outcomes: ``no_response`` (no status), ``http_error`` (not 200), ``not_json``
     (null, empty or not exactly one JSON value), ``no_features`` (not an object,
     or ``features`` absent, null, not an array or empty) and ``ok``.
     """
-    doc = parse_body(F.col("body"))
-    with_doc = polls.withColumn("_doc", F.when(F.col("status_code") == OK_STATUS, doc))
-    feats = F.when(F.col("_doc").isNotNull(), features_array(F.col("_doc"), F.col("body")))
+    answered = F.coalesce(F.col("status_code") == OK_STATUS, F.lit(False))
+    checked = polls.withColumn("_is_json", answered & is_json(F.col("body")))
+    feats = F.when(F.col("_is_json"), features_array(F.col("body")))
     outcome = (
         F.when(F.col("status_code").isNull(), F.lit(NO_RESPONSE))
         .when(F.col("status_code") != OK_STATUS, F.lit(HTTP_ERROR))
-        .when(F.col("_doc").isNull(), F.lit(NOT_JSON))
+        .when(~F.col("_is_json"), F.lit(NOT_JSON))
         .when(F.coalesce(F.size("_features"), F.lit(0)) <= 0, F.lit(NO_FEATURES))
         .otherwise(F.lit(OK))
     )
     return (
-        with_doc.withColumn("_features", feats)
+        checked.withColumn("_features", feats)
         .withColumn("outcome", outcome)
         .withColumn("feature_count",
                     F.when(F.col("outcome") == OK, F.size("_features")).otherwise(F.lit(0)).cast("int"))
@@ -88,7 +80,7 @@ def poll_gate_report(polls: DataFrame) -> DataFrame:
 
 def passing_snapshots(polls: DataFrame) -> DataFrame:
     """Polls whose reply is 200 and whose body is one JSON value (any root type)."""
-    return gate_polls(polls).where(F.col("_doc").isNotNull())
+    return gate_polls(polls).where("_is_json")
 
 
 def _exploded(polls: DataFrame, keep: list[str]) -> DataFrame:

@@ -80,14 +80,19 @@ def _trigger(writer, available_now: bool, processing_time: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
 
 
+def _create_table(spark: SparkSession, path: str) -> None:
+    """Make an empty table at ``path`` unless there is one, so that it can be read before any row arrives."""
+    spark.createDataFrame([], "batch_id int, value int").write.mode("ignore").partitionBy("batch_id").parquet(path)
+
+
 def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stream table written by ``start_ingest``, in its eight columns."""
-    return spark.read.parquet(table_path).select(*STREAM_COLUMNS)
+    return spark.read.schema(schemas.STREAM_TABLE).parquet(table_path).select(*STREAM_COLUMNS)
 
 
 def read_ingest_report(spark: SparkSession, report_path: str) -> DataFrame:
     """Rows appended per snapshot, as reported by ``start_ingest``."""
-    return spark.read.parquet(report_path).select("poll_id", "rows_appended")
+    return spark.read.schema("poll_id long, rows_appended long").parquet(report_path).select("poll_id", "rows_appended")
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -105,6 +110,8 @@ def start_ingest(spark: SparkSession, snapshots: DataFrame, table_path: str, rep
     query; micro-batches without rows write nothing.
     """
     events = snapshot_survivors(endpoint_snapshots(snapshots, endpoint_id))
+    _create_table(spark, table_path)
+    _create_table(spark, report_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -155,6 +162,7 @@ def start_revision_dedup(spark: SparkSession, snapshots: DataFrame, table_path:
     per key (``compact_revisions``).
     """
     updates = revision_updates(snapshot_survivors(endpoint_snapshots(snapshots, endpoint_id)))
+    _create_table(spark, table_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _overwrite_batch(batch, table_path, batch_id)
@@ -216,11 +224,17 @@ def strong_alerts(snapshots: DataFrame, threshold: float = 4.5, endpoint_id: int
         _alert_once, _ALERT_OUT, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The alerts written by ``start_strong_alerts``."""
+    return spark.read.schema(_ALERT_OUT).parquet(table_path).select(*_ALERT_OUT.names)
+
+
 def start_strong_alerts(spark: SparkSession, snapshots: DataFrame, table_path: str, checkpoint_path: str,
                         threshold: float = 4.5, available_now: bool = False,
                         processing_time: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Append each event's alert once; later revisions never retract or repeat it."""
     alerts = strong_alerts(snapshots, threshold)
+    _create_table(spark, table_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _overwrite_batch(batch, table_path, batch_id)
@@ -247,6 +261,7 @@ def start_hourly_counts(spark: SparkSession, snapshots: DataFrame, table_path: s
     latest count per hour is the current value (``latest_hourly_counts``).
     """
     counts = hourly_distinct(snapshot_survivors(endpoint_snapshots(snapshots, endpoint_id)))
+    _create_table(spark, table_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _overwrite_batch(batch, table_path, batch_id)
@@ -258,7 +273,7 @@ def start_hourly_counts(spark: SparkSession, snapshots: DataFrame, table_path: s
 
 def latest_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Current count per hour: the value from the latest micro-batch that changed it."""
-    rows = spark.read.parquet(table_path)
+    rows = spark.read.schema("event_hour timestamp_ntz, events long, batch_id int").parquet(table_path)
     latest = F.max(F.struct("batch_id", "events"))
     return rows.groupBy("event_hour").agg(latest.alias("_l")).select("event_hour", F.col("_l.events").alias("events"))
 

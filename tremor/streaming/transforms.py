@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 
 from tremor.functions.json import variant_number, variant_text
 from tremor.schemas import STREAM_COLUMNS
-from tremor.sources.snapshots import features_array, parse_body, OK_STATUS
+from tremor.sources.snapshots import OK_STATUS, features_array, is_json
 
 #: The hourly all-events endpoint.
 STREAM_ENDPOINT = 1
 
-# Sort order inside a snapshot: id, then the survivor rule for that id.
-_ORDER = ["id", "properties_updated", "properties_mag", "properties_place", "properties_time",
-          "properties_tz", "properties_url", "properties_detail"]
-
 
 def _event_struct(e: Column) -> Column:
     return F.struct(
@@ -43,23 +39,17 @@ def snapshot_survivors(snapshots: DataFrame, keep: tuple[str, ...] = ("poll_id",
     then the larger other columns in output order; null sorts lowest and all null
     ids count as one id. Works on batch and streaming DataFrames alike.
     """
-    doc = parse_body(F.col("body"))
-    gated = snapshots.where(F.col("status_code") == OK_STATUS).select(
-        *keep, F.when(doc.isNotNull(), features_array(doc, F.col("body"))).alias("_f"))
-    events = F.transform(F.col("_f"), _event_struct)
-    ordered = F.sort_array(events, asc=False)
+    body = F.col("body")
+    gated = snapshots.where((F.col("status_code") == OK_STATUS) & is_json(body)).select(*keep, features_array(body).alias("_f"))
+    # A column of its own: inside the filter below, the array would be sorted again for every element.
+    ordered = gated.select(*keep, F.sort_array(F.transform("_f", _event_struct), asc=False).alias("_o"))
     firsts = F.filter(
-        ordered,
-        lambda x, i: (i == 0) | ~F.element_at(ordered, i).getField("id").eqNullSafe(x.getField("id")),
+        F.col("_o"),
+        lambda x, i: (i == 0) | ~F.element_at("_o", i).getField("id").eqNullSafe(x.getField("id")),
     )
-    rows = gated.select(*keep, F.explode(firsts).alias("_s"))
+    rows = ordered.select(*keep, F.explode(firsts).alias("_s"))
     return rows.select(*keep, *[F.col(f"_s.{c}").alias(c) for c in STREAM_COLUMNS])
 
 
 def endpoint_snapshots(polls: DataFrame, endpoint_id: int = STREAM_ENDPOINT) -> DataFrame:
     return polls.where(F.col("endpoint_id") == endpoint_id)
-
-
-def stream_rows(survivors: DataFrame) -> DataFrame:
-    """Only the stream table's eight columns."""
-    return survivors.select(*STREAM_COLUMNS)
