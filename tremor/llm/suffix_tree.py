@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from tremor.llm.common import blocks, map_batches, stored, text_values, word_hashes
 
 DEPTH = 5
-LEAST_SHARE = 2e-6
+LEAST_SHARE = 3e-6
 #: A context is kept when its own distribution saves at least this many nats per position of the corpus.
-LEAST_GAIN = 2e-7
+LEAST_GAIN = 5e-7
 SMOOTHING = 20.0
 #: Slots of the table of frequent words.
 SLOT_BITS = 19
@@ -103,32 +103,39 @@ def build_tree(counts: pd.DataFrame, least_gain: float = LEAST_GAIN) -> SuffixTr
     Every context's prefix and suffix (one byte less) must be there too, as they are
     at least as frequent.
     """
-    contexts, share, chosen = [np.zeros(1, dtype=np.int64)], [], []
     whole = max(1, counts["n"][counts["depth"] == 0].sum())
+    # Distributions are held for kept contexts alone; ``rows`` says which one each context uses.
+    contexts, rows, chosen, shares = [], [], [], np.zeros((0, 256), dtype=np.float32)
     for depth in range(DEPTH + 1):
-        rows = counts[counts["depth"] == depth]
+        seen = counts[counts["depth"] == depth].sort_values("context")
+        values, symbols, n = seen["context"].to_numpy(np.int64), seen["symbol"].to_numpy(int), seen["n"].to_numpy(np.float32)
+        contexts.append(np.unique(values) if depth else np.zeros(1, dtype=np.int64))
         if depth:
-            contexts.append(np.unique(rows["context"].to_numpy(np.int64)))
-        n = np.zeros((len(contexts[depth]), 256), dtype=np.float32)
-        np.add.at(n, (np.searchsorted(contexts[depth], rows["context"]), rows["symbol"].to_numpy(int)), rows["n"].to_numpy())
-        if depth == 0:
-            share.append((n + 0.5) / (n.sum() + 128))
-            chosen.append(np.ones(1, dtype=bool))
-            continue
-        parent = share[depth - 1][np.searchsorted(contexts[depth - 1], contexts[depth] >> 8)]
-        total = n.sum(axis=1, keepdims=True)
-        own = (n + SMOOTHING * parent) / (total + SMOOTHING)
-        gain = (own * np.log(own / parent)).sum(axis=1) * total[:, 0] / whole
-        chosen.append(gain >= least_gain)
-        share.append(np.where(chosen[depth][:, None], own, parent))
+            row = rows[depth - 1][np.searchsorted(contexts[depth - 1], contexts[depth] >> 8)]
+        kept, own_shares, at = np.ones(len(contexts[depth]), dtype=bool), [], np.searchsorted(contexts[depth], values)
+        for start in range(0, len(kept), 2048):
+            part = slice(*np.searchsorted(at, [start, start + 2048]))
+            table = np.zeros((min(2048, len(kept) - start), 256), dtype=np.float32)
+            table[at[part] - start, symbols[part]] = n[part]
+            if not depth:
+                own_shares.append((table + 0.5) / (table.sum() + 128))
+                continue
+            parent, total = shares[row[start:start + 2048]], table.sum(axis=1, keepdims=True)
+            own = (table + SMOOTHING * parent) / (total + SMOOTHING)
+            kept[start:start + 2048] = (own * np.log(own / parent)).sum(axis=1) * total[:, 0] / whole >= least_gain
+            own_shares.append(own[kept[start:start + 2048]])
+        new = np.cumsum(kept) - 1 + len(shares)
+        rows.append(np.where(kept, new, row) if depth else new)
+        chosen.append(kept)
+        shares = np.concatenate([shares, *own_shares])
     for depth in range(DEPTH, 1, -1):  # the automaton passes through prefixes and falls back to suffixes
         kept = contexts[depth][chosen[depth]]
         for shorter in (kept >> 8, kept & ((1 << 8 * (depth - 1)) - 1)):
             chosen[depth - 1][np.searchsorted(contexts[depth - 1], shorter)] = True
     contexts = [c[k] for c, k in zip(contexts, chosen)]
-    share = np.concatenate([s[k] for s, k in zip(share, chosen)])
+    log10 = np.log10(shares)[np.concatenate([r[k] for r, k in zip(rows, chosen)])]
     first = np.concatenate(([0], np.cumsum([len(c) for c in contexts])))
-    step = np.zeros((len(share), 256), dtype=np.int32)
+    step = np.zeros((len(log10), 256), dtype=np.int32)
     for depth in range(DEPTH + 1):
         if depth:
             step[first[depth]:first[depth + 1]] = step[first[depth - 1] + np.searchsorted(contexts[depth - 1], contexts[depth] >> 8)]
@@ -136,7 +143,8 @@ def build_tree(counts: pd.DataFrame, least_gain: float = LEAST_GAIN) -> SuffixTr
             longer = contexts[depth + 1]
             at = first[depth] + np.searchsorted(contexts[depth], longer & ((1 << 8 * depth) - 1))
             step[at, longer >> 8 * depth] = first[depth + 1] + np.arange(len(longer))
-    return SuffixTree((step * 256).ravel(), np.log10(share).astype(np.float32).ravel())
+    step *= 256
+    return SuffixTree(step.ravel(), log10.ravel())
 
 
 def score_texts(tree: SuffixTree, texts: list[bytes]) -> np.ndarray:
@@ -173,7 +181,8 @@ def fit_tree(counts: DataFrame, least_share: float = LEAST_SHARE) -> SuffixTree:
     by_context = by_next.groupBy("depth", "context").agg(
         F.sum("n").alias("_all"), F.collect_list(F.struct("symbol", "n")).alias("next"))  # at most 256 next bytes
     frequent = by_context.where(F.col("_all") >= least_share * total)
-    return build_tree(frequent.select("depth", "context", F.inline("next")).toPandas())
+    rows = frequent.select(F.col("depth").cast("byte").alias("depth"), "context", F.inline("next"))
+    return build_tree(rows.select("depth", "context", F.col("symbol").cast("short").alias("symbol"), "n").toPandas())
 
 
 def score_documents(docs: DataFrame, training: str) -> DataFrame:
@@ -193,6 +202,7 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     frequent = words.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "item")).alias("w")).select("slot", "w.*").toPandas()
     items, seen = np.zeros(1 << SLOT_BITS, dtype=np.int64), np.zeros(1 << SLOT_BITS)
     items[frequent["slot"]], seen[frequent["slot"]] = frequent["item"], frequent["n"]
+    del frequent
     shared = docs.sparkSession.sparkContext.broadcast((fit_tree(counts), items, seen))
     end_score = float(np.log10(n_docs + 0.1))
 
