@@ -154,7 +154,7 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Ne
                 windows.append(own[i].tobytes())
         return pa.RecordBatch.from_arrays([pa.array(langs), pa.array(windows, pa.binary())], ["lang", "bytes"])
 
-    got = map_batches(sample.select("text", "lang"), cut, "lang string, bytes binary").toPandas()
+    got = map_batches(sample.select("text", "lang"), cut, "lang string, bytes binary").toArrow().to_pandas()
     got = got.sort_values(["lang", "bytes"])  # the same training order on every run
     windows = np.frombuffer(b"".join(map(bytes, got["bytes"])), dtype=np.uint8).reshape(-1, WINDOW)
     return train(windows, np.searchsorted(languages, got["lang"]), languages)

@@ -182,7 +182,7 @@ def fit_tree(counts: DataFrame, least_share: float = LEAST_SHARE) -> SuffixTree:
         F.sum("n").alias("_all"), F.collect_list(F.struct("symbol", "n")).alias("next"))  # at most 256 next bytes
     frequent = by_context.where(F.col("_all") >= least_share * total)
     rows = frequent.select(F.col("depth").cast("byte").alias("depth"), "context", F.inline("next"))
-    return build_tree(rows.select("depth", "context", F.col("symbol").cast("short").alias("symbol"), "n").toPandas())
+    return build_tree(rows.select("depth", "context", F.col("symbol").cast("short").alias("symbol"), "n").toArrow().to_pandas())
 
 
 def score_documents(docs: DataFrame, training: str) -> DataFrame:
@@ -199,7 +199,7 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = sums[0] + n_docs, sums[1] + bool(n_docs)
     slot = F.shiftrightunsigned("item", 64 - SLOT_BITS)
-    frequent = words.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "item")).alias("w")).select("slot", "w.*").toPandas()
+    frequent = words.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "item")).alias("w")).select("slot", "w.*").toArrow().to_pandas()
     items, seen = np.zeros(1 << SLOT_BITS, dtype=np.int64), np.zeros(1 << SLOT_BITS)
     items[frequent["slot"]], seen[frequent["slot"]] = frequent["item"], frequent["n"]
     del frequent

@@ -170,7 +170,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
     if not sums[0]:
         return []
     stats = read_texts.select(F.explode("features").alias("feature"), *categories).groupBy("feature").agg(
-        F.count("*").alias("n"), *[F.sum(name).alias(name) for name in categories]).where(F.col("n") >= LEAST_TEXTS).toPandas()
+        F.count("*").alias("n"), *[F.sum(name).alias(name) for name in categories]).where(F.col("n") >= LEAST_TEXTS).toArrow().to_pandas()
     known = [separating_features(stats, name, sums[0], sums[k + 1]) for k, name in enumerate(categories)]
     useful = np.unique(np.concatenate(known))
 
@@ -178,7 +178,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
         found = [np.intersect1d(x, useful).astype(np.int32) for x in batch.column(1).to_pylist()]
         return batch.set_column(1, "features", pa.array(found, pa.list_(pa.int32())))
 
-    got = map_batches(read_texts, keep_useful, read_texts.schema).toPandas().sort_values("doc_id")
+    got = map_batches(read_texts, keep_useful, read_texts.schema).toArrow().to_pandas().sort_values("doc_id")
     y = got[list(categories)].to_numpy()
     weight = np.where(y[:, -1] == 1, 1 / share.get(1, 1.0), 1 / share.get(0, 1.0))
     rows = np.repeat(np.arange(len(got)), got["features"].map(len))
