@@ -78,9 +78,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         low = levels[-1]
         high = low.select("tree", F.col("node").alias("up"), F.col("up").alias("_up"),
                           F.col("score").alias("_score"), F.col("length").alias("_length"))
-        levels.append(stored(low.join(high, ["tree", "up"], "left").select(
-            "tree", "node", F.col("_up").alias("up"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length")), "reply-paths"))
+        climbed = low.where("up is not null").join(high, ["tree", "up"]).select(
+            "tree", "node", F.col("_up").alias("up"), (F.col("score") + F.col("_score")).alias("score"),
+            (F.col("length") + F.col("_length")).alias("length"))
+        # Paths that have reached their root take no further part in the joins.
+        levels.append(stored(climbed.unionByName(low.where("up is null")), "reply-paths"))
 
     answered = nodes.select("tree", F.col("parent").alias("node")).where("node is not null").distinct()
     leaves = levels[-1].join(answered, ["tree", "node"], "left_anti")
