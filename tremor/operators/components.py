@@ -2,7 +2,8 @@
 
 The algorithm is from Kiveris et al., "Connected Components in MapReduce and
 Beyond" (SoCC 2014): each round is a grouped minimum and a join, it needs
-O(log^2 n) rounds, and no node's neighbourhood is ever collected in one place.
+O(log^2 n) rounds, and the edges of a node with very many neighbours are spread
+over tasks (see ``skew.with_group_values``).
 Each round is checkpointed to the shared folder, so lineage stays short and a
 lost executor recomputes one round, not the whole history.
 """
@@ -14,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremor.operators.skew import with_group_values
 from tremor.session import shared_dir
 
 log = logging.getLogger(__name__)
@@ -23,12 +25,10 @@ MAX_ROUNDS = 200
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    mins = both.groupBy("src").agg(F.min("dst").alias("m"))
-    mins = mins.select("src", F.least("src", "m").alias("m"))
     return (
-        both.join(mins, "src")
+        with_group_values(both, "src", "dst", m=(F.min("dst"), F.min))
         .where(F.col("dst") > F.col("src"))
-        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        .select(F.col("dst").alias("src"), F.least("src", "m").alias("dst"))
         .distinct()
     )
 
@@ -36,10 +36,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where(
         F.col("u") != F.col("v"))
-    mins = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = oriented.join(mins, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    centres = mins.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return spokes.unionByName(centres).where(F.col("src") != F.col("dst")).distinct()
+    # The edge to the smallest neighbour stays; every other neighbour moves to that one.
+    return (
+        with_group_values(oriented, "u", "v", m=(F.min("v"), F.min))
+        .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("src"),
+                F.col("m").alias("dst"))
+        .distinct()
+    )
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tremor.functions.geo import EARTH_RADIUS_KM, cube_key, haversine_km, neighbour_offsets, unit_xyz
 from tremor.functions.time import millis_to_utc, utc_to_millis
 from tremor.operators.components import connected_components
+from tremor.operators.skew import with_group_values
 from tremor.session import shared_dir
 
 DAY_MS = 86_400_000
@@ -135,6 +136,15 @@ def felt_intensity_by_distance(staged: DataFrame, min_magnitude: float = 6.0, ra
 def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float = 3.0) -> DataFrame:
     """Earthquake sequences: connected components of events within ``link_km`` and ``link_days``.
 
+    The sequence id is the earliest event of the component (ties by smaller id).
+    """
+    return _sequence_members(staged, link_km, link_days).select(
+        F.col("id").alias("earthquake_id"), F.col("first.id").alias("sequence_id"), "sequence_size")
+
+
+def _sequence_members(staged: DataFrame, link_km: float, link_days: float) -> DataFrame:
+    """Located events with the ``first`` event and the ``sequence_size`` of their sequence.
+
     Events are first grouped into cliques: a cube whose diagonal is under
     ``link_km`` and a time bucket of ``link_days`` hold only events that all link,
     so a dense cell is one node, not all its pairs. Neighbouring cliques are
@@ -142,8 +152,7 @@ def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float =
     clique's first and last times; in space, the bounding boxes of the two
     cliques decide whenever they lie wholly within or wholly beyond reach, and
     pairs straddling the limit are settled on sub-cubes first (see
-    ``_link_straddling``). The sequence id is the earliest event of the
-    component (ties by smaller id).
+    ``_link_straddling``).
     """
     # The located events feed the cliques, both sides of the pair join and the final
     # labelling: materialise them once in the shared folder (this also cuts lineage).
@@ -206,10 +215,10 @@ def event_sequences(staged: DataFrame, link_km: float = 50.0, link_days: float =
     linked = linked.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
     labels = connected_components(cliques.select(F.col("clique").alias("node")), linked)
     members = grouped.join(labels.withColumnRenamed("node", "clique"), "clique")
-    per_seq = members.groupBy("component").agg(
-        F.min(F.struct("t", "id")).alias("_first"), F.count(F.lit(1)).alias("sequence_size"))
-    return members.join(per_seq, "component").select(
-        F.col("id").alias("earthquake_id"), F.col("_first.id").alias("sequence_id"), "sequence_size")
+    return with_group_values(
+        members, "component", "id",
+        first=(F.min(F.struct("t", "id", "latitude", "longitude")), F.min),
+        sequence_size=(F.count(F.lit(1)), F.sum))
 
 
 def _box_distances(prefix_a: str, prefix_b: str) -> tuple:
@@ -357,23 +366,20 @@ def sequence_summary(staged: DataFrame, link_km: float = 50.0, link_days: float
     reach from the first event (km), and its strongest event (ties by earlier
     time, then smaller id; an event without magnitude only when none has one).
     """
-    seqs = event_sequences(staged, link_km, link_days).where(F.col("sequence_size") >= 2)
-    pts = _located(staged)
-    members = seqs.join(pts.withColumnRenamed("id", "earthquake_id"), "earthquake_id")
-    first = pts.select(F.col("id").alias("sequence_id"), F.col("latitude").alias("lat0"),
-                       F.col("longitude").alias("lon0"))
-    per_seq = members.join(first, "sequence_id").groupBy("sequence_id").agg(
+    members = _sequence_members(staged, link_km, link_days).where(F.col("sequence_size") >= 2)
+    per_seq = members.groupBy(F.col("first.id").alias("sequence_id")).agg(
         F.count(F.lit(1)).alias("events"),
         F.min("t").alias("t0"), F.max("t").alias("t1"),
-        F.max(haversine_km(F.col("lat0"), F.col("lon0"), F.col("latitude"), F.col("longitude"))).alias("extent_km"),
+        F.max(haversine_km(F.col("first.latitude"), F.col("first.longitude"),
+                           F.col("latitude"), F.col("longitude"))).alias("extent_km"),
         # Strongest first; a null magnitude sorts after every number.
         F.min(F.struct(F.col("magnitude").isNull().alias("no_mag"), (-F.col("magnitude")).alias("neg_mag"),
-                       F.col("t"), F.col("earthquake_id"))).alias("_s"),
+                       F.col("t"), F.col("id"))).alias("_s"),
     )
     return per_seq.select(
         "sequence_id", "events",
         millis_to_utc(F.col("t0")).alias("first_time"), millis_to_utc(F.col("t1")).alias("last_time"),
         ((F.col("t1") - F.col("t0")) / F.lit(float(DAY_MS))).alias("span_days"),
         "extent_km",
-        F.col("_s.earthquake_id").alias("strongest_id"), (-F.col("_s.neg_mag")).alias("max_magnitude"),
+        F.col("_s.id").alias("strongest_id"), (-F.col("_s.neg_mag")).alias("max_magnitude"),
     )
