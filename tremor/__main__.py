@@ -1,11 +1,13 @@
 """Command-line entry points, for ``spark-submit`` or ``python -m tremor``.
 
+    python -m tremor refresh --raw-table R --loads-in L --report-out C --marts-out M
     python -m tremor refresh --raw-in R --loads-in L --raw-out R2 --report-out C --marts-out M
     python -m tremor ingest  --polls P --table T --report R --checkpoint K [--endpoint 1]
     python -m tremor poll    --endpoints E --landing P --checkpoint K
 
 ``refresh`` runs the hourly batch job once and exits non-zero when a data check
-fails. ``ingest`` and ``poll`` are streaming jobs that run until stopped;
+fails. With ``--raw-table`` every run merges into the same raw table; with
+``--raw-out`` a run writes a new one. ``ingest`` and ``poll`` are streaming jobs that run until stopped;
 ``ingest --available-now`` processes what has landed and stops.
 """
 
@@ -18,12 +20,20 @@ from tremor.session import build_session
 
 
 def _refresh(args) -> int:
-    from tremor.plans.refresh import ChecksFailed, RefreshLocations, run_refresh
+    from tremor import schemas
+    from tremor.plans.refresh import ChecksFailed, RefreshLocations, refresh_in_place, run_refresh
+    from tremor.sources.lasting import LastingTable
     spark = build_session("tremor-refresh")
-    loc = RefreshLocations(args.raw_in, args.loads_in, args.raw_out, args.report_out, args.marts_out,
-                           args.load_report_out)
     try:
-        run_refresh(spark, loc)
+        if args.raw_table:
+            raw = LastingTable(spark, args.raw_table, schemas.QUAKE_RAW)
+            if args.raw_in and raw.path() is None:
+                raw.replace(spark.read.schema(schemas.QUAKE_RAW).parquet(args.raw_in))
+            loads = spark.read.schema(schemas.LOAD_FEATURES).parquet(args.loads_in)
+            refresh_in_place(spark, raw, loads, args.report_out, args.marts_out)
+        else:
+            run_refresh(spark, RefreshLocations(args.raw_in, args.loads_in, args.raw_out, args.report_out,
+                                                args.marts_out, args.load_report_out))
     except ChecksFailed as err:
         print(err, file=sys.stderr)
         return 2
@@ -58,9 +68,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tremor")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh", help="upsert loads, stage, check, rebuild marts")
-    r.add_argument("--raw-in", required=True, help="raw event table before this run")
+    r.add_argument("--raw-table", help="lasting raw table that this run and the next ones merge into")
+    r.add_argument("--raw-in", help="raw event table before this run; with --raw-table, its first content")
     r.add_argument("--loads-in", required=True, help="load records to apply")
-    r.add_argument("--raw-out", required=True, help="where the upserted raw table is written (not the input)")
+    r.add_argument("--raw-out", help="without --raw-table: where the upserted raw table is written (not the input)")
     r.add_argument("--report-out", required=True, help="where the check report is written")
     r.add_argument("--marts-out", required=True, help="folder of the four mart tables")
     r.add_argument("--load-report-out", help="optional: records received per load")
@@ -85,6 +96,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--hourly-only", action="store_true", help="poll only the 60-minute endpoints")
     p.set_defaults(run=_poll)
     args = parser.parse_args(argv)
+    if args.command == "refresh" and not args.raw_table and not (args.raw_in and args.raw_out):
+        parser.error("refresh needs --raw-table, or both --raw-in and --raw-out")
     return args.run(args)
 
 

@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremor.functions.geo import unit_xyz
+from tremor.functions.text import region_name
 from tremor.session import shared_dir
 
 #: Share of events held out for evaluation, in twentieths.
 HOLDOUT_TWENTIETHS = 4
 
 
-def _features(staged: DataFrame) -> DataFrame:
+#: Numeric features of an event.
+_NUMBERS = ["mag", "mag_missing", "depth", "depth_missing", "loc_missing", "x", "y", "z"]
+
+
+def _features(staged: DataFrame, *extra: str) -> DataFrame:
     x, y, z = unit_xyz(F.coalesce("latitude", F.lit(0.0)), F.coalesce("longitude", F.lit(0.0)), 1.0)
     return staged.select(
         "earthquake_id",
@@ -32,6 +37,7 @@ def _features(staged: DataFrame) -> DataFrame:
         F.coalesce(F.lower(F.trim("event_type")), F.lit("unknown")).alias("kind"),
         F.when(F.pmod(F.xxhash64("earthquake_id"), F.lit(20)) < HOLDOUT_TWENTIETHS, F.lit("test"))
         .otherwise(F.lit("train")).alias("split"),
+        *extra,
     )
 
 
@@ -58,8 +64,7 @@ def tsunami_flag_classifier(staged: DataFrame, max_iter: int = 100, reg: float =
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="kind", outputCol="kind_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["kind_ix"], outputCols=["kind_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["mag", "mag_missing", "depth", "depth_missing", "loc_missing",
-                                   "x", "y", "z", "kind_vec"], outputCol="raw_features"),
+        VectorAssembler(inputCols=[*_NUMBERS, "kind_vec"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
                            maxIter=max_iter, regParam=reg),
@@ -73,6 +78,40 @@ def tsunami_flag_classifier(staged: DataFrame, max_iter: int = 100, reg: float =
     )
 
 
+def tsunami_flag_scores(events: DataFrame, others: DataFrame, max_iter: int = 100, reg: float = 0.01) -> DataFrame:
+    """Probability of the tsunami flag for each staged event of ``events``, learned from ``others``.
+
+    A logistic regression on magnitude, depth, position, region name and event type; missing
+    values have indicators of their own. Flags of ``events`` are never read by the model.
+    Without any labelled row in ``others`` every probability is 0.5. Returns ``id,
+    has_tsunami_warning, tsunami_probability``.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import FeatureHasher, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    def features(staged: DataFrame) -> DataFrame:
+        region = F.coalesce(region_name(F.col("location_description")), F.lit(""))
+        return _features(staged.withColumn("region", region), "region")
+
+    shared_dir(events.sparkSession)
+    train = features(others).where(F.col("label").isNotNull()).checkpoint()
+    scored = features(events)
+    if train.isEmpty():
+        probability = F.lit(0.5)
+    else:
+        model = Pipeline(stages=[
+            FeatureHasher(inputCols=["kind", "region"], outputCol="names", numFeatures=1024),
+            VectorAssembler(inputCols=[*_NUMBERS, "names"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
+        ]).fit(train)
+        scored = model.transform(scored)
+        probability = vector_to_array("probability")[1]
+    return scored.select(F.col("earthquake_id").alias("id"), (F.col("label") == 1.0).alias("has_tsunami_warning"),
+                         probability.alias("tsunami_probability"))
+
+
 def held_out_metrics(scored: DataFrame) -> DataFrame:
     """Accuracy, precision, recall and AUC-free counts per split, from scored rows."""
     tp = F.count_if((F.col("label") == 1) & (F.col("prediction") == 1))

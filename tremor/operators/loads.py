@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremor.functions.time import millis_to_utc
-from tremor.operators.merge import reduce_within_load, updated_millis, with_load_time
+from tremor.operators.merge import reduce_within_load, updated_millis, upsert_loads, with_load_time
+from tremor.operators.staging import stage_events
 
 _LOAD_PROPS = "mag double, status string, alert string, net string, time bigint, updated bigint"
 
@@ -194,6 +195,37 @@ def load_changes(raw: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
+def event_history(raw: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every record that the raw table has held per id, with the time span in which it was current.
+
+    Versions count from 1: the raw table's own row first, then each load's record whose
+    ``properties`` or ``geometry`` differs from the record before it. ``valid_to`` is null for
+    the current one. Times are taken as they are, even where they do not rise.
+    """
+    columns = ["id", "properties", "geometry", "loaded_at", "load_id"]
+    records = raw.select("id", "properties", "geometry", "loaded_at", F.lit(None).cast("bigint").alias("load_id"),
+                         F.lit(0).alias("src")).unionByName(
+        reduce_within_load(loads).select(*columns, F.lit(1).alias("src")))
+    w = Window.partitionBy("id").orderBy("src", "loaded_at", "load_id")
+    record = F.struct("properties", "geometry")
+    changed = records.withColumn("_before", F.lag(record).over(w)).where(
+        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(record))
+    return changed.select(
+        "id", F.row_number().over(w).alias("version"), "properties", "geometry",
+        F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(w).alias("valid_to"))
+
+
+def latest_load_and_rest(raw: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged events of the latest load, and staged events of the raw table and earlier loads without their ids."""
+    order = F.struct(F.min("loaded_at").alias("loaded_at"), "load_id")
+    last = loads.groupBy("load_id").agg(order.alias("_o")).agg(F.max("_o").alias("_o")).select("_o.load_id")
+    # One row: a broadcast of proven size.
+    latest = reduce_within_load(loads.join(F.broadcast(last), "load_id", "left_semi"))
+    earlier = loads.join(F.broadcast(last), "load_id", "left_anti")
+    rest = upsert_loads(raw, earlier).join(latest.select("id"), "id", "left_anti")
+    return stage_events(latest), stage_events(rest)
+
+
 def stale_raw_ids(raw: DataFrame, loads: DataFrame) -> DataFrame:
     """Raw-table ids that no load carries any more, with their origin time."""
     # Distinct ids first: copies of a hot id are combined before the join's shuffle.

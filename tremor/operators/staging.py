@@ -85,7 +85,7 @@ def stage_events(raw: DataFrame, updated_from: str = "time", strict: bool = Fals
 def publish_staging_view(spark: SparkSession, raw_path: str, view_name: str = "stg_earthquake",
                          raw_format: str = "parquet") -> DataFrame:
     """Publish staging as a named temporary view over the raw table (a view, not a copy)."""
-    raw = spark.read.format(raw_format).load(raw_path)
+    raw = spark.read.format(raw_format).schema(schemas.QUAKE_RAW).load(raw_path)
     staged = stage_events(raw)
     staged.createOrReplaceTempView(view_name)
     return spark.table(view_name)

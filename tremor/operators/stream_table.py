@@ -86,6 +86,31 @@ def reconcile_with_raw(latest: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def unified_events(latest: DataFrame, staged: DataFrame) -> DataFrame:
+    """One row per event that the stream or the batch path knows, from the side with the newer revision.
+
+    ``latest`` is the compacted stream table; ``staged`` is staging with the extra property
+    ``updated``. The batch side wins ties. Nulls are not filled from the other side, but
+    coordinates always come from the batch row, since the stream carries none.
+    """
+    s = latest.select(F.col("id").alias("_sid"), F.struct(
+        F.col("properties_mag").alias("magnitude"), F.col("properties_place").alias("location_description"),
+        millis_to_utc(F.col("properties_time")).alias("event_timestamp"),
+        F.col("properties_updated").alias("updated")).alias("_s"))
+    b = staged.select(F.col("earthquake_id").alias("_bid"), "latitude", "longitude", F.struct(
+        "magnitude", "location_description", "event_timestamp", "updated").alias("_b"))
+    newer = F.col("_s.updated").isNotNull() & (
+        F.col("_b.updated").isNull() | (F.col("_s.updated") > F.col("_b.updated")))
+    streamed = F.col("_bid").isNull() | (F.col("_sid").isNotNull() & newer)
+    return (
+        s.join(b, s["_sid"] == b["_bid"], "full_outer")
+        .select(F.coalesce("_sid", "_bid").alias("id"),
+                F.when(streamed, F.lit("stream")).otherwise(F.lit("batch")).alias("source"),
+                F.when(streamed, F.col("_s")).otherwise(F.col("_b")).alias("_r"), "latitude", "longitude")
+        .select("id", "source", "_r.*", "latitude", "longitude")
+    )
+
+
 def approx_daily_distinct_events(stream: DataFrame, rsd: float = DAILY_DISTINCT_RSD) -> DataFrame:
     """Estimated distinct ids per UTC day of origin; copies never raise an estimate."""
     rows = stream.where(F.col("id").isNotNull() & F.col("properties_time").isNotNull())

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tremor import schemas
 from tremor.session import run_dir
 from tremor.sources import tables
+from tremor.sources.sinks import publish_messages
+from tremor.sources.snapshots import snapshot_messages
 from tremor.streaming import jobs
+from tremor.streaming.transforms import endpoint_snapshots
 
 
 def snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,6 +45,16 @@ def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.read_stream_table(spark, f"{out}/table")
 
 
+def publish_and_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live path end to end: hourly snapshots published as messages, then ingested from those alone."""
+    out = run_dir(spark, "publish_and_ingest")
+    polls = endpoint_snapshots(tables.feed_polls(spark, base_dir))
+    publish_messages(snapshot_messages(polls).select("value"), f"{out}/messages")
+    jobs.start_ingest(spark, jobs.read_landed_messages(spark, f"{out}/messages"), f"{out}/table", f"{out}/report",
+                      f"{out}/checkpoint", available_now=True).awaitTermination()
+    return jobs.read_stream_table(spark, f"{out}/table")
+
+
 def stream_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stream job's load report: rows appended per snapshot."""
     out = _run(spark, base_dir, "stream_ingest", lambda s, o: jobs.start_ingest(

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremor.operators import learning, merge, stream_table
 from tremor.operators import loads as L
-from tremor.operators import merge
+from tremor.operators.staging import stage_events
 from tremor.sources import tables
+from tremor.sources.sinks import rebuilt
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -23,6 +25,25 @@ def load_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.load_changes(*_inputs(spark, base_dir))
 
 
+def event_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record the raw table has held per event, with its time span, written as a table."""
+    return rebuilt(L.event_history(*_inputs(spark, base_dir)), "event_history")
+
+
+def unified_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every event of the batch or the stream path in its newest revision, written as one table."""
+    raw, loads = _inputs(spark, base_dir)
+    staged = stage_events(merge.upsert_loads(raw, loads), extra=("updated",))
+    latest = stream_table.latest_revisions(tables.stream_quakes(spark, base_dir))
+    return rebuilt(stream_table.unified_events(latest, staged), "unified_events")
+
+
+def tsunami_flag_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events of the latest load with their tsunami flag and a probability learned from all other events."""
+    raw, loads = _inputs(spark, base_dir)
+    return learning.tsunami_flag_scores(*L.latest_load_and_rest(raw, loads))
+
+
 def stale_raw_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw-table events that no load refreshes any more."""
     return L.stale_raw_ids(*_inputs(spark, base_dir))
@@ -65,15 +86,13 @@ def magnitude_revision_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upserted_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staging over the raw table with every load applied (lazy, nothing written)."""
-    from tremor.operators.staging import stage_events
     raw, loads = _inputs(spark, base_dir)
     return stage_events(merge.upsert_loads(raw, loads))
 
 
 def tsunami_flag_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tsunami-flag predictions for every labelled event of the upserted raw table."""
-    from tremor.operators.learning import tsunami_flag_classifier as classify
-    return classify(upserted_staging(spark, base_dir))
+    return learning.tsunami_flag_classifier(upserted_staging(spark, base_dir))
 
 
 def magnitude_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremor.operators import analytics, marts, quality, spatial, staging
-from tremor.session import run_dir
 from tremor.sources import tables
-from tremor.sources.sinks import overwrite_table
+from tremor.sources.sinks import rebuilt
 
 
 def staged_raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,27 +23,19 @@ def staging_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.publish_staging_view(spark, tables.table_path(base_dir, "quake_raw"))
 
 
-def _rebuilt(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written in full to a new folder of this run, and read back."""
-    spark = table.sparkSession
-    path = run_dir(spark, name)
-    overwrite_table(table, path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def daily_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily mart, rebuilt: per UTC day, events, strongest magnitude, mean depth and tsunami warnings."""
-    return _rebuilt(marts.daily_aggregates(staged_raw(spark, base_dir)), "daily_aggregates")
+    return rebuilt(marts.daily_aggregates(staged_raw(spark, base_dir)), "daily_aggregates")
 
 
 def magnitude_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categories mart, rebuilt: every staged event with its magnitude class and region name."""
-    return _rebuilt(marts.magnitude_categories(staged_raw(spark, base_dir)), "magnitude_categories")
+    return rebuilt(marts.magnitude_categories(staged_raw(spark, base_dir)), "magnitude_categories")
 
 
 def emergency_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Emergency mart, rebuilt: significance of at least 400 or a tsunami warning, with a level."""
-    return _rebuilt(marts.emergency_events(staged_raw(spark, base_dir)), "emergency_events")
+    return rebuilt(marts.emergency_events(staged_raw(spark, base_dir)), "emergency_events")
 
 
 def _dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,7 +44,7 @@ def _dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dashboard mart, rebuilt: every categorised event with its emergency level and coordinate label."""
-    return _rebuilt(_dashboard(spark, base_dir), "dashboard")
+    return rebuilt(_dashboard(spark, base_dir), "dashboard")
 
 
 # --- data checks -------------------------------------------------------------
@@ -75,7 +66,7 @@ def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report of the eight data checks on staging, written: failures per check and whether it passed."""
-    return _rebuilt(quality.quality_report(staged_raw(spark, base_dir)), "quality_report")
+    return rebuilt(quality.quality_report(staged_raw(spark, base_dir)), "quality_report")
 
 
 # --- dashboard panels and analytics ------------------------------------------

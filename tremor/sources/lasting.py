@@ -1,0 +1,51 @@
+"""A table that every run of a job rebuilds in full and the next run finds at the same path."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class LastingTable:
+    """A Parquet table kept under ``root``, where two folders take turns.
+
+    ``replace`` writes the folder that is not in use; the table moves there once the write is
+    complete, so a run that breaks off leaves the old table readable. A superseded copy
+    goes at once if this object wrote it; one left by an earlier run stays until the next
+    write takes its folder. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self._written: set[str] = set()
+
+    def _hadoop_path(self, path: str):
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def path(self) -> str | None:
+        """The folder of the last complete write; null before the first."""
+        finished = []
+        for folder in (f"{self.root}/a", f"{self.root}/b"):
+            marker, files = self._hadoop_path(f"{folder}/_SUCCESS")
+            if files.exists(marker):
+                finished.append((files.getFileStatus(marker).getModificationTime(), folder))
+        return max(finished)[1] if finished else None
+
+    def read(self) -> DataFrame:
+        """The current rows. Read again after ``replace``: the folder has changed."""
+        path = self.path()
+        if path is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may be derived from the table itself, its new content."""
+        old = self.path()
+        new = f"{self.root}/b" if old == f"{self.root}/a" else f"{self.root}/a"
+        rows.write.mode("overwrite").parquet(new)
+        self._written.add(new)
+        if old in self._written:
+            folder, files = self._hadoop_path(old)
+            files.delete(folder, True)
+            self._written.remove(old)

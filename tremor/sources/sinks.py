@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tremor.session import run_dir
+
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Rebuild a table in full at ``path``."""
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def rebuilt(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written in full to a new folder of this run, and read back."""
+    spark = table.sparkSession
+    path = run_dir(spark, name)
+    overwrite_table(table, path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def _same_location(a: str, b: str) -> bool:
     def norm(p: str) -> str:
         return p.removeprefix("file:").rstrip("/")

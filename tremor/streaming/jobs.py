@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -66,14 +66,30 @@ def read_snapshot_topic(spark: SparkSession, servers: str, topic: str, starting_
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     msgs = reader.load()
-    return msgs.select(
-        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("poll_id"),
-        F.lit(STREAM_ENDPOINT).cast("bigint").alias("endpoint_id"),
-        millis_to_utc(F.unix_millis(F.col("timestamp"))).alias("requested_at"),
-        F.lit(OK_STATUS).alias("status_code"),
+    return _message_snapshots(
+        msgs, (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")),
+        millis_to_utc(F.unix_millis(F.col("timestamp"))))
+
+
+def read_landed_messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of published snapshots from a landing folder, in the poll table's layout.
+
+    Only the message bytes are read. ``poll_id`` is a hash of them, so equal documents
+    share a line of the ingest report; each still adds its rows to the stream table.
+    """
+    reader = spark.readStream.schema("value binary")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _message_snapshots(reader.parquet(folder), F.xxhash64("value"), F.lit(None).cast("timestamp_ntz"))
+
+
+def _message_snapshots(messages: DataFrame, poll_id: Column, requested_at: Column) -> DataFrame:
+    """Messages as polls; bytes that are not UTF-8 give a null body, which the ingest gate skips."""
+    return messages.select(
+        poll_id.alias("poll_id"), F.lit(STREAM_ENDPOINT).cast("bigint").alias("endpoint_id"),
+        requested_at.alias("requested_at"), F.lit(OK_STATUS).alias("status_code"),
         F.lit(None).cast("int").alias("elapsed_ms"),
-        F.col("value").cast("string").alias("body"),
-    )
+        F.try_validate_utf8(F.col("value").cast("string")).alias("body"))
 
 
 def _trigger(writer, available_now: bool, processing_time: str):
