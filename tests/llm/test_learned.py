@@ -150,3 +150,22 @@ def test_personal_data_spans(spark):
     assert got[4]["n_phone"] == 1
     start = again.index("555-010")
     assert got[4]["spans"] == f"phone:2:19,phone:{start}:{start + 12}"  # the repeated mention is the field's
+
+
+def test_pattern_search_equals_the_plain_patterns():
+    rng = random.Random(13)
+    plain_ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(20_000):
+        text = "".join(rng.choices("a1@.+ é-", k=rng.randrange(24)))
+        spans = pii.base_spans(text)
+        assert [s[1:] for s in spans if s.kind == 0] == [m.span() for m in pii.PATTERNS["email"].finditer(text)]
+        numbers = "".join(rng.choices("12.. a", k=rng.randrange(24)))
+        assert [s[1:] for s in pii.base_spans(numbers) if s.kind == 1] == [
+            m.span() for m in plain_ip.finditer(numbers) if all(int(p) <= 255 for p in m[0].split("."))]
+
+
+def test_long_runs_are_searched_in_linear_time():
+    text = "a" * 500_000 + " x@y.zz " + "1" * 500_000 + " 1.2.3.4 " + "b" * 300_000 + "1"
+    assert [s.kind for s in pii.base_spans(text)] == [0, 1]
+    assert len(pii.tokens_of(text)) == 4
+    assert not pii.is_valid("ip", "1.2.3.²")

@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +33,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: Base patterns, by kind.
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # No match starts inside a run of digits; saying so keeps the search linear in long runs.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -44,7 +46,10 @@ ROUNDS = 8
 _LABELS = len(KINDS) + 1  # 0: none
 _SIGN = re.compile(r"[0-9@]")
 _TOKEN_REST = re.compile(r"[^\x20\x09-\x0D]*")
-_TOKEN_END = re.compile(r"[^\x20\x09-\x0D]*\Z")
+_SPACES = " \t\n\v\f\r"
+_LOCAL_PART = PATTERNS["email"].pattern.partition("@")[0]
+_LOCAL_CHARS = "".join(filter(re.compile(_LOCAL_PART).fullmatch, map(chr, range(128))))
+_MAIL_DOMAIN = re.compile(PATTERNS["email"].pattern.partition("@")[2])
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _TRIM = ".,;:!?\"'<>[]{}"
 
@@ -67,17 +72,31 @@ def is_valid(kind: str, text: str) -> bool:
     digits = _NOT_DIGIT.sub("", text)
     if kind == "ip":
         parts = text.split(".")
-        return len(parts) == 4 and all(p.isdigit() and int(p[-4:]) <= 255 and not p[:-4].strip("0") for p in parts)
+        return len(parts) == 4 and all(p.isascii() and p.isdigit() and int(p[-4:]) <= 255 and not p[:-4].strip("0") for p in parts)
     if kind == "card":
         return 16 <= len(digits) <= 19 and passes_luhn(digits)
     return 8 <= len(digits) <= 15
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """What the email pattern's ``finditer`` finds, looked up from each at sign: linear in long runs of letters."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        begin = free + len(text[free:at].rstrip(_LOCAL_CHARS))
+        domain = _MAIL_DOMAIN.match(text, at + 1) if begin < at else None
+        free = at + 1
+        if domain:
+            free = domain.end()
+            yield begin, free
+        at = text.find("@", free)
+
+
 def base_spans(text: str) -> list[Span]:
     """Matches of the patterns, leftmost and non-overlapping for each kind; failing matches are dropped."""
     spans = []
     for k, kind in enumerate(KINDS):
-        if (kind == "email" and "@" not in text) or (kind == "phone" and "+" not in text):
+        if kind == "email":
+            spans += [Span(k, *found) for found in _emails(text)]
             continue
         spans += [Span(k, *m.span()) for m in PATTERNS[kind].finditer(text) if is_valid(kind, m[0])]
     return spans
@@ -88,12 +107,7 @@ def tokens_of(text: str) -> list[tuple[int, int]]:
     found, at = [], 0
     while sign := _SIGN.search(text, at):
         i = sign.start()
-        low = max(at, i - 64)
-        while True:  # back to the start of the token
-            begin = _TOKEN_END.search(text[low:i]).start() + low
-            if begin > low or low == at:
-                break
-            low = max(at, low - 4 * (i - low))
+        begin = max(at, *[text.rfind(space, at, i) + 1 for space in _SPACES])
         at = end = _TOKEN_REST.match(text, i).end()
         while begin < i and text[begin] in _TRIM:
             begin += 1
