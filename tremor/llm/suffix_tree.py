@@ -3,8 +3,8 @@
 The model spells texts byte by byte: words in lower case, a space after each, then an
 end sign. A context of up to five bytes is a state of the tree when it is
 frequent enough and the bytes that follow it diverge from those that follow its own
-suffix. Next-byte distributions are smoothed with those of the suffix. Scoring always
-uses the longest state that the text so far ends in.
+suffix. Next-byte distributions are smoothed with those of the suffix, the more so the
+more different bytes follow (Witten-Bell). Scoring always uses the longest state that the text so far ends in.
 
 Counts cover every training text. The tree itself has a proven bound: each of its
 states holds at least ``LEAST_SHARE`` of all positions, so there are at most
@@ -31,7 +31,6 @@ DEPTH = 5
 LEAST_SHARE = 3e-6
 #: A context is kept when its own distribution saves at least this many nats per position of the corpus.
 LEAST_GAIN = 5e-7
-SMOOTHING = 20.0
 #: Slots of the table of frequent words.
 SLOT_BITS = 19
 
@@ -121,7 +120,8 @@ def build_tree(counts: pd.DataFrame, least_gain: float = LEAST_GAIN) -> SuffixTr
                 own_shares.append((table + 0.5) / (table.sum() + 128))
                 continue
             parent, total = shares[row[start:start + 2048]], table.sum(axis=1, keepdims=True)
-            own = (table + SMOOTHING * parent) / (total + SMOOTHING)
+            unlike = np.count_nonzero(table, axis=1)[:, None].astype(np.float32)  # many next bytes: trust the suffix more
+            own = (table + unlike * parent) / (total + unlike)
             kept[start:start + 2048] = (own * np.log(own / parent)).sum(axis=1) * total[:, 0] / whole >= least_gain
             own_shares.append(own[kept[start:start + 2048]])
         new = np.cumsum(kept) - 1 + len(shares)
