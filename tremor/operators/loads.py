@@ -61,10 +61,9 @@ def magnitude_revision_model(loads: DataFrame) -> DataFrame:
     """Per network, least-squares line from first to last loaded magnitude.
 
     Trained on events seen in at least two loads with both magnitudes. The fit
-    uses population moments from one aggregation: ``slope = cov(x, y) / var(x)``
-    and ``intercept = mean(y) - slope * mean(x)``; ``rmse`` is taken over the
-    residuals in a second pass. Networks with fewer than two rows or a constant
-    first magnitude are left out.
+    uses population moments from one aggregation: ``slope = cov(x, y) / var(x)``,
+    ``intercept = mean(y) - slope * mean(x)`` and ``rmse = sqrt(var(y) - slope * cov(x, y))``.
+    Networks with fewer than two rows or a constant first magnitude are left out.
     """
     fl = _first_last(loads)
     train = fl.where(
@@ -78,15 +77,12 @@ def magnitude_revision_model(loads: DataFrame) -> DataFrame:
         F.min("x").alias("x_lo"), F.max("x").alias("x_hi"),
     )
     slope = F.col("cxy") / F.col("vx")
+    left = F.col("vy") - slope * F.col("cxy")
+    # What an exact fit leaves is rounding error, about 1e-16 of the variance.
+    rmse = F.when(left > 1e-13 * F.col("vy"), F.sqrt(left)).otherwise(0.0)
     # "Not constant" is tested exactly on the extremes, not on a rounded variance.
-    fits = m.where((F.col("n") >= 2) & (F.col("x_hi") > F.col("x_lo"))).select(
-        F.col("net").alias("_fnet"), "n", (F.col("my") - slope * F.col("mx")).alias("intercept"),
-        slope.alias("slope"))
-    # The residual pass joins one row per network back to its training rows.
-    resid = train.join(fits, train["net"].eqNullSafe(fits["_fnet"])).select(
-        "net", "n", "intercept", "slope",
-        F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2).alias("sq"))
-    return resid.groupBy("net", "n", "intercept", "slope").agg(F.sqrt(F.avg("sq")).alias("rmse"))
+    return m.where((F.col("n") >= 2) & (F.col("x_hi") > F.col("x_lo"))).select(
+        "net", "n", (F.col("my") - slope * F.col("mx")).alias("intercept"), slope.alias("slope"), rmse.alias("rmse"))
 
 
 def alert_changes(loads: DataFrame) -> DataFrame:

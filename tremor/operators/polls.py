@@ -35,25 +35,16 @@ def poll_health_daily(polls: DataFrame) -> DataFrame:
 def repeated_snapshots(polls: DataFrame) -> DataFrame:
     """Polls whose 200 body equals, byte for byte, the previous 200 body of the same endpoint.
 
-    Bodies are reduced to a SHA-256 digest and length in one distributed pass, so
-    the ordered comparison moves small rows only; candidate pairs are then
-    confirmed on the full text.
+    Bodies are compared by SHA-256 digest and length, so only small rows are shuffled.
     """
     ok = polls.where((F.col("status_code") == OK_STATUS) & F.col("body").isNotNull())
     digests = ok.select(
         "poll_id", "endpoint_id",
         F.sha2(F.col("body"), 256).alias("digest"), F.length("body").alias("size"))
     paired = previous_row(digests, ["endpoint_id"], "poll_id", ["digest", "size"])
-    candidates = paired.where(
+    return paired.where(
         (F.col("digest") == F.col("prev_digest")) & (F.col("size") == F.col("prev_size"))
     ).select("poll_id", "endpoint_id", F.col("prev_poll_id").alias("previous_poll_id"))
-    bodies = ok.select("poll_id", "body")
-    prev_bodies = ok.select(F.col("poll_id").alias("previous_poll_id"), F.col("body").alias("prev_body"))
-    return (
-        candidates.join(bodies, "poll_id").join(prev_bodies, "previous_poll_id")
-        .where(F.col("body") == F.col("prev_body"))
-        .select("poll_id", "endpoint_id", "previous_poll_id")
-    )
 
 
 def endpoint_features(polls: DataFrame, endpoint_id: int = STREAM_ENDPOINT) -> DataFrame:
