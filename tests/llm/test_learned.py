@@ -7,6 +7,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import SCHEMA, table
@@ -112,6 +113,35 @@ def test_scores_against_brute_force(spark):
         assert r["score"] < 0
 
 
+def test_rare_contexts_still_count_in_a_large_corpus(spark):
+    rare = "vwxyz" * 20
+    docs = table(spark, [rare] + ["abcd " * 600_000] * 4).withColumn("training", F.lit(True))
+    got = {r["doc_id"]: r["score"] for r in suffix_tree.score_documents(docs, "training").where("doc_id = 0").collect()}
+    assert got[0] > -20  # 20 repeats tell each next byte, however much other text there is
+
+
+def test_scores_do_not_depend_on_the_table_of_frequent_contexts(spark):
+    texts = ["the cat sat on the mat " * 3, None, "", "unseen zebra", "the cat\nsat on the rug"] * 3
+    docs = table(spark, texts).withColumn("training", F.col("doc_id") % 5 != 3)
+    large, small = [{r["doc_id"]: r["score"] for r in suffix_tree.score_documents(docs, "training", bits).collect()} for bits in (21, 2)]
+    assert small == pytest.approx(large, rel=1e-5)
+
+
+def test_next_byte_probabilities_add_up_to_one():
+    rng = random.Random(17)
+    texts = ["".join(rng.choices("aab c", k=60)).encode() for _ in range(30)]
+    found, n = suffix_tree._count(suffix_tree.text_grams(texts)[0])
+    contexts = {int(g) & ((1 << 40) - 1) for g in found}
+    every = sorted(c | b << 40 for c in contexts for b in range(256))
+    known = dict(zip(found.tolist(), n.tolist()))
+    pairs, counts = np.array(every), np.array([known.get(g, 0) for g in every])
+    shares = suffix_tree.next_shares(pairs, counts, suffix_tree.DEPTH)
+    order = np.argsort(pairs & ((1 << 40) - 1), kind="stable")
+    assert shares[order].reshape(-1, 256).sum(axis=1) == pytest.approx(1)
+    # Bytes that never follow change nothing for those that do.
+    assert shares[np.searchsorted(pairs, found)] == pytest.approx(suffix_tree.next_shares(found, n, suffix_tree.DEPTH))
+
+
 def test_near_groups_against_brute_force(spark):
     rng = random.Random(11)
     base = [f"w{rng.randrange(10_000)}" for _ in range(120)]
