@@ -182,6 +182,17 @@ def test_personal_data_spans(spark):
     assert got[4]["spans"] == f"phone:2:19,phone:{start}:{start + 12}"  # the repeated mention is the field's
 
 
+@pytest.mark.parametrize("copies", [1, 300])
+def test_every_repeat_of_a_number_is_found(spark, copies):
+    # Made-up numbers: repeats before and after the full one, among other numbers of the same shape.
+    text = "555-010-9999 or " * 3 + "+1 (555) 010-9999 or " + "7 555-010-9999 or " * 7
+    others = [f"part 9 {200 + i}-{300 + i}-{4000 + i} and again {200 + i}-{300 + i}-{4000 + i}" for i in range(50)]
+    got = {r["doc_id"]: r["spans"] for r in pii.find_personal_data(table(spark, ([text] + others) * copies)).collect()}
+    found = [text[int(a):int(b)] for _, a, b in (s.split(":") for s in got[0].split(","))]
+    assert sorted(found) == ["+1 (555) 010-9999"] + ["555-010-9999"] * 10
+    assert not any(got[i] for i in range(1, 51))
+
+
 def test_pattern_search_equals_the_plain_patterns():
     rng = random.Random(13)
     plain_ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")

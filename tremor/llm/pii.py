@@ -3,14 +3,16 @@
 The patterns give the base spans. The field then labels every token that holds a
 digit or an at sign, so that mentions the patterns miss (a phone number repeated
 without its country code, say) get the label of their look-alikes. Its graph has a
-node per token, an edge between neighbours, and a *skip* edge between distant tokens
-of one document with the same digits or letters. Loopy message passing over these
+node per token, an edge between neighbours, and *skip* edges between distant tokens of
+one document with the same digits or letters: each is linked straight to one that the
+patterns found, if there is any, so that a label reaches every repeat. Loopy message passing over these
 edges makes the labels of a document consistent.
 
 Potentials are estimated piecewise from counts over all documents, with the base
 spans as labels: how often each token shape has each label, and how often linked
 tokens have each pair of labels. Unlabelled tokens that repeat a labelled one are left
-out of the counts.
+out of the counts. Smoothing is in proportion to the counts, so that it weighs the same
+in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ PATTERNS = {
 #: A label is added from this probability on.
 LEAST_PROBABILITY = 0.9
 ROUNDS = 8
+#: Smoothing, as shares of all counts: of a shape's labels, of each pair of labels by edge type, and of equal labels on skip edges.
+LABEL_SHARE, PAIR_SHARE, REPEAT_SHARE = 0.01, {"near": 0.01, "skip": 1e-6}, 0.05
 
 _LABELS = len(KINDS) + 1  # 0: none
 _SIGN = re.compile(r"[0-9@]")
@@ -145,7 +149,7 @@ class Graph(NamedTuple):
 def build_graph(texts: list[str], base: list[list[Span]]) -> Graph:
     rows, spans, shapes, labels, near, skip = [], [], [], [], [], []
     for row, text in enumerate(texts):
-        seen: dict[str, int] = {}
+        same: dict[str, list[int]] = {}
         known = sorted(base[row], key=lambda s: s.start)
         at = 0
         for begin, end in tokens_of(text):
@@ -157,13 +161,14 @@ def build_graph(texts: list[str], base: list[list[Span]]) -> Graph:
                 near.append((node - 1, node))
             key = link_key(token)
             if key is not None:
-                if key in seen:
-                    skip.append((seen[key], node))
-                seen[key] = node
+                same.setdefault(key, []).append(node)
             rows.append(row)
             spans.append((begin, end))
             shapes.append(shape(token))
             labels.append(label)
+        for nodes in same.values():
+            hub = next((node for node in nodes if labels[node]), nodes[0])
+            skip += [(hub, node) for node in nodes if node != hub]
     pairs = [np.array(x, dtype=np.int64).reshape(-1, 2) for x in (near, skip)]
     return Graph(rows, spans, shapes, np.array(labels, dtype=np.int64), *pairs)
 
@@ -179,20 +184,21 @@ class Potentials(NamedTuple):
 def potentials_from_counts(counts: dict[tuple[str, str, int, int], int]) -> Potentials:
     """Smoothed estimates from ``(part, shape, label, other label) -> count``."""
     nodes: dict[str, np.ndarray] = {}
-    edges = {"near": np.full((_LABELS, _LABELS), 0.1), "skip": np.full((_LABELS, _LABELS), 0.1)}
+    edges = {"near": np.zeros((_LABELS, _LABELS)), "skip": np.zeros((_LABELS, _LABELS))}
     for (part, form, a, b), n in counts.items():
         if part == "node":
-            nodes.setdefault(form, np.full(_LABELS, 0.5))[a] += n
+            nodes.setdefault(form, np.zeros(_LABELS))[a] += n
         else:
             edges[part][a, b] += n
             edges[part][b, a] += n
-    # Tokens that repeat a labelled one are what skip edges are for: keep them attractive even unseen.
-    edges["skip"] += np.eye(_LABELS) * 5
     ratio = {}
     for part, table in edges.items():
-        joint = table / table.sum()
+        joint = table / max(table.sum(), 1) + PAIR_SHARE[part]
+        # Tokens that repeat a labelled one are what skip edges are for: keep them attractive even unseen.
+        joint += np.eye(_LABELS) * (REPEAT_SHARE if part == "skip" else 0)
+        joint /= joint.sum()
         ratio[part] = np.log(joint / np.outer(joint.sum(1), joint.sum(0)))
-    return Potentials({k: np.log(v / v.sum()) for k, v in nodes.items()}, np.full(_LABELS, -np.log(_LABELS)),
+    return Potentials({k: np.log((v / v.sum() + LABEL_SHARE) / (1 + _LABELS * LABEL_SHARE)) for k, v in nodes.items()}, np.full(_LABELS, -np.log(_LABELS)),
                       ratio["near"], ratio["skip"])
 
 
