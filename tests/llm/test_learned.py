@@ -167,6 +167,14 @@ def test_near_groups_against_brute_force(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_sketches_keep_pairs_at_the_limit():
+    rng = np.random.default_rng(19)
+    one = rng.integers(0, 1 << 32, (20_000, near_dedup.BANDS * near_dedup.ROWS), dtype=np.uint32)
+    other = np.where(rng.random(one.shape) < near_dedup.LEAST_PERCENT / 100, one, rng.integers(0, 1 << 32, one.shape, dtype=np.uint32))
+    different = np.bitwise_count((near_dedup.odd_sketches(one) ^ near_dedup.odd_sketches(other)).view(np.uint64)).sum(axis=1)
+    assert different.mean() + 5 * different.std() <= near_dedup.most_different_bits()
+
+
 def test_personal_data_spans(spark):
     # Made-up contacts and numbers; the card number only satisfies the check digit.
     known = "Call +1 (555) 010-9999 or mail a.b@mail.example.com. From 10.0.0.255, 300.1.1.1, card 4111 1111 1111 1111."

@@ -37,7 +37,7 @@ BANDS, ROWS = 40, 5
 #: 64-bit words of an odd sketch.
 SKETCH_WORDS = 8
 #: Pairs whose sketches put them below this similarity are dropped: five standard errors under the limit.
-SKETCH_LEAST = 0.6
+SKETCH_LEAST = 0.54
 #: Members of a bucket compared at once with its other members.
 BLOCK_MEMBERS = 1024
 
