@@ -99,6 +99,14 @@ def test_best_branch_of_a_reply_tree(spark):
     assert got == [(1, 1, 0, 1), (1, 1, 1, 2), (1, 1, 2, 4), (1, 1, 3, 5), (1, 2, 0, 1), (1, 2, 1, 2), (1, 2, 2, 3), (2, 1, 0, 9)]
 
 
+def test_turns_without_a_conversation_form_one_thread(spark):
+    # Made-up turns.
+    rows = [(None, 1, "user", "hi"), (None, 2, "assistant", "hello"), (7, 1, "user", "bye")]
+    formatted = chat.format_conversations(chat.reply_chains(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")))
+    turns = {r["tree"]: chat.parse_turns(r["formatted"]) for r in formatted.collect()}
+    assert turns == {None: [("user", "hi"), ("assistant", "hello")], 7: [("user", "bye")]}
+
+
 def test_long_thread_keeps_its_order(spark):
     rows = [(1, t, "user" if t % 2 else "assistant", None if t == 3 else f"t{t}") for t in range(70)]
     formatted = chat.format_conversations(chat.reply_chains(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")))

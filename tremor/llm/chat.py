@@ -66,9 +66,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``tree``, ``node`` (unique in its tree), ``parent`` (null at a
     root), ``score`` and any further columns. Paths are ranked by mean score, then
     length, then smallest leaf. A message whose parent is missing is a root; a null
-    score counts as zero. Returns the messages of each chosen path with its ``branch``
+    score counts as zero, and messages with a null ``tree`` form one tree. Returns the messages of each chosen path with its ``branch``
     number (from 1) and ``position`` (from 0 at the root). Parents must not form cycles.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # unlike a plain null, one in a struct equals itself in joins
     nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     present = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("_present"))
     state = nodes.join(present, ["tree", "parent"], "left").select(
@@ -94,13 +95,14 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         above = path.join(jump, ["tree", "node"]).select(
             "tree", "branch", F.col("up").alias("node"), (F.col("position") - 2 ** reach).alias("position"))
         path = stored(path.unionByName(above), "chosen-paths")
-    return messages.join(path, ["tree", "node"])
+    return messages.join(path, ["tree", "node"]).withColumn("tree", F.col("tree.tree"))
 
 
 def reply_chains(conversations: DataFrame) -> DataFrame:
     """Plain threads as reply trees: each row answers the one before it.
 
-    Rows are ordered by turn (null last), then role and text; repeated rows stay.
+    Rows are ordered by turn (null last), then role and text; repeated rows stay. Rows
+    with a null ``conv_id`` form one thread.
     """
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     return conversations.select("conv_id", "role", "text", F.row_number().over(order).alias("node")).select(
