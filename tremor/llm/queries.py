@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.llm import bpe, chat, exact_dedup, fingerprints, language_id, mixing, near_dedup, pii, suffix_tree, toxicity
-from tremor.llm.common import id_remainder, read_table
+from tremor.llm import (bpe, centroids, chat, exact_dedup, fingerprints, infill, language_id, mixing, near_dedup, pii,
+                        quality, suffix_tree, toxicity)
+from tremor.llm.common import id_remainder, read_table, stored
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,3 +75,37 @@ def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill-in-the-middle versions of all documents, as digests of the output and of the text read back from it."""
+    made = infill.fill_in_middle(read_table(spark, sf_dir, "documents"))
+    restored = infill.restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+#: Score from which a document counts as good.
+GOOD_SCORE = 0.7
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of them is held out from training."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder("doc_id", 4) == 2
+    model = quality.fit(docs.where(~held_out), read_table(spark, sf_dir, "labels").where("quality = 1"))
+    return quality.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding, with the sums of squared distances and a digest of the centroid."""
+    assigned, centres = centroids.cluster_vectors(read_table(spark, sf_dir, "embeddings"))
+    assigned = stored(assigned, "vector-clusters")
+    sums = assigned.groupBy("cluster").agg(F.sum("distance")).collect()  # one row per centroid
+    total = sum(inertia for _, inertia in sums)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centres.tolist()]
+    known = spark.createDataFrame([(c, inertia, total, digests[c]) for c, inertia in sums],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(known), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
