@@ -1,11 +1,15 @@
 """Grouping vectors around centroids in exact integers, with few distances computed in full.
 
-A few starting centroids serve as pivots, the corners of a simplex. The distances of a
+Centroids of an early round serve as pivots, the corners of a simplex. The distances of a
 vector to the pivots place it as one more corner, the apex, above that simplex. For two
 vectors, the distance of their apexes on the same side is at most their own distance, and
-that on opposite sides at least. Each vector's apex is stored once. In every round, a
-centroid whose lower bound exceeds another's upper bound is out; the others are compared
-with the vector itself, in integers, so the result is that of comparing all.
+that on opposite sides at least. In every round, a centroid whose lower bound exceeds
+another's upper bound is out; the others are compared with the vector itself, in integers,
+so the result is that of comparing all.
+
+The bounds are close while the centroids lie near the pivots. In the first rounds, when
+centroids move far, the pivots are therefore chosen anew; after that the apexes are stored
+once for all later rounds.
 """
 
 from __future__ import annotations
@@ -19,11 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tremor.llm.common import map_batches, stored
+from tremor.session import ship_package
 
 SCALE = 256
 #: Components from here on are refused: squared distances would exceed 64 bits.
 LARGEST = 2 ** 19
-PIVOTS = 16
+PIVOTS = 40
+#: Rounds that choose new pivots; the last of them stores the apexes.
+NEW_PIVOTS = 3
 #: Rounding of the bounds, as a share of the squared distances that they are made of.
 ROUNDING = 1e-6
 _ROWS = 4096
@@ -38,14 +45,15 @@ class Simplex:
         while len(self.pivots) < min(most, len(points)):
             apexes = self.apexes(points)
             best = int(apexes[:, -2].argmax())
-            if apexes[best, -2] <= 1e-3 * np.sqrt(apexes[:, -1].max()):
+            if apexes[best, -2] <= 1e-2 * np.sqrt(apexes[:, -1].max()):
                 break  # the others lie within the simplex's own space
             self._base = np.block([[self._base, np.zeros((len(self._base), 1))], [apexes[best, :-1][None]]])
             self.pivots = np.vstack((self.pivots, points[best]))
 
     def apexes(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector, from its distances to the pivots: coordinates, height and squared distance to the first pivot."""
-        squares = np.column_stack([np.square(vectors - pivot).sum(axis=1) for pivot in self.pivots])
+        exact = vectors.astype(float)
+        squares = (np.square(exact).sum(axis=1)[:, None] + np.square(self.pivots).sum(axis=1) - 2 * exact @ self.pivots.T)
         known = np.square(self._base).sum(axis=1)
         place = np.linalg.solve(self._base, (squares[:, :1] - squares[:, 1:] + known).T / 2).T
         height = np.sqrt(np.maximum(squares[:, 0] - np.square(place).sum(axis=1), 0))
@@ -69,22 +77,36 @@ def _matrix(column: pa.ListArray, kind: type) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
 
 
-def _assigned(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, centroid_apexes: np.ndarray):
-    """Pieces of the batches with their vectors, cluster numbers and squared distances."""
+def _assigned(batches: Iterator[pa.RecordBatch], simplex: Simplex, centroids: np.ndarray):
+    """Pieces of the batches with their vectors, cluster numbers and squared distances.
+
+    The apexes are read from the third column where there is one.
+    """
+    centroid_apexes = simplex.apexes(centroids)
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS):
             piece = batch.slice(start, _ROWS)
             vectors = _matrix(piece.column(1), np.int64)
-            yield piece, vectors, *nearest(vectors, _matrix(piece.column(2), float), centroids, centroid_apexes)
+            apexes = _matrix(piece.column(2), float) if piece.num_columns > 2 else simplex.apexes(vectors)
+            yield piece, vectors, *nearest(vectors, apexes, centroids, centroid_apexes)
+
+
+def _located(vectors: DataFrame, simplex: Simplex) -> DataFrame:
+    """``vectors`` stored with a third column for their apexes."""
+    def locate(batch: pa.RecordBatch) -> pa.RecordBatch:
+        apexes = simplex.apexes(_matrix(batch.column(1), np.int64))
+        ends = np.arange(len(apexes) + 1, dtype=np.int32) * apexes.shape[1]
+        return batch.append_column("apex", pa.ListArray.from_arrays(ends, apexes.ravel()))
+
+    schema = StructType([*vectors.schema.fields]).add("apex", ArrayType(DoubleType()))
+    return stored(map_batches(vectors, locate, schema), "apexes")
 
 
 def _moved(points: DataFrame, simplex: Simplex, centroids: np.ndarray) -> np.ndarray:
     """Centroids moved to the mean (rounded down) of their vectors; those without vectors stay."""
-    apexes = simplex.apexes(centroids)
-
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, counts = np.zeros_like(centroids), np.zeros(len(centroids), dtype=np.int64)
-        for _, vectors, number, _ in _assigned(batches, centroids, apexes):
+        for _, vectors, number, _ in _assigned(batches, simplex, centroids):
             order = np.argsort(number, kind="stable")
             found, first = np.unique(number[order], return_index=True)
             totals[found] += np.add.reduceat(vectors[order], first, axis=0)
@@ -123,19 +145,17 @@ def cluster_vectors(vectors: DataFrame, dimensions: int = 64, clusters: int = 40
     if not first:
         return vectors.sparkSession.createDataFrame([], schema), np.zeros((0, dimensions), dtype=np.int64)
     centroids = np.array([row["vector"] for row in first], dtype=np.int64)
-    simplex = Simplex(centroids, pivots)
-
-    def locate(batch: pa.RecordBatch) -> pa.RecordBatch:
-        apexes = simplex.apexes(_matrix(batch.column(1), np.int64))
-        return batch.append_column("apex", pa.array(list(apexes), pa.list_(pa.float64())))
-
-    points = stored(map_batches(kept, locate, StructType([*kept.schema.fields]).add("apex", ArrayType(DoubleType()))), "apexes")
-    for _ in range(rounds):
+    points, simplex = kept, Simplex(centroids, pivots)
+    ship_package(points.sparkSession)
+    for step in range(rounds):
+        if step < NEW_PIVOTS:
+            simplex = Simplex(centroids, pivots)
+        if step == NEW_PIVOTS - 1:
+            points = _located(kept, simplex)
         centroids = _moved(points, simplex, centroids)
-    apexes = simplex.apexes(centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, _, number, squares in _assigned(batches, centroids, apexes):
+        for piece, _, number, squares in _assigned(batches, simplex, centroids):
             yield pa.RecordBatch.from_arrays(
                 [piece.column(0), pa.array(number.astype(np.int32)), pa.array(squares)], schema.names)
 
