@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tremor.sources import snapshots
 from tremor.sources.tables import TABLE_SCHEMAS
+from tremor.streaming import jobs
 
 DOCS = [
     (1, 200, '  {"features":[{"id":"a","type":"Feature","properties":{"mag":"x","place":7,"time":1,'
@@ -27,7 +28,8 @@ DOCS = [
     (13, 200, '{"features":[{"id":"a"}]} {"x":1}'),
     (14, 200, '{"features":[{"id":"a"}]}}'),
     (15, 200, "1 2"),
-    (16, 200, '{"features":[{"id":"a","id":"b"}]}'),
+    (16, 200, '{"features":[{"id":"a","id":"b","properties":{"mag":1.5,"mag":2.5}}]}'),
+    (17, 200, "{'features':[{'id':'a'}]}"),
 ]
 
 
@@ -42,14 +44,25 @@ def test_gate_outcomes(spark):
         1: ("ok", 4), 2: ("no_features", 0), 3: ("no_features", 0), 4: ("not_json", 0), 5: ("not_json", 0),
         6: ("no_response", 0), 7: ("http_error", 0), 8: ("no_features", 0), 9: ("not_json", 0),
         10: ("no_features", 0), 11: ("no_features", 0), 12: ("not_json", 0),
-        13: ("not_json", 0), 14: ("not_json", 0), 15: ("not_json", 0), 16: ("ok", 1),
+        13: ("not_json", 0), 14: ("not_json", 0), 15: ("not_json", 0), 16: ("ok", 1), 17: ("not_json", 0),
     }
 
 
 def test_raw_rows_keep_objects_only(spark):
     rows = snapshots.snapshot_raw_rows(_polls(spark)).collect()
-    assert [(r.poll_id, r.position, r.id, r.type) for r in rows] == [(1, 0, "a", "Feature"), (1, 3, None, None)]
+    assert [(r.poll_id, r.position, r.id, r.type) for r in rows] == [(1, 0, "a", "Feature"), (1, 3, None, None),
+                                                                       (16, 0, "b", None)]
     assert rows[0].geometry is None and '"mag":"x"' in rows[0].properties
+    assert rows[2].properties == '{"mag":2.5}'  # the last value of a repeated name
+
+
+def test_repeated_names_in_streams_and_columns(spark, scratch_dir):
+    polls = _polls(spark).where("poll_id >= 16")
+    assert [(r.id, r.properties_mag) for r in snapshots.poll_features_flat(polls).collect()] == [("b", 2.5)]
+    polls.write.parquet(f"{scratch_dir}/polls")
+    jobs.start_ingest(spark, jobs.read_snapshots(spark, f"{scratch_dir}/polls"), f"{scratch_dir}/table", f"{scratch_dir}/report",
+                      f"{scratch_dir}/checkpoint", available_now=True).awaitTermination()
+    assert [(r.id, r.properties_mag) for r in jobs.read_stream_table(spark, f"{scratch_dir}/table").collect()] == [("b", 2.5)]
 
 
 def test_flatten_types_are_strict(spark):

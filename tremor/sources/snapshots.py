@@ -17,6 +17,9 @@ from tremor.functions.json import variant_json, variant_kind, variant_number, va
 
 OK_STATUS = 200
 
+#: Standard JSON only: text in single quotes is not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 # Gate outcomes, in the order they are tested.
 NO_RESPONSE = "no_response"
 HTTP_ERROR = "http_error"
@@ -32,20 +35,28 @@ def is_json(body: Column) -> Column:
     element of an array, which text after it breaks or extends, and as the only member
     of an object, which a stray closing bracket ends early. Neither has a size limit.
     """
-    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    member = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "map<string,string>")
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    member = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "map<string,string>", STRICT_JSON)
     return F.coalesce((F.size(element) == 1) & (F.size(member) == 1), F.lit(False))
 
 
+def keep_repeated_names(polls: DataFrame) -> DataFrame:
+    """``polls``, with its session set to read objects that repeat a member name; the last value counts.
+
+    Without this setting such a feature has no VARIANT form and its event would be lost. A
+    stream takes it over when it starts.
+    """
+    polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return polls
+
+
 def features_array(body: Column) -> Column:
     """``features`` of an object document as ``array<variant>``; null if missing or not an array.
 
-    A feature that repeats a member name has no VARIANT form: it alone becomes null.
+    The session must allow repeated member names (see :func:`keep_repeated_names`).
     """
-    parsed = F.from_json(body, "features array<variant>").getField("features")
-    texts = F.from_json(body, "features array<string>").getField("features")
-    one_by_one = F.transform(texts, F.try_parse_json)
-    return F.when(F.regexp_extract(body, r"^\s*(\S)", 1) == "{", F.coalesce(parsed, one_by_one))
+    parsed = F.from_json(body, "features array<variant>", STRICT_JSON).getField("features")
+    return F.when(F.regexp_extract(body, r"^\s*(\S)", 1) == "{", parsed)
 
 
 def gate_polls(polls: DataFrame) -> DataFrame:
@@ -56,7 +67,7 @@ def gate_polls(polls: DataFrame) -> DataFrame:
     or ``features`` absent, null, not an array or empty) and ``ok``.
     """
     answered = F.coalesce(F.col("status_code") == OK_STATUS, F.lit(False))
-    checked = polls.withColumn("_is_json", answered & is_json(F.col("body")))
+    checked = keep_repeated_names(polls).withColumn("_is_json", answered & is_json(F.col("body")))
     feats = F.when(F.col("_is_json"), features_array(F.col("body")))
     outcome = (
         F.when(F.col("status_code").isNull(), F.lit(NO_RESPONSE))
@@ -135,6 +146,20 @@ def poll_features_flat(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return flatten_features(rows)
 
 
+def located_features(polls: DataFrame) -> DataFrame:
+    """Features with an id, an origin time and coordinates: ``poll_id``, ``id``, ``t`` (epoch ms), ``magnitude``,
+    ``latitude`` and ``longitude``. The magnitude may be null.
+    """
+    e = F.col("_e")
+    point = "$.geometry.coordinates"
+    return _exploded(polls, ["poll_id"]).where(variant_kind(e) == "OBJECT").select(
+        "poll_id", variant_text(e, "$.id").alias("id"), variant_number(e, "$.properties.time", "bigint").alias("t"),
+        variant_number(e, "$.properties.mag", "double").alias("magnitude"),
+        variant_number(e, f"{point}[1]", "double").alias("latitude"),
+        variant_number(e, f"{point}[0]", "double").alias("longitude"),
+    ).dropna(subset=["id", "t", "latitude", "longitude"])
+
+
 def snapshot_messages(polls: DataFrame) -> DataFrame:
     """One message per usable snapshot: the body, whole, as UTF-8 bytes in ``value``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tremor.functions.json import variant_number, variant_text
 from tremor.schemas import STREAM_COLUMNS
-from tremor.sources.snapshots import OK_STATUS, features_array, is_json
+from tremor.sources.snapshots import OK_STATUS, features_array, is_json, keep_repeated_names
 
 #: The hourly all-events endpoint.
 STREAM_ENDPOINT = 1
@@ -40,7 +40,7 @@ def snapshot_survivors(snapshots: DataFrame, keep: tuple[str, ...] = ("poll_id",
     ids count as one id. Works on batch and streaming DataFrames alike.
     """
     body = F.col("body")
-    gated = snapshots.where((F.col("status_code") == OK_STATUS) & is_json(body)).select(*keep, features_array(body).alias("_f"))
+    gated = keep_repeated_names(snapshots).where((F.col("status_code") == OK_STATUS) & is_json(body)).select(*keep, features_array(body).alias("_f"))
     # A column of its own: inside the filter below, the array would be sorted again for every element.
     ordered = gated.select(*keep, F.sort_array(F.transform("_f", _event_struct), asc=False).alias("_o"))
     firsts = F.filter(
