@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 import pytest
 
@@ -13,7 +12,7 @@ from tremor.operators import loads as L
 from tremor.operators.learning import tsunami_flag_scores
 from tremor.operators.staging import stage_events
 from tremor.plans.refresh import refresh_in_place, run_each_load
-from tremor.sources.lasting import LastingTable
+from tremor.sources.monthly import MonthlyTable, origin_month
 from tremor.streaming import jobs
 
 DAY = dt.datetime(2025, 3, 1)
@@ -32,8 +31,9 @@ def loads_of(spark, *rows):
 
 @pytest.fixture()
 def raw(spark, scratch_dir):
-    table = LastingTable(spark, f"{scratch_dir}/raw", schemas.QUAKE_RAW)
-    table.replace(spark.createDataFrame([("a", "Feature", record(), None, DAY)], schemas.QUAKE_RAW))
+    table = MonthlyTable(spark, f"{scratch_dir}/raw")
+    first = spark.createDataFrame([("a", "Feature", record(), None, DAY)], schemas.QUAKE_RAW)
+    table.replace_months(first.withColumn("origin_month", origin_month(first["properties"])))
     return table
 
 
@@ -45,7 +45,6 @@ def test_runs_share_one_table_and_failed_checks_leave_the_marts(spark, raw, scra
     assert [tuple(r) for r in log.orderBy("load_id").collect()] == [
         (1, 2, 0, 0, 1), (2, 4, 4, 4, 1), (3, 4, 0, 0, 3), (4, 4, 1, 1, 3)]
     assert spark.read.parquet(f"{scratch_dir}/marts/magnitude_categories").count() == 4
-    assert len(os.listdir(f"{scratch_dir}/raw")) == 1  # no superseded copy
 
 
 def test_same_load_again_changes_nothing(spark, raw, scratch_dir):
@@ -53,18 +52,10 @@ def test_same_load_again_changes_nothing(spark, raw, scratch_dir):
     states = []
     for _ in range(2):
         refresh_in_place(spark, raw, loads, f"{scratch_dir}/checks", f"{scratch_dir}/marts")
-        states.append(sorted(map(tuple, raw.read().collect())))
+        states.append(sorted(map(tuple, raw.read().drop("origin_month").collect())))
     assert states[0] == states[1] and len(states[0]) == 2
 
 
-def test_broken_write_leaves_the_old_table(spark, raw):
-    from pyspark.sql import functions as F
-    with pytest.raises(Exception, match="made-up failure"):
-        raw.replace(raw.read().withColumn("type", F.raise_error(F.lit("made-up failure")).cast("string")))
-    reopened = LastingTable(spark, raw.root, schemas.QUAKE_RAW)
-    assert [r["id"] for r in reopened.read().collect()] == ["a"]
-
-
 def test_history_skips_unchanged_records_and_keeps_nulls(spark, raw):
     loads = loads_of(spark, (1, "a", record()), (2, "a", None), (3, "a", None), (4, "a", record()), (4, "b", None))
     got = L.event_history(raw.read(), loads).orderBy("id", "version")

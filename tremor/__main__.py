@@ -22,13 +22,14 @@ from tremor.session import build_session
 def _refresh(args) -> int:
     from tremor import schemas
     from tremor.plans.refresh import ChecksFailed, RefreshLocations, refresh_in_place, run_refresh
-    from tremor.sources.lasting import LastingTable
+    from tremor.sources.monthly import MonthlyTable, origin_month
     spark = build_session("tremor-refresh")
     try:
         if args.raw_table:
-            raw = LastingTable(spark, args.raw_table, schemas.QUAKE_RAW)
-            if args.raw_in and raw.path() is None:
-                raw.replace(spark.read.schema(schemas.QUAKE_RAW).parquet(args.raw_in))
+            raw = MonthlyTable(spark, args.raw_table)
+            if args.raw_in and not raw.exists():
+                first = spark.read.schema(schemas.QUAKE_RAW).parquet(args.raw_in)
+                raw.replace_months(first.withColumn("origin_month", origin_month(first["properties"])))
             loads = spark.read.schema(schemas.LOAD_FEATURES).parquet(args.loads_in)
             refresh_in_place(spark, raw, loads, args.report_out, args.marts_out)
         else:
