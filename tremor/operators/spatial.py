@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremor.functions.geo import EARTH_RADIUS_KM, cube_key, haversine_km, neighbour_offsets, unit_xyz
@@ -32,6 +32,30 @@ def _located(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def own_buckets(radius_km: float, window_ms: int) -> tuple[Column, Column]:
+    """``cube`` and ``tb``: the place and time bucket of an event with ``latitude``, ``longitude`` and ``t``."""
+    return (cube_key(F.col("latitude"), F.col("longitude"), radius_km).alias("cube"),
+            F.floor(F.col("t") / window_ms).alias("tb"))
+
+
+def follower_buckets(mains: DataFrame, radius_km: float, window_ms: int) -> DataFrame:
+    """Each event of ``mains`` once for every bucket that an event following it can lie in: ``cube`` and ``tb``."""
+    keyed = mains.select("id", "latitude", "longitude", "t", *own_buckets(radius_km, window_ms))
+    return (
+        keyed.withColumn("_o", F.explode(neighbour_offsets(1)))
+        .withColumn("tb", F.explode(F.array(F.col("tb"), F.col("tb") + 1)))
+        .select("id", "latitude", "longitude", "t", "tb",
+                F.struct((F.col("cube.cx") + F.col("_o.dx")).alias("cx"),
+                         (F.col("cube.cy") + F.col("_o.dy")).alias("cy"),
+                         (F.col("cube.cz") + F.col("_o.dz")).alias("cz")).alias("cube"))
+    )
+
+
+def strong_events(staged: DataFrame, min_magnitude: float = 6.0) -> DataFrame:
+    """``id``, ``latitude``, ``longitude`` and ``t`` (epoch ms) of located events of at least ``min_magnitude``."""
+    return _located(staged).where(F.col("magnitude") >= min_magnitude).select("id", "latitude", "longitude", "t")
+
+
 def _mainshock_followers(staged: DataFrame, min_magnitude: float, radius_km: float,
                          window_days: float, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Mainshocks, and (mainshock, follower) pairs within ``radius_km`` and ``window_days`` after it.
@@ -46,24 +70,9 @@ def _mainshock_followers(staged: DataFrame, min_magnitude: float, radius_km: flo
     events = pts.select(
         F.col("id").alias("f_id"), F.col("magnitude").alias("f_mag"),
         F.col("latitude").alias("f_lat"), F.col("longitude").alias("f_lon"), F.col("t").alias("f_t"),
-        *[F.col(c).alias(f"f_{c}") for c in extra],
-        cube_key(F.col("latitude"), F.col("longitude"), radius_km).alias("cube"),
-        F.floor(F.col("t") / window_ms).alias("tb"),
-    )
+        *[F.col(c).alias(f"f_{c}") for c in extra], *own_buckets(radius_km, window_ms))
     mains = pts.where(F.col("magnitude") >= min_magnitude)
-    keyed = mains.select(
-        "*",
-        cube_key(F.col("latitude"), F.col("longitude"), radius_km).alias("_c"),
-        F.floor(F.col("t") / window_ms).alias("_tb"),
-    )
-    probes = (
-        keyed.select("*", F.explode(neighbour_offsets(1)).alias("_o"))
-        .select("*", F.explode(F.array(F.col("_tb"), F.col("_tb") + 1)).alias("tb"))
-        .select("id", "latitude", "longitude", "t", "tb",
-                F.struct((F.col("_c.cx") + F.col("_o.dx")).alias("cx"),
-                         (F.col("_c.cy") + F.col("_o.dy")).alias("cy"),
-                         (F.col("_c.cz") + F.col("_o.dz")).alias("cz")).alias("cube"))
-    )
+    probes = follower_buckets(mains, radius_km, window_ms)
     cond = (
         (probes["cube"] == events["cube"]) & (probes["tb"] == events["tb"])
         & (events["f_t"] > probes["t"]) & (events["f_t"] <= probes["t"] + window_ms)

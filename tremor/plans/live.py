@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremor import schemas
+from tremor.operators import spatial
+from tremor.plans.catalogue import catalogue
 from tremor.session import run_dir
 from tremor.sources import tables
-from tremor.sources.sinks import publish_messages
+from tremor.sources.sinks import publish_messages, rebuilt
 from tremor.sources.snapshots import snapshot_messages
-from tremor.streaming import jobs
+from tremor.streaming import jobs, watch
 from tremor.streaming.transforms import endpoint_snapshots
 
 
@@ -88,3 +90,11 @@ def stream_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _run(spark, base_dir, "stream_hourly", lambda s, o: jobs.start_hourly_counts(
         spark, s, f"{o}/table", f"{o}/checkpoint", available_now=True))
     return jobs.latest_hourly_counts(spark, f"{out}/table")
+
+
+def stream_aftershock_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live watch: streamed events that follow a known strong earthquake closely, at their first sighting."""
+    strong = rebuilt(spatial.strong_events(catalogue(spark, base_dir)), "strong_events")
+    out = _run(spark, base_dir, "aftershock_watch", lambda s, o: watch.start_aftershock_watch(
+        s, strong, f"{o}/table", f"{o}/checkpoint", available_now=True))
+    return watch.first_sightings(spark, f"{out}/table")

@@ -96,7 +96,7 @@ def _trigger(writer, available_now: bool, processing_time: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
 
 
-def _create_table(spark: SparkSession, path: str) -> None:
+def create_table(spark: SparkSession, path: str) -> None:
     """Make an empty table at ``path`` unless there is one, so that it can be read before any row arrives."""
     spark.createDataFrame([], "batch_id int, value int").write.mode("ignore").partitionBy("batch_id").parquet(path)
 
@@ -117,6 +117,16 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
+def start_table(rows: DataFrame, table_path: str, checkpoint_path: str, output_mode: str, available_now: bool,
+                processing_time: str) -> StreamingQuery:
+    """Write each micro-batch of ``rows`` to its own partition of the table; runs until stopped."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_batch(batch, table_path, batch_id)
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def start_ingest(spark: SparkSession, snapshots: DataFrame, table_path: str, report_path: str,
                  checkpoint_path: str, endpoint_id: int = STREAM_ENDPOINT,
                  available_now: bool = False, processing_time: str = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -126,8 +136,8 @@ def start_ingest(spark: SparkSession, snapshots: DataFrame, table_path: str, rep
     query; micro-batches without rows write nothing.
     """
     events = snapshot_survivors(endpoint_snapshots(snapshots, endpoint_id))
-    _create_table(spark, table_path)
-    _create_table(spark, report_path)
+    create_table(spark, table_path)
+    create_table(spark, report_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -178,13 +188,8 @@ def start_revision_dedup(spark: SparkSession, snapshots: DataFrame, table_path:
     per key (``compact_revisions``).
     """
     updates = revision_updates(snapshot_survivors(endpoint_snapshots(snapshots, endpoint_id)))
-    _create_table(spark, table_path)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, table_path, batch_id)
-
-    writer = updates.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    return _trigger(writer, available_now, processing_time).start()
+    create_table(spark, table_path)
+    return start_table(updates, table_path, checkpoint_path, "append", available_now, processing_time)
 
 
 def start_watermark_dedup(spark: SparkSession, snapshots: DataFrame, table_path: str, checkpoint_path: str,
@@ -250,13 +255,8 @@ def start_strong_alerts(spark: SparkSession, snapshots: DataFrame, table_path: s
                         processing_time: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Append each event's alert once; later revisions never retract or repeat it."""
     alerts = strong_alerts(snapshots, threshold)
-    _create_table(spark, table_path)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, table_path, batch_id)
-
-    writer = alerts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    return _trigger(writer, available_now, processing_time).start()
+    create_table(spark, table_path)
+    return start_table(alerts, table_path, checkpoint_path, "append", available_now, processing_time)
 
 
 # --- hourly distinct events -------------------------------------------------------
@@ -277,14 +277,8 @@ def start_hourly_counts(spark: SparkSession, snapshots: DataFrame, table_path: s
     latest count per hour is the current value (``latest_hourly_counts``).
     """
     counts = hourly_distinct(snapshot_survivors(endpoint_snapshots(snapshots, endpoint_id)))
-    _create_table(spark, table_path)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, table_path, batch_id)
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_path))
-    return _trigger(writer, available_now, processing_time).start()
+    create_table(spark, table_path)
+    return start_table(counts, table_path, checkpoint_path, "update", available_now, processing_time)
 
 
 def latest_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
