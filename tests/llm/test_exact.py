@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 
 from tests.llm.conftest import SCHEMA, table
-from tremor.llm import bpe, chat, exact_dedup, fingerprints
+from tremor.llm import bpe, chat, exact_dedup, fingerprints, mixing, near_dedup
 
 
 def _codec(leaf_chars):
@@ -38,6 +38,18 @@ def test_exact_dedup_keeps_one_row_and_all_columns(spark, odd_texts):
     assert exact_dedup.exact_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rows_with_repeated_or_null_ids_are_judged_alone(spark):
+    rows = [(None, "a"), (None, "b"), (7, "c"), (7, "d"), (7, "d"), (8, "a"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["text"] or "" for r in exact_dedup.drop_exact_duplicates(docs).collect()) == ["", "a", "b", "c", "d"]
+    long = " ".join(f"w{k}" for k in range(100))
+    near = spark.createDataFrame([(None, long), (7, long + " end"), (7, "other"), (None, "x y")], "doc_id long, text string")
+    assert sorted(r["text"] for r in near_dedup.drop_near_duplicates(near).collect()) == ["other", long, "x y"]
+    mixed = mixing.mixed_documents(docs.selectExpr("*", "'s' source", "1 size", "2 _end"))
+    assert mixed.columns == ["doc_id", "text", "source", "size", "_end"]
+    assert {r["text"] for r in mixed.collect()} <= {"a", "b", "c", "d"} and mixed.count() == 9
+
+
 def test_chunks_cover_the_text():
     text = np.random.default_rng(1).integers(0, 256, 300_000, dtype=np.uint8).tobytes() + bytes(200_000)
     bounds = exact_dedup.chunk_bounds(text)
@@ -71,6 +83,23 @@ def test_peeling_recovers_the_difference():
     assert fingerprints.likeness([a, b, b, c], [a, a, c, b]).tolist() == [1.0, 0.0, 5 / 400, 5 / 400]
 
 
+def test_published_fingerprints_give_the_likeness(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 50, rng.integers(1, 3000))) for _ in range(60)]
+    texts += ["", None, "one line", "a\n" * 40, "\n".join(f"line {k}" for k in range(3000))]
+    rows = fingerprints.fingerprint_edits(table(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    untold = 0
+    for row in rows:
+        told = fingerprints.compare(row["fingerprint"], row["edited_fingerprint"])
+        untold += told is None
+        assert told is None or told == pytest.approx(row["near_edited"])
+        assert fingerprints.compare(row["fingerprint"], row["fingerprint"]) == 1.0
+    assert untold <= 1
+    same = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint_edits(table(spark, texts[:3] * 2)).collect()}
+    assert same[0] == same[3] == next(r["fingerprint"] for r in rows if r["doc_id"] == 0)
+
+
 def test_edits_take_the_next_document(spark, odd_texts):
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(table(spark, odd_texts)).collect()}
     plain = [t or "" for t in odd_texts]
@@ -99,6 +128,17 @@ def test_best_branch_of_a_reply_tree(spark):
     assert got == [(1, 1, 0, 1), (1, 1, 1, 2), (1, 1, 2, 4), (1, 1, 3, 5), (1, 2, 0, 1), (1, 2, 1, 2), (1, 2, 2, 3), (2, 1, 0, 9)]
 
 
+def test_cycles_and_clashing_columns(spark):
+    rows = [(1, 1, 2), (1, 2, 1), (1, 3, 2), (2, 1, None), (2, 2, 1), (3, 5, 5)]
+    messages = spark.createDataFrame([(*r, 1.0, "x", "y", 7) for r in rows],
+                                     "tree long, node long, parent long, score double, branch string, position string, _size int")
+    got = sorted((r["tree"], r["branch"], r["position"], r["node"]) for r in chat.best_paths(messages).collect())
+    assert got == [(2, 1, 0, 1), (2, 1, 1, 2)]
+    turns = messages.withColumn("role", messages["branch"]).withColumn("text", messages["position"])
+    assert [chat.parse_turns(r["formatted"]) for r in chat.format_conversations(turns).collect()] == [[("x", "y")] * 2]
+    assert chat.format_conversations(turns.limit(0)).count() == 0
+
+
 def test_turns_without_a_conversation_form_one_thread(spark):
     # Made-up turns.
     rows = [(None, 1, "user", "hi"), (None, 2, "assistant", "hello"), (7, 1, "user", "bye")]

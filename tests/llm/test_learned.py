@@ -80,7 +80,13 @@ def test_mix_keeps_targets_and_passes(spark):
     targets.update(share)
     for s, rs in by_source.items():
         assert rs[0]["target"] == pytest.approx(targets[s])
-        assert abs(sum(r["taken"] for r in rs) - targets[s]) <= 4 * mixing.BLOCK_WORDS
+        assert abs(sum(r["taken"] for r in rs) - targets[s]) <= 1
+
+
+def test_small_sources_reach_their_targets(spark):
+    texts = [" ".join(["w"] * n) for n in (20, 20, 20, 20, 1, 5000)]
+    rows = mixing.words_taken(table(spark, texts, ["a", "b", "c", "d", "e", "f"])).collect()
+    assert all(abs(r["taken"] - r["target"]) <= 1 and r["taken"] > 0 for r in rows)
 
 
 def test_mixed_texts_hold_the_words_taken(spark):

@@ -26,7 +26,7 @@ from tremor.llm.common import map_batches
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 #: Characters encoded in one piece; longer texts are halved.
-LEAF_CHARS = 1 << 15
+LEAF_CHARS = 1 << 10
 
 _SAFE_CUT = re.compile(r"(?<=[^\W_])(?=[ \n])")
 

@@ -67,15 +67,19 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     root), ``score`` and any further columns. Paths are ranked by mean score, then
     length, then smallest leaf. A message whose parent is missing is a root; a null
     score counts as zero, and messages with a null ``tree`` form one tree. Returns the messages of each chosen path with its ``branch``
-    number (from 1) and ``position`` (from 0 at the root). Parents must not form cycles.
+    number (from 1) and ``position`` (from 0 at the root), which replace columns of these names.
+    Messages whose parents lead into a cycle have no root and are left out.
     """
+    messages = messages.drop("branch", "position")
     messages = messages.withColumn("tree", F.struct("tree"))  # unlike a plain null, one in a struct equals itself in joins
     nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     present = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("_present"))
     state = nodes.join(present, ["tree", "parent"], "left").select(
         "tree", "node", F.when(F.col("_present"), F.col("parent")).alias("up"), "score", F.lit(1).cast("long").alias("length"))
     levels = [stored(state, "reply-paths")]
-    while not levels[-1].where("up is not null").isEmpty():
+    deepest = levels[0].count()
+    # A path without a root after as many steps as there are messages runs in a cycle.
+    while 2 ** (len(levels) - 1) <= deepest and not levels[-1].where("up is not null").isEmpty():
         low = levels[-1]
         high = low.select("tree", F.col("node").alias("up"), F.col("up").alias("_up"),
                           F.col("score").alias("_score"), F.col("length").alias("_length"))
@@ -86,7 +90,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         levels.append(stored(climbed.unionByName(low.where("up is null")), "reply-paths"))
 
     answered = nodes.select("tree", F.col("parent").alias("node")).where("node is not null").distinct()
-    leaves = levels[-1].join(answered, ["tree", "node"], "left_anti")
+    leaves = levels[-1].where("up is null").join(answered, ["tree", "node"], "left_anti")
     rank = Window.partitionBy("tree").orderBy((F.col("score") / F.col("length")).desc(), F.col("length").desc(), "node")
     chosen = leaves.withColumn("branch", F.row_number().over(rank)).where(F.col("branch") <= branches)
     path = stored(chosen.select("tree", "branch", "node", (F.col("length") - 1).alias("position")), "chosen-paths")

@@ -133,16 +133,28 @@ def prefix_hashes(texts: list[bytes], lengths: Sequence[int]) -> Iterator[tuple[
         yield mix(span_hashes(begin[longer], begin[longer] + n, sums) + np.uint64(n)), rows[longer]
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """``docs``, with one row (the smallest by text) for each doc_id that several rows carry."""
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs
-    best = F.min(F.struct("text", *[c for c in docs.columns if c != "text"])).alias("_row")
-    return docs.groupBy("doc_id").agg(best).select(*[F.col("_row").getField(c).alias(c) for c in docs.columns])
-
-
-def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids`` (null matches null), one row per doc_id."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted"))
-    unique = one_row_per_id(docs)
-    return unique.join(wanted, unique["doc_id"].eqNullSafe(wanted["_wanted"]), "left_semi")
+#: Column that tells rows apart while documents are filtered or mixed.
+ROW = "_tremor_row"
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``ROW`` that no two rows share: doc_id, if it is never null or repeated.
+
+    Otherwise the rows are numbered by doc_id, null first, and stored, so that different
+    texts under one id, or without any, stay documents of their own.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    order = ["doc_id", F.xxhash64("text")]  # the text spreads the rows of a frequent id
+    return stored(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW, F.monotonically_increasing_id()),
+                  "numbered-documents")
+
+
+def keep_documents(docs: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``kept(docs)``, decided row by row.
+
+    ``kept`` is given ``doc_id``, unique and never null, and ``text``.
+    """
+    rows = with_row_ids(docs)
+    wanted = kept(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW))
+    return rows.join(wanted, ROW, "left_semi").select(*docs.columns)

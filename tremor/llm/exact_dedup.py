@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.common import map_batches, stored, text_values
+from tremor.llm.common import keep_documents, map_batches, stored, text_values
 
 log = logging.getLogger(__name__)
 
@@ -110,5 +110,4 @@ def exact_duplicates(docs: DataFrame, id_bytes: int = ID_BYTES) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one with the largest doc_id."""
-    from tremor.llm.common import keep_documents
-    return keep_documents(docs, exact_duplicates(docs).where("kept").select("doc_id"))
+    return keep_documents(docs, lambda rows: exact_duplicates(rows).where("kept"))

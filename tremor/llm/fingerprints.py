@@ -1,12 +1,16 @@
 """Document fingerprints that tell which passages two versions do not share.
 
 A fingerprint is an invertible Bloom lookup table: every passage's digest is added to
-three cells, each holding a count, a sum of digests and a sum of check values. The
+four cells, each holding a count, a sum of digests and a sum of check values. The
 cells of two versions are subtracted; what both have in common cancels out. Cells
 left with a single digest are then peeled off one by one, which recovers the digests
 that only one version has. If cells remain, both texts get a table twice as large.
 
-A passage is a paragraph (line), or in longer ones each eight words of it. Case and
+A table is sized by its text's number of passages, as a power of two, and is large enough
+to compare a text with a version of which half is new. A larger table folds to the size of
+a smaller one, so any two published fingerprints can be compared (``compare``).
+
+A passage is a paragraph (line), or in longer ones each sixteen words of it. Case and
 the kind of white space do not count.
 """
 
@@ -24,12 +28,13 @@ from pyspark.sql import functions as F
 from tremor.llm.common import blocks, mix, span_hashes, text_words
 from tremor.session import ship_package
 
-PASSAGE_WORDS = 8
-#: Cells of a fingerprint for each of the three hash functions.
-CELLS = 8
+PASSAGE_WORDS = 16
+#: Least cells of a fingerprint for each hash function, and cells for each passage.
+CELLS, CELLS_PER_PASSAGE = 8, 0.7
 
-_HASHES = 3
+_HASHES = 4
 _FIELDS = 3  # count, digests, checks
+_BLOCK_CHARS = 1 << 22  # texts compared at once, unless a single one is longer
 _ROW_BITS = 12  # rows handled at once; digests have the other 52 bits
 
 
@@ -61,8 +66,13 @@ def _block_digests(texts: list[bytes]) -> list[np.ndarray]:
     return np.split(keys & np.uint64((1 << 64 - _ROW_BITS) - 1), cuts)
 
 
+def table_cells(passages: int) -> int:
+    """Cells for each hash function in the fingerprint of a text with so many passages."""
+    return max(CELLS, 1 << max(0, int(np.ceil(passages * CELLS_PER_PASSAGE)) - 1).bit_length())
+
+
 def _places(digests: np.ndarray, cells: int) -> list[np.ndarray]:
-    """The cell of each digest, for each hash function; every function has its own third of the table."""
+    """The cell of each digest, for each hash function; every function has its own part of the table."""
     return [(mix(digests + np.uint64(k + 1)) % np.uint64(cells)).astype(np.int64) + k * cells for k in range(_HASHES)]
 
 
@@ -92,11 +102,12 @@ def _change(flat: np.ndarray, base: np.ndarray, digests: np.ndarray, sign: np.nd
     return np.concatenate(touched)
 
 
-def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def peel(difference: np.ndarray, check_bits: np.uint64 = np.uint64(2 ** 64 - 1)) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Recover the digests in subtracted tables.
 
     Returns for each digest its table, value and sign (1: only in the first version,
-    -1: only in the second), and for each table whether everything was recovered.
+    -1: only in the second), and for each table whether everything was recovered. Only the
+    bits in ``check_bits`` of the check values are compared.
     """
     tables, _, width = difference.shape
     flat, cells = difference.copy().ravel(), width // _HASHES
@@ -108,7 +119,7 @@ def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         at = at[(count == one) | (count == minus)]
         sign = flat[at]
         digests = flat[at + width] * sign
-        pure = _check(digests) == flat[at + 2 * width] * sign
+        pure = _check(digests) & check_bits == flat[at + 2 * width] * sign & check_bits
         owner, digests, sign = at[pure] // (_FIELDS * width), digests[pure], sign[pure]
         _, once = np.unique(owner.astype(np.uint64) << np.uint64(64 - _ROW_BITS) | digests, return_index=True)
         owner, digests, sign = owner[once], digests[once], sign[once]
@@ -116,7 +127,9 @@ def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
             break
         found.append((owner, digests, sign))
         at = np.unique(_change(flat, owner * (_FIELDS * width), digests, np.uint64(0) - sign, cells))
-    done = ~flat.reshape(tables, -1).any(axis=1)
+    flat = flat.reshape(tables, _FIELDS, width)
+    flat[:, 2] &= check_bits
+    done = ~flat.any(axis=(1, 2))
     owner, digests, sign = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), *[np.zeros(0, np.uint64)] * 2)
     return owner, digests, np.where(sign == one, 1, -1), done
 
@@ -124,16 +137,23 @@ def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 def likeness(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
     """Shared passages over all passages of each pair, found by subtracting and peeling tables; two empty texts: 1."""
     out = np.ones(len(first))
-    for start in range(0, len(first), 256):
-        left, cells = np.arange(start, min(len(first), start + 256)), CELLS
-        while len(left):
+    sizes = np.array([min(table_cells(len(a)), table_cells(len(b))) for a, b in zip(first, second)], dtype=np.int64)
+    waiting = {int(cells): np.flatnonzero(sizes == cells) for cells in np.unique(sizes)}
+    while waiting:
+        cells = min(waiting)
+        same_size, again = waiting.pop(cells), []
+        for start in range(0, len(same_size), 256):
+            left = same_size[start:start + 256]
             a, b = [first[i] for i in left], [second[i] for i in left]
             owner, _, sign, done = peel(sketch(a, cells) - sketch(b, cells))
             gone = np.bincount(owner[sign == 1], minlength=len(left))
             new = np.bincount(owner[sign == -1], minlength=len(left))
             size = np.array([len(x) for x in a])
             out[left] = np.where(done & (size + new > 0), (size - gone) / np.maximum(size + new, 1), 1.0)
-            left, cells = left[~done], cells * 2
+            again.append(left[~done])
+        retried = np.concatenate(again)
+        if len(retried):
+            waiting[2 * cells] = np.concatenate((waiting.get(2 * cells, retried[:0]), retried))
     return out
 
 
@@ -144,6 +164,46 @@ def written(table: np.ndarray) -> str:
                             + checks.astype("<u4").tobytes()).decode()
 
 
+def fingerprints_of(sets: list[np.ndarray]) -> list[str]:
+    """The fingerprint of each set of digests, with a table of its own size."""
+    cells = np.array([table_cells(len(s)) for s in sets], dtype=np.int64)
+    out = [""] * len(sets)
+    for size in np.unique(cells):
+        same_size = np.flatnonzero(cells == size)
+        for i, table in zip(same_size, sketch([sets[i] for i in same_size], int(size))):
+            out[i] = written(table)
+    return out
+
+
+def _read(fingerprint: str) -> np.ndarray:
+    """The table that :func:`written` wrote, with counts and checks cut to 16 and 32 bits."""
+    data = base64.b64decode(fingerprint)
+    n = len(data) // 14
+    fields = np.frombuffer(data, "<u2", n), np.frombuffer(data, "<u8", n, 2 * n), np.frombuffer(data, "<u4", n, 10 * n)
+    return np.array([f.astype(np.uint64) for f in fields])
+
+
+def compare(first: str, second: str) -> float | None:
+    """Likeness of two texts from their fingerprints alone: shared passages over all passages.
+
+    None if they differ in more passages than the smaller fingerprint can tell apart, as
+    unrelated texts do, and in rare cases (under 1 in 100) among closer ones, when two
+    passages fall on the same cells. Two empty texts: 1.
+    """
+    a, b = _read(first), _read(second)
+    cells = min(a.shape[1], b.shape[1]) // _HASHES
+    a, b = (t.reshape(_FIELDS, _HASHES, -1, cells).sum(axis=2).reshape(_FIELDS, -1) for t in (a, b))
+    size = int(a[0].sum()) // _HASHES
+    difference = a - b
+    # Wrapped differences of the shortened fields, widened again.
+    difference[0] = difference[0].astype(np.uint16).astype(np.int16).astype(np.int64).view(np.uint64)
+    _, _, sign, done = peel(difference[None], np.uint64(0xFFFFFFFF))
+    if not done[0]:
+        return None
+    gone, new = int((sign == 1).sum()), int((sign == -1).sum())
+    return (size - gone) / (size + new) if size + new else 1.0
+
+
 def _with_next(docs: DataFrame) -> DataFrame:
     """``docs`` in descending ranges of doc_id, each closed by a copy of the first row of the range below.
 
@@ -195,10 +255,11 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         held: list[tuple] = []
         for batch in batches:
             held += zip(*[c.to_pylist() for c in batch.columns[1:]])
-            for at in range(0, len(held) - 1, 512):
-                out = _compare_rows(held[at:at + 513])
-                if out.num_rows:
-                    yield out
+            for start, end in blocks([row[2] or "" for row in held[:-1]], _BLOCK_CHARS):
+                for at in range(start, end, 512):
+                    out = _compare_rows(held[at:min(at + 512, end) + 1])
+                    if out.num_rows:
+                        yield out
             held = held[-1:]
 
     return _with_next(docs).mapInArrow(
@@ -216,6 +277,6 @@ def _compare_rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([rows[i][1] for i in own], pa.int64()), pa.array([len(texts[i]) for i in own], pa.int64()),
          pa.array([hashlib.sha256(t).hexdigest() for t in edited], pa.string()),
-         pa.array([written(t) for t in sketch(mine)], pa.string()), pa.array([written(t) for t in sketch(new)], pa.string()),
+         pa.array(fingerprints_of(mine), pa.string()), pa.array(fingerprints_of(new), pa.string()),
          pa.array(likeness(mine, new), pa.float64()), pa.array(likeness(mine, [sets[i + 1] for i in own]), pa.float64())],
         ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])

@@ -5,7 +5,9 @@ point ``frac(k * 0.618...)`` and the source whose stretch of the cumulative targ
 holds that point, so every run of slots keeps the target weights closely. The slots
 of a source are numbered in order and joined to its blocks: its documents in hashed
 order, laid end to end and cut every ``block_words`` words. A source that runs out
-starts over, at most ``max_passes`` times.
+starts over, at most ``max_passes`` times. The slots that a source lacks to reach its
+target, such as all those of a very small one, follow at the end, and its last block is
+cut at the target.
 
 Running sums are taken in stretches with one carry row each, so a source that holds
 most of the rows is spread over many tasks.
@@ -18,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremor.llm.common import WORD, one_row_per_id, stored
+from tremor.llm.common import ROW, WORD, stored, with_row_ids
 
 WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
@@ -93,6 +95,25 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
+def _source_slots(targets: DataFrame, block_words: int) -> DataFrame:
+    """What each slot takes: ``slot``, ``place``, ``pass``, ``block`` and ``limit``, the words used of that pass."""
+    n_blocks, full = F.ceil(F.col("source_size") / block_words), F.floor(F.col("target") / F.col("source_size"))
+    sources = targets.where("target > 0").select(
+        "place", "source_size", n_blocks.alias("blocks"), full.alias("full"),
+        F.floor(F.col("target") - full * F.col("source_size")).alias("rest"))
+    sources = sources.withColumn("needed", F.col("full") * F.col("blocks") + F.ceil(F.col("rest") / block_words))
+    scheduled = stored(schedule(targets, block_words), "slots")
+    found = sources.join(scheduled.groupBy("place").agg(F.count("*").alias("n")), "place", "left")
+    lacking = found.where("needed > coalesce(n, 0)").select(
+        "place", F.explode(F.sequence(F.coalesce("n", F.lit(0)), F.col("needed") - 1)).alias("rank"))
+    after, sources_seen = scheduled.agg(F.coalesce(F.max("slot"), F.lit(-1)) + 1).first()[0], targets.count()
+    more = lacking.select((F.lit(after) + F.col("rank") * sources_seen + F.col("place")).alias("slot"), "place", "rank")
+    slots = scheduled.select("slot", "place", "rank").unionByName(more).join(sources, "place").where("rank < needed")
+    in_pass = F.floor(F.col("rank") / F.col("blocks"))
+    return slots.select("slot", "place", in_pass.alias("pass"), (F.col("rank") % F.col("blocks")).alias("block"),
+                        F.when(in_pass == F.col("full"), F.col("rest")).otherwise(F.col("source_size")).alias("limit"))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE,
                 max_passes: int = MAX_PASSES, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """The mix of all rows of ``docs``: ``(documents, pieces)``.
@@ -112,18 +133,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     documents = stored(_running_sum(placed, stretch, ["_order", "doc_id", "size"], F.col("size"), "start").drop("_order"),
                        "placed-documents")
 
-    n_blocks = F.ceil(F.col("source_size") / block_words)
-    slots = schedule(targets, block_words).join(targets.select("place", "source_size"), "place")
-    slots = slots.where(F.col("rank") < max_passes * n_blocks).select(
-        "slot", "place", F.floor(F.col("rank") / n_blocks).alias("pass"), (F.col("rank") % n_blocks).alias("block"))
+    slots = _source_slots(targets, block_words)
     end = F.col("start") + F.col("size")
     blocks = documents.where("size > 0").select("place", "start", "size", F.explode(F.sequence(
         F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))
     pieces = blocks.join(slots, ["place", "block"]).select(
         "slot", "place", "start", "pass",
         F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")).alias("first_word"),
-        F.least("size", (F.col("block") + 1) * block_words - F.col("start")).alias("end_word"))
-    return documents, pieces
+        F.least("size", (F.col("block") + 1) * block_words - F.col("start"), F.col("limit") - F.col("start")).alias("end_word"))
+    return documents, pieces.where("first_word < end_word")
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
@@ -140,15 +158,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents, in the columns of ``docs``: a row for each pass that takes words of a document.
 
     The last document that a source's final pass reaches is cut after the last word
-    taken. Rows that repeat a doc_id count as one document.
+    taken. Every row counts as a document of its own, also where doc_ids repeat.
     """
-    docs = one_row_per_id(docs)
-    documents, pieces = mix_sources(docs, **options)
-    passes = pieces.groupBy("place", "start", "pass").agg(F.max("end_word").alias("_end"))
+    rows = with_row_ids(docs)
+    documents, pieces = mix_sources(rows.select(F.col(ROW).alias("doc_id"), "source", "text"), **options)
+    passes = pieces.groupBy("place", "start", "pass").agg(F.max("end_word").alias("end"))
     taken = documents.where("size > 0").join(passes, ["place", "start"]).select(
-        F.col("doc_id").alias("_id"), "_end", F.col("size").alias("_size"))
+        F.col("doc_id").alias(ROW), F.struct("end", "size").alias("_tremor_taken"))
     gap = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-    cut = F.array_join(F.slice(F.split("text", gap), F.lit(1), F.col("_end").cast("int")), "")
-    text = F.when(F.col("_end") < F.col("_size"), cut).otherwise(F.col("text"))
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).select(
-        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    end = F.col("_tremor_taken.end")
+    cut = F.array_join(F.slice(F.split("text", gap), F.lit(1), end.cast("int")), "")
+    text = F.when(end < F.col("_tremor_taken.size"), cut).otherwise(F.col("text"))
+    return rows.join(taken, ROW).select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])

@@ -230,7 +230,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest doc_id reachable over links, and its document is
     ``kept``. Texts that are null or have no words are linked with nothing, and so are
-    rows without a doc_id. Rows that repeat a doc_id should be made one before.
+    rows without a doc_id. Rows that repeat a doc_id count as one document with several texts; see
+    :func:`drop_near_duplicates` for tables where ids repeat.
     """
     rows = stored(signatures(docs), "signatures")
     sets = stored(rows.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
@@ -264,4 +265,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id."""
-    return keep_documents(docs, near_duplicates(docs).where("kept").select("doc_id"))
+    return keep_documents(docs, lambda rows: near_duplicates(rows).where("kept"))

@@ -49,8 +49,8 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     chain = toxicity.fit(docs, read_table(spark, sf_dir, "labels"), TOXICITY_CATEGORIES)
     scored = toxicity.score_documents(docs, chain, list(TOXICITY_CATEGORIES))
-    p = [F.element_at("_p", k + 1).alias(f"p_{name}") for k, name in enumerate(TOXICITY_CATEGORIES)]
-    return scored.select("doc_id", *p, (F.element_at("_p", -1) >= toxicity.THRESHOLD).alias("toxic"))
+    p = [F.element_at(toxicity.PROBABILITIES, k + 1).alias(f"p_{name}") for k, name in enumerate(TOXICITY_CATEGORIES)]
+    return scored.select("doc_id", *p, (F.element_at(toxicity.PROBABILITIES, -1) >= toxicity.THRESHOLD).alias("toxic"))
 
 
 def conversation_report(conversations: DataFrame) -> DataFrame:

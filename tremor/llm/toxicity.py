@@ -32,6 +32,8 @@ FEATURES_PER_CATEGORY = 3000
 LEAST_TEXTS = 4
 FOLDS = 5
 THRESHOLD = 0.5
+#: Column that scored documents get.
+PROBABILITIES = "_category_probabilities"
 
 
 class Link(NamedTuple):
@@ -186,7 +188,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
 
 
 def score_documents(docs: DataFrame, chain: list[Link], categories: Sequence[str]) -> DataFrame:
-    """``docs`` (all columns) with a column ``_p`` holding a probability for each category.
+    """``docs`` (all columns) with a column ``PROBABILITIES`` holding a probability for each category.
 
     A null or empty text has the probabilities of a text without known words; without
     a chain all are zero.
@@ -198,16 +200,17 @@ def score_documents(docs: DataFrame, chain: list[Link], categories: Sequence[str
         if shared.value:
             p = predict_chain(shared.value, text_values(batch.column(batch.schema.get_field_index("text"))))
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(p.tolist(), pa.list_(pa.float64()))],
-                                          [*batch.schema.names, "_p"])
+                                          [*batch.schema.names, PROBABILITIES])
 
-    return map_batches(docs, score, StructType([*docs.schema.fields]).add("_p", ArrayType(DoubleType())))
+    return map_batches(docs, score, StructType([*docs.schema.fields]).add(PROBABILITIES, ArrayType(DoubleType())))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, categories: dict[str, str], threshold: float = THRESHOLD,
                training: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` whose last category has a probability under ``threshold``.
 
-    The chain is trained on the labelled texts of ``training``, by default ``docs``.
+    The chain is trained on the labelled texts of ``training``, by default ``docs``. Each row is
+    judged by its own text, so repeated rows stay or go together.
     """
     chain = fit(docs if training is None else training, labels, categories)
-    return score_documents(docs, chain, list(categories)).where(F.element_at("_p", -1) < threshold).drop("_p")
+    return score_documents(docs, chain, list(categories)).where(F.element_at(PROBABILITIES, -1) < threshold).drop(PROBABILITIES)
