@@ -173,6 +173,24 @@ def test_near_groups_against_brute_force(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pages_from_one_template(spark, monkeypatch):
+    """Pages that share three quarters of their text, some of them near copies; compared by rare shingles."""
+    rng = random.Random(11)
+    template = [f"t{k}" for k in range(90)]
+    texts = [" ".join([*template[:rng.randrange(60, 91)], *(f"p{rng.randrange(10 ** 6)}" for _ in range(25))]) for _ in range(50)]
+    texts += [f"{t} more{i}" for i, t in enumerate(texts[::5])] + [" ".join(t.split()[:-9]) for t in texts[::7]]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for _ in texts:  # smallest reachable id
+        for i, j in itertools.combinations(range(len(texts)), 2):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                expected[i] = expected[j] = min(expected[i], expected[j])
+    for most in (2, 1000):
+        monkeypatch.setattr(near_dedup, "MOST_MEMBERS", most)
+        got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+        assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_sketches_keep_pairs_at_the_limit():
     rng = np.random.default_rng(19)
     one = rng.integers(0, 1 << 32, (20_000, near_dedup.BANDS * near_dedup.ROWS), dtype=np.uint32)

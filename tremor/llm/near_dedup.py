@@ -13,7 +13,8 @@ shingles is at least 0.75, and groups are the connected components of these link
 
 Pairs are not listed within a bucket. First, every member is compared with the
 bucket's smallest id only, which joins the copies of one text into one component.
-Then, only members of different components are compared, in blocks.
+Then, only members of different components are compared: all of them in small buckets,
+and in large ones, which hold pages made from one template, those that share a rare shingle.
 """
 
 from __future__ import annotations
@@ -38,9 +39,10 @@ BANDS, ROWS = 40, 5
 SKETCH_WORDS = 8
 #: Pairs whose sketches put them below this similarity are dropped: five standard errors under the limit.
 SKETCH_LEAST = 0.54
-#: Members of a bucket compared at once with its other members.
-BLOCK_MEMBERS = 1024
+#: Members of a bucket up to which all are compared with each other.
+MOST_MEMBERS = 256
 
+_CELLS = 1 << 20  # counters for shingle frequencies
 _HASHES = BANDS * ROWS
 _BITS = 64 * SKETCH_WORDS
 _rng = np.random.default_rng(20240607)
@@ -167,50 +169,109 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def _links_between(placed: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between members of one bucket in different components.
 
-    ``placed`` has ``key``, ``doc_id`` and ``component``. Buckets are dealt out in blocks,
-    every two of which meet in one group of bounded size; only links leave it. A pair
-    that shares several buckets is compared in the first of its bands alone.
+    ``placed`` has ``key``, ``doc_id`` and ``component``. Within a small bucket every two
+    members are compared. Large ones hold documents with much text in common, so their
+    members are compared only where they share one of their rarest shingles.
     """
     mixed = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high and n > 2").select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
+        "low < high and n > 2").select("key", (F.col("n") > MOST_MEMBERS).alias("large"))
     apart = stored(placed.join(mixed, "key"), "mixed-buckets")
-    ids = stored(apart.select("doc_id").distinct(), "mixed-documents")
-    known = firsts.join(_shingles_of(docs, ids), "doc_id").select("doc_id", "bands", F.array(*_SKETCH).alias("sketch"), "shingles")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = apart.select("key", "doc_id", "component", block.alias("block"), other.alias("other")).select(
-        "key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "doc_id", "component")
-    groups = dealt.join(known, "doc_id").repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
-    columns = ["key", "x", "y", "block", "doc_id", "component", "bands", "sketch", "shingles"]
+    sets = _shingles_of(docs, apart.select("doc_id"))
+    known = firsts.join(sets, "doc_id").select("doc_id", "bands", F.array(*_SKETCH).alias("sketch"), "shingles")
+    groups = apart.where("not large").join(known, "doc_id").repartition("key").sortWithinPartitions("key")
+    columns = ["key", "doc_id", "component", "bands", "sketch", "shingles"]
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            names = np.column_stack([table.column(k).to_numpy() for k in range(3)])
-            heads = np.flatnonzero(np.concatenate(([True], (names[1:] != names[:-1]).any(axis=1)))) if len(names) else [0]
+            keys = table.column(0).to_numpy()
+            heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else [0]
             yield _links_in_groups(table.slice(0, heads[-1]), heads)
             held = table.slice(heads[-1])  # the last group may go on in the next batch
         if held is not None:
             yield _links_in_groups(held, [0, len(held)])
 
-    return stored(groups.select(columns).mapInArrow(compare, f"a {kind}, b {kind}").distinct(), "near-links")
+    links = stored(groups.select(columns).mapInArrow(compare, f"a {kind}, b {kind}").distinct(), "near-links")
+    large = stored(apart.where("large").select("doc_id", "component").distinct(), "large-bucket-members")
+    if large.isEmpty():
+        return links
+    pairs = _pairs_by_rare_shingles(large, sets.join(large, "doc_id", "left_semi"), firsts)
+    return links.unionByName(_verified(pairs, docs)).distinct()
+
+
+def _rarest_shingles(sets: DataFrame) -> DataFrame:
+    """``doc_id``, ``size``, ``key`` and ``early``: the rarest shingles of each set, the first of them ``early``.
+
+    With the shingles of all sets in one fixed order, two linked sets share an early one of
+    the smaller set that is among those of the larger (the prefix filter of PPJoin; Xiao et
+    al., 2008). Any order gives all links; with frequent shingles last, few other sets share
+    a key. Frequencies are counted in a table of fixed size.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_CELLS, dtype=np.int64)
+        for batch in batches:
+            for shingles in batch.column(0).to_pylist():
+                np.add.at(total, _cell(np.frombuffer(shingles, np.uint64)), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(_CELLS, dtype=np.int64)
+    frequency[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes, keys, early = [], [], []
+        for text in batch.column(1).to_pylist():
+            shingles = np.frombuffer(text, np.uint64)
+            order = np.lexsort((shingles, shared.value[_cell(shingles)]))
+            needed = -(-LEAST_PERCENT * len(shingles) // 100)
+            shared_at_least = -(-2 * LEAST_PERCENT * len(shingles) // (100 + LEAST_PERCENT))  # with a set no smaller
+            sizes.append(len(shingles))
+            early.append(len(shingles) - shared_at_least + 1)
+            keys.append(shingles[order[:len(shingles) - needed + 1]].view(np.int64))
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(early, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+            ["doc_id", "size", "n_early", "keys"])
+
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    chosen = map_batches(sets.select("doc_id", "shingles"), choose, f"doc_id {kind}, size long, n_early long, keys array<long>")
+    return chosen.select("doc_id", "size", "n_early", F.posexplode("keys").alias("place", "key")).select(
+        "doc_id", "size", "key", (F.col("place") < F.col("n_early")).alias("early"))
+
+
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(_CELLS)).astype(np.int64)
+
+
+def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of members in different components that share a rare shingle and may be linked."""
+    keyed = stored(_rarest_shingles(sets), "rare-shingles")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.max("early").alias("early")).where("n > 1 and early").select("key")
+    rows = keyed.join(shared, "key").join(members, "doc_id")
+    a, b = (rows.select("key", "early", F.struct("size", "doc_id").alias(x), F.col("component").alias(f"{x}_component")) for x in ("a", "b"))
+    pairs = a.where("early").join(b.drop("early"), "key").where(
+        (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component"))
+        & (100 * F.col("a.size") >= LEAST_PERCENT * F.col("b.size"))).select(
+        F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    sketches = stored(firsts.join(members, "doc_id", "left_semi").select("doc_id", *_SKETCH), "sketches")
+    return stored(pairs.join(_sketch_of(sketches, "a"), "a").join(_sketch_of(sketches, "b"), "b").where(
+        _are_near("a", "b")).select("a", "b"), "near-pairs")
 
 
 def _links_in_groups(table: pa.Table, heads: Sequence[int]) -> pa.RecordBatch:
     """Links in each group of rows, from one of ``heads`` to the next, as ids with the smaller first."""
-    key, x, y, block, ids, component = (table.column(k).to_numpy() for k in range(6))
-    bands = np.array(table.column(6).to_pylist(), dtype=np.int64).reshape(len(table), BANDS)
-    sketch = np.array(table.column(7).to_pylist(), dtype=np.int64).reshape(len(table), SKETCH_WORDS).view(np.uint64)
-    shingles, most, found = table.column(8).to_pylist(), most_different_bits(), []
+    key, ids, component = (table.column(k).to_numpy() for k in range(3))
+    bands = np.array(table.column(3).to_pylist(), dtype=np.int64).reshape(len(table), BANDS)
+    sketch = np.array(table.column(4).to_pylist(), dtype=np.int64).reshape(len(table), SKETCH_WORDS).view(np.uint64)
+    shingles, most, found = table.column(5).to_pylist(), most_different_bits(), []
     for start, end in zip(heads[:-1], heads[1:]):
         for i in range(start, end - 1):
             rest = slice(i + 1, end)
             near = np.bitwise_count(sketch[rest] ^ sketch[i]).sum(axis=1) <= most
             near &= component[rest] != component[i]
-            if x[i] != y[i]:  # pairs within a block have a group of their own
-                near &= block[rest] != block[i]
             for j in np.flatnonzero(near) + i + 1:
                 if bands[i][(bands[i] == bands[j]).argmax()] == key[i] and are_linked(shingles[i], shingles[j]):
                     found.append(sorted((int(ids[i]), int(ids[j]))))
