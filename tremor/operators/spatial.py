@@ -56,7 +56,7 @@ def strong_events(staged: DataFrame, min_magnitude: float = 6.0) -> DataFrame:
     return _located(staged).where(F.col("magnitude") >= min_magnitude).select("id", "latitude", "longitude", "t")
 
 
-def _mainshock_followers(staged: DataFrame, min_magnitude: float, radius_km: float,
+def mainshock_followers(staged: DataFrame, min_magnitude: float, radius_km: float,
                          window_days: float, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Mainshocks, and (mainshock, follower) pairs within ``radius_km`` and ``window_days`` after it.
 
@@ -92,7 +92,7 @@ def aftershock_counts(staged: DataFrame, min_magnitude: float = 6.0, radius_km:
     Followers are later by more than 0 and at most ``window_days``; their
     magnitude may be anything. Mainshocks without followers count 0.
     """
-    mains, pairs = _mainshock_followers(staged, min_magnitude, radius_km, window_days)
+    mains, pairs = mainshock_followers(staged, min_magnitude, radius_km, window_days)
     counts = pairs.groupBy("id").agg(
         F.count(F.lit(1)).alias("followers"), F.max("f_mag").alias("max_follower_magnitude"))
     return (
@@ -111,7 +111,7 @@ def aftershock_decay(staged: DataFrame, min_magnitude: float = 6.0, radius_km: f
     on up to ``window_days``; only days with followers have a row. The curve
     shows how fast activity fades (Omori's law predicts roughly 1 / day).
     """
-    _, pairs = _mainshock_followers(staged, min_magnitude, radius_km, float(window_days))
+    _, pairs = mainshock_followers(staged, min_magnitude, radius_km, float(window_days))
     day = (F.floor((F.col("delay_ms") - 1) / DAY_MS) + 1).cast("int")
     return (
         pairs.groupBy(F.col("id").alias("earthquake_id"), day.alias("day"))
@@ -129,7 +129,7 @@ def felt_intensity_by_distance(staged: DataFrame, min_magnitude: float = 6.0, ra
     total felt reports and the largest community intensity (cdi). ``staged``
     must carry the ``felt`` and ``cdi`` properties (``stage_events(extra=...)``).
     """
-    _, pairs = _mainshock_followers(staged, min_magnitude, radius_km, window_days, extra=("felt", "cdi"))
+    _, pairs = mainshock_followers(staged, min_magnitude, radius_km, window_days, extra=("felt", "cdi"))
     ring = F.least(F.floor(F.col("distance_km") / ring_km), F.lit(math.ceil(radius_km / ring_km) - 1))
     return (
         pairs.groupBy(F.col("id").alias("earthquake_id"), ring.cast("int").alias("ring"))

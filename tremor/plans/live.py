@@ -17,7 +17,7 @@ from tremor.session import run_dir
 from tremor.sources import tables
 from tremor.sources.sinks import publish_messages, rebuilt
 from tremor.sources.snapshots import snapshot_messages
-from tremor.streaming import jobs, watch
+from tremor.streaming import jobs, swarms, watch
 from tremor.streaming.transforms import endpoint_snapshots
 
 
@@ -98,3 +98,10 @@ def stream_aftershock_watch(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _run(spark, base_dir, "aftershock_watch", lambda s, o: watch.start_aftershock_watch(
         s, strong, f"{o}/table", f"{o}/checkpoint", available_now=True))
     return watch.first_sightings(spark, f"{out}/table")
+
+
+def stream_swarm_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live watch: bursts of events in one region, as they stand after everything the stream has seen."""
+    out = _run(spark, base_dir, "swarm_watch", lambda s, o: swarms.start_swarm_watch(
+        s, f"{o}/sightings", f"{o}/swarms", f"{o}/checkpoint", available_now=True))
+    return swarms.current_swarms(spark, f"{out}/swarms")

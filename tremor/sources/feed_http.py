@@ -175,6 +175,8 @@ def read_archived_documents(spark: SparkSession, path: str) -> DataFrame:
 
     Files are read whole (``wholetext``), in parallel; a file counts as a 200
     reply. ``endpoint_id`` comes from an ``endpoint_id=<n>`` folder when present.
+    ``poll_id`` only tells files apart and gives no order; ``backfill.fill_gaps``
+    merges such documents by the times that they state themselves.
     """
     from pyspark.sql import functions as F
 

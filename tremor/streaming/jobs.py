@@ -20,7 +20,7 @@ Every query keeps its progress in a checkpoint folder and resumes there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,20 +111,25 @@ def read_ingest_report(spark: SparkSession, report_path: str) -> DataFrame:
     return spark.read.schema("poll_id long, rows_appended long").parquet(report_path).select("poll_id", "rows_appended")
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Make ``df`` the content of the micro-batch's own partition of the table at ``path``."""
     (df.withColumn("batch_id", F.lit(batch_id))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("batch_id").parquet(path))
 
 
+def start_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_path: str, output_mode: str,
+                  available_now: bool, processing_time: str) -> StreamingQuery:
+    """Call ``handle`` with each micro-batch of ``rows`` and its number; runs until stopped."""
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def start_table(rows: DataFrame, table_path: str, checkpoint_path: str, output_mode: str, available_now: bool,
                 processing_time: str) -> StreamingQuery:
     """Write each micro-batch of ``rows`` to its own partition of the table; runs until stopped."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, table_path, batch_id)
-
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    return _trigger(writer, available_now, processing_time).start()
+    return start_batches(rows, lambda batch, batch_id: write_batch(batch, table_path, batch_id), checkpoint_path,
+                         output_mode, available_now, processing_time)
 
 
 def start_ingest(spark: SparkSession, snapshots: DataFrame, table_path: str, report_path: str,
@@ -139,18 +144,18 @@ def start_ingest(spark: SparkSession, snapshots: DataFrame, table_path: str, rep
     create_table(spark, table_path)
     create_table(spark, report_path)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def append_events(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
-            _overwrite_batch(batch.select(*STREAM_COLUMNS), table_path, batch_id)
+            write_batch(batch.select(*STREAM_COLUMNS), table_path, batch_id)
             report = batch.groupBy("poll_id").agg(F.count(F.lit(1)).alias("rows_appended"))
-            _overwrite_batch(report, report_path, batch_id)
+            write_batch(report, report_path, batch_id)
         finally:
             batch.unpersist()
 
-    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    writer = events.writeStream.foreachBatch(append_events).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, processing_time).start()
 
 
