@@ -202,7 +202,9 @@ def _links_between(placed: DataFrame, firsts: DataFrame, docs: DataFrame) -> Dat
 
 
 def _rarest_shingles(sets: DataFrame) -> DataFrame:
-    """``doc_id``, ``size``, ``key`` and ``early``: the rarest shingles of each set, the first of them ``early``.
+    """``doc_id``, ``size``, ``key``, ``early`` and ``left``: the rarest shingles of each set, the first of them ``early``.
+
+    ``left`` counts the shingles of the set from this one on.
 
     With the shingles of all sets in one fixed order, two linked sets share an early one of
     the smaller set that is among those of the larger (the prefix filter of PPJoin; Xiao et
@@ -239,7 +241,7 @@ def _rarest_shingles(sets: DataFrame) -> DataFrame:
     kind = sets.schema["doc_id"].dataType.simpleString()
     chosen = map_batches(sets.select("doc_id", "shingles"), choose, f"doc_id {kind}, size long, n_early long, keys array<long>")
     return chosen.select("doc_id", "size", "n_early", F.posexplode("keys").alias("place", "key")).select(
-        "doc_id", "size", "key", (F.col("place") < F.col("n_early")).alias("early"))
+        "doc_id", "size", "key", (F.col("place") < F.col("n_early")).alias("early"), (F.col("size") - F.col("place")).alias("left"))
 
 
 def _cell(shingles: np.ndarray) -> np.ndarray:
@@ -247,14 +249,20 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
 
 
 def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of members in different components that share a rare shingle and may be linked."""
+    """Pairs (``a``, ``b``) of members in different components that share a rare shingle and may be linked.
+
+    Two sets share no shingle before their first common one, so what is left from there on
+    limits how many they can share (the positional filter of PPJoin). An altered copy, whose own
+    shingles are rare and come first, is thus not paired with the whole group it just fails to join.
+    """
     keyed = stored(_rarest_shingles(sets), "rare-shingles")
     shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.max("early").alias("early")).where("n > 1 and early").select("key")
     rows = keyed.join(shared, "key").join(members, "doc_id")
-    a, b = (rows.select("key", "early", F.struct("size", "doc_id").alias(x), F.col("component").alias(f"{x}_component")) for x in ("a", "b"))
+    a, b = (rows.select("key", "early", F.col("left").alias(f"{x}_left"), F.struct("size", "doc_id").alias(x), F.col("component").alias(f"{x}_component")) for x in ("a", "b"))
     pairs = a.where("early").join(b.drop("early"), "key").where(
         (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component"))
-        & (100 * F.col("a.size") >= LEAST_PERCENT * F.col("b.size"))).select(
+        & (100 * F.col("a.size") >= LEAST_PERCENT * F.col("b.size"))
+        & ((100 + LEAST_PERCENT) * F.least("a_left", "b_left") >= LEAST_PERCENT * (F.col("a.size") + F.col("b.size")))).select(
         F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
     sketches = stored(firsts.join(members, "doc_id", "left_semi").select("doc_id", *_SKETCH), "sketches")
     return stored(pairs.join(_sketch_of(sketches, "a"), "a").join(_sketch_of(sketches, "b"), "b").where(
