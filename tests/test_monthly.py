@@ -103,6 +103,41 @@ def test_broken_runs_leave_a_readable_table(spark, table, monkeypatch):
     assert ids(table) == after | {("f", MAR)}
 
 
+def test_repeated_ids_of_the_first_content(spark, table):
+    rows = [("a", "Feature", props(1, mag), None, LOADED) for mag in (2.0, 2.0, 1.0)] + [("b", "Feature", props(1), None, LOADED)] * 2
+    raw = spark.createDataFrame(rows, schemas.QUAKE_RAW)
+    table.replace_months(raw.withColumn("origin_month", origin_month(F.col("properties"))))
+    changed, counts = monthly.merge_load(table, load_of(spark, 7, ("b", props(1, 5.0)), ("b", props(1, 4.0))))
+    assert changed == [(JAN, 0, 2, 0, 0, 2)] and counts == (2, 2)
+    stored = table.read().where("origin_month = '2025-01-01'").select("id", "properties").collect()
+    assert sorted(map(tuple, stored)) == [("a", props(1, 2.0)), ("b", props(1, 5.0))]
+
+
+def test_loads_are_read_from_their_source_once(spark, table):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    loads = load_of(spark, 1, ("a", props(1)), ("x", props(2))).unionByName(load_of(spark, 2, ("b", props(1)))).unionByName(
+        load_of(spark, 3, ("a", props(3))))
+    merge_each_load(spark, table, loads.mapInArrow(count, loads.schema))
+    assert seen.value == 4
+    assert ids(table) == {("a", MAR), ("b", JAN), ("c", FEB), ("d", None), ("e", MAR), ("x", FEB)}
+
+
+def test_records_of_one_load_stay_spread_over_tasks(spark):
+    load = load_of(spark, 1, *[(str(i), props(1)) for i in range(40)]).repartition(4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were very many loads
+    try:
+        assert merge.with_load_time(load).select(F.spark_partition_id()).distinct().count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_replayed_loads_equal_the_upsert(spark, scratch_dir, sf0001):
     from tremor.sources import tables
     raw, loads = tables.quake_raw(spark, sf0001), tables.load_features(spark, sf0001)
