@@ -47,6 +47,20 @@ def test_runs_share_one_table_and_failed_checks_leave_the_marts(spark, raw, scra
     assert spark.read.parquet(f"{scratch_dir}/marts/magnitude_categories").count() == 4
 
 
+def test_runs_do_not_read_the_source_of_the_loads_again(spark, raw, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    loads = loads_of(spark, (1, "b", record()), (2, "c", record()), (2, "a", record()))
+    log = run_each_load(spark, raw, loads.mapInArrow(count, loads.schema), f"{scratch_dir}/checks", f"{scratch_dir}/marts")
+    assert [tuple(r) for r in log.orderBy("load_id").collect()] == [(1, 2, 0, 0, 1), (2, 3, 0, 0, 2)]
+    assert seen.value == 3
+
+
 def test_same_load_again_changes_nothing(spark, raw, scratch_dir):
     loads = loads_of(spark, (1, "a", record(mag=2.0)), (1, "b", record()))
     states = []
