@@ -6,11 +6,13 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import SCHEMA, table
-from tremor.llm import bpe, chat, exact_dedup, fingerprints, mixing, near_dedup
+from tremor.llm import bpe, chat, common, exact_dedup, fingerprints, mixing, near_dedup
 
 
 def _codec(leaf_chars):
@@ -74,6 +76,19 @@ def test_encoded_documents_round_trip(spark, odd_texts):
     assert back == {i: t or "" for i, t in enumerate(odd_texts)}
 
 
+def test_token_ids_of_a_few_texts_are_held_at_a_time(spark, monkeypatch):
+    """Thousands of texts arrive in one batch; their ids leave in batches of about the set size."""
+    handed = []
+    monkeypatch.setattr(bpe, "map_batches", lambda df, function, schema, most_bytes=None: handed.append(most_bytes) or df)
+    docs = table(spark, ["one two three"])
+    bpe.encode_documents(docs)
+    assert handed == [common.PART_BYTES]
+    texts = spark.range(5000).coalesce(1).select(F.lit("x" * 1000).alias("text"))
+    rows = common.map_batches(texts, lambda b: pa.RecordBatch.from_arrays([pa.array([b.num_rows])], ["n"]), "n long", 100_000)
+    sizes = [r["n"] for r in rows.collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 100
+
+
 def test_peeling_recovers_the_difference():
     texts = ["\n".join(f"line {i}" for i in range(n)).encode() for n in (0, 5, 400)]
     a, b, c = fingerprints.passage_digests(texts)

@@ -20,7 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from tremor.llm.common import map_batches
+from tremor.llm.common import PART_BYTES, map_batches
 
 #: The split pattern of the rank files: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -118,7 +118,7 @@ def encode_documents(docs: DataFrame, rank_path: str | None = None, leaf_chars:
             [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array(ids, pa.list_(pa.int32()))],
             ["doc_id", "n_tokens", "ids"])
 
-    return map_batches(docs.select("doc_id", "text"), encode, f"{_id_field(docs)}, n_tokens long, ids array<int>")
+    return map_batches(docs.select("doc_id", "text"), encode, f"{_id_field(docs)}, n_tokens long, ids array<int>", PART_BYTES)
 
 
 def decode_documents(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:
@@ -131,7 +131,7 @@ def decode_documents(encoded: DataFrame, rank_path: str | None = None) -> DataFr
                  for x in batch.column(1).to_pylist()]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, f"{_id_field(encoded)}, text string")
+    return map_batches(encoded.select("doc_id", "ids"), decode, f"{_id_field(encoded)}, text string", PART_BYTES)
 
 
 def round_trip_digests(docs: DataFrame, rank_path: str | None = None, leaf_chars: int = LEAF_CHARS) -> DataFrame:
@@ -155,7 +155,7 @@ def round_trip_digests(docs: DataFrame, rank_path: str | None = None, leaf_chars
             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return map_batches(docs.select("doc_id", "text"), digest,
-                       f"{_id_field(docs)}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+                       f"{_id_field(docs)}, n_tokens long, ids_sha256 string, decoded_sha256 string", PART_BYTES)
 
 
 def _id_field(df: DataFrame) -> str:

@@ -22,6 +22,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes of text handled at once, so that temporary arrays stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
 
+#: Bytes of a batch given to a step at once whose results are as large as its texts.
+PART_BYTES = 1 << 21
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
@@ -43,15 +46,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def parts(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of equally many rows, about ``most_bytes`` each; a slice has one row at least."""
+    rows = max(1, batch.num_rows * most_bytes // max(1, batch.nbytes))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-                schema: str | StructType) -> DataFrame:
-    """Apply ``function`` to Arrow batches of ``df``; empty batches and ``None`` results are skipped."""
+                schema: str | StructType, most_bytes: int | None = None) -> DataFrame:
+    """Apply ``function`` to Arrow batches of ``df``; empty batches and ``None`` results are skipped.
+
+    With ``most_bytes``, a batch is handed over in parts of about that size, so that the values
+    and results of one part are in memory at a time, not those of thousands of texts.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                out = function(batch)
+            for part in parts(batch, most_bytes or max(1, batch.nbytes)):
+                out = function(part)
                 if out is not None:
                     yield out
 
