@@ -191,6 +191,17 @@ def test_pages_from_one_template(spark, monkeypatch):
         assert [got[i] for i in range(len(texts))] == expected
 
 
+def test_texts_to_compare_are_found_without_moving_the_others(spark):
+    docs = spark.range(0, 60_000, 2).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    wanted = docs.where("doc_id % 30 = 0").select("doc_id")
+    likely = near_dedup._likely_in(docs.unionByName(spark.createDataFrame([(None, "no id")], "doc_id long, text string")), wanted)
+    got = {r["doc_id"] for r in likely.collect()}
+    assert {r["doc_id"] for r in wanted.collect()} <= got
+    assert len(got) < 2_000 + 28_000 / 8
+    assert "SortMergeJoin" not in likely._jdf.queryExecution().executedPlan().toString()
+    assert near_dedup._likely_in(docs, wanted.limit(0)).isEmpty()
+
+
 def test_sketches_keep_pairs_at_the_limit():
     rng = np.random.default_rng(19)
     one = rng.integers(0, 1 << 32, (20_000, near_dedup.BANDS * near_dedup.ROWS), dtype=np.uint32)

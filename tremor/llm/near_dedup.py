@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.common import blocks, keep_documents, map_batches, mix, stored, text_values, word_hashes
+from tremor.llm.common import PART_BYTES, blocks, keep_documents, map_batches, mix, stored, text_values, word_hashes
 from tremor.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -122,7 +122,8 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_batches(docs.select("doc_id", "text"), sign,
-                       f"doc_id {kind}, n_shingles long, set_id binary, bands array<long>, " + ", ".join(f"{s} long" for s in _SKETCH))
+                       f"doc_id {kind}, n_shingles long, set_id binary, bands array<long>, " + ", ".join(f"{s} long" for s in _SKETCH),
+                       PART_BYTES)
 
 
 def _sketch_of(rows: DataFrame, name: str) -> DataFrame:
@@ -135,6 +136,22 @@ def _are_near(a: str, b: str) -> Column:
     return reduce(Column.__add__, different) <= most_different_bits()
 
 
+def _likely_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` less about nine in ten of the rows whose doc_id is not in ``ids``.
+
+    A join would send every text over the network to find a few. So the ids' hashes are marked in
+    bitmaps first, two bytes for each id, which every task can hold and look its rows up in.
+    """
+    width = max(1, 16 * ids.count())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(width))
+    marks = ids.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("_bucket")).where(
+        F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The full shingle sets (``doc_id``, ``shingles``) of the documents in ``ids``."""
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -142,8 +159,9 @@ def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    needed = docs.select("doc_id", "text").join(ids.distinct(), "doc_id", "left_semi")
-    return stored(map_batches(needed, read, f"doc_id {kind}, shingles binary"), "shingle-sets")
+    wanted = stored(ids.distinct(), "compared-ids")
+    needed = _likely_in(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id", "left_semi")
+    return stored(map_batches(needed, read, f"doc_id {kind}, shingles binary", PART_BYTES), "shingle-sets")
 
 
 def are_linked(x: bytes, y: bytes) -> bool:
@@ -153,20 +171,19 @@ def are_linked(x: bytes, y: bytes) -> bool:
     return 100 * shared >= LEAST_PERCENT * (len(both) - shared)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) that are linked."""
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) that are linked, by the full ``sets`` of their documents."""
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         linked = [are_linked(x, y) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
         return batch.select([0, 1]).filter(pa.array(linked))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = _shingles_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    kind = sets.schema["doc_id"].dataType.simpleString()
     rows = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-    return stored(map_batches(rows.select("a", "b", "x", "y"), compare, f"a {kind}, b {kind}"), "near-links")
+    return stored(map_batches(rows.select("a", "b", "x", "y"), compare, f"a {kind}, b {kind}", PART_BYTES), "near-links")
 
 
-def _links_between(placed: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+def _links_between(placed: DataFrame, firsts: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between members of one bucket in different components.
 
     ``placed`` has ``key``, ``doc_id`` and ``component``. Within a small bucket every two
@@ -176,11 +193,10 @@ def _links_between(placed: DataFrame, firsts: DataFrame, docs: DataFrame) -> Dat
     mixed = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high and n > 2").select("key", (F.col("n") > MOST_MEMBERS).alias("large"))
     apart = stored(placed.join(mixed, "key"), "mixed-buckets")
-    sets = _shingles_of(docs, apart.select("doc_id"))
     known = firsts.join(sets, "doc_id").select("doc_id", "bands", F.array(*_SKETCH).alias("sketch"), "shingles")
     groups = apart.where("not large").join(known, "doc_id").repartition("key").sortWithinPartitions("key")
     columns = ["key", "doc_id", "component", "bands", "sketch", "shingles"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = sets.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -198,7 +214,7 @@ def _links_between(placed: DataFrame, firsts: DataFrame, docs: DataFrame) -> Dat
     if large.isEmpty():
         return links
     pairs = _pairs_by_rare_shingles(large, sets.join(large, "doc_id", "left_semi"), firsts)
-    return links.unionByName(_verified(pairs, docs)).distinct()
+    return links.unionByName(_verified(pairs, sets)).distinct()
 
 
 def _rarest_shingles(sets: DataFrame) -> DataFrame:
@@ -314,13 +330,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     star = members.where("doc_id != center").select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
     star = stored(star.join(_sketch_of(sketches, "a"), "a").join(_sketch_of(sketches, "b"), "b").where(
         _are_near("a", "b")).select("a", "b"), "near-pairs")
-    links = _verified(star, docs)
+    # The sets of all pairs to verify, here and below, are made in one pass over the texts.
+    compared = members.where("members > 2").select("doc_id").unionByName(star.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    shingles = _shingles_of(docs, compared)
+    links = _verified(star, shingles)
     components = _components(links)
 
     # Members of one bucket that are still apart may be linked without either being its center.
     placed = members.join(components, "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    more = _links_between(placed, firsts, docs)
+    more = _links_between(placed, firsts, shingles)
     if not more.isEmpty():
         known = components.where("doc_id != component").select(F.col("component").alias("a"), F.col("doc_id").alias("b"))
         components = _components(known.unionByName(more))
