@@ -191,6 +191,20 @@ def test_pages_from_one_template(spark, monkeypatch):
         assert [got[i] for i in range(len(texts))] == expected
 
 
+def test_altered_copies_are_compared_with_the_text_they_come_from(spark, monkeypatch):
+    """Copies too different from each other to be linked, whose common text comes last."""
+    rng, compared = random.Random(4), []
+    common = [f"t{k}" for k in range(200)]
+    texts = [" ".join(f"x{i}-{k}" if k in places else w for k, w in enumerate(common))
+             for i, places in enumerate(rng.sample(range(5, 195), 4) for _ in range(60))] + [" ".join(common)]
+    verified = near_dedup._verified
+    monkeypatch.setattr(near_dedup, "MOST_MEMBERS", 2)
+    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, sets: compared.append(pairs.count()) or verified(pairs, sets))
+    got = near_dedup.near_duplicates(table(spark, texts)).collect()
+    assert {r["component_id"] for r in got} == {0}
+    assert sum(compared) < 5 * len(texts)  # of 1,830 pairs
+
+
 def test_texts_to_compare_are_found_without_moving_the_others(spark):
     docs = spark.range(0, 60_000, 2).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
     wanted = docs.where("doc_id % 30 = 0").select("doc_id")

@@ -12,7 +12,7 @@ shingles is at least 0.75, and groups are the connected components of these link
 4. What remains is verified on the full sets.
 
 Pairs are not listed within a bucket. First, every member is compared with the
-bucket's smallest id only, which joins the copies of one text into one component.
+bucket's most central one only, which joins the copies of one text into one component.
 Then, only members of different components are compared: all of them in small buckets,
 and in large ones, which hold pages made from one template, those that share a rare shingle.
 """
@@ -126,6 +126,18 @@ def signatures(docs: DataFrame) -> DataFrame:
                        PART_BYTES)
 
 
+def _with_centers(members: DataFrame) -> DataFrame:
+    """``members`` of buckets with the ``center`` of each: its document with the most company over all its buckets.
+
+    Among altered copies of one text, this is the least altered one, which is linked with more of
+    the others than any. An arbitrary center would leave most of them apart, to be compared in pairs.
+    """
+    company = members.groupBy("doc_id").agg(F.sum("members").alias("company"))
+    centers = members.join(company, "doc_id").groupBy("key").agg(
+        F.min(F.struct(-F.col("company"), "doc_id")).alias("_first")).select("key", F.col("_first.doc_id").alias("center"))
+    return stored(members.join(centers, "key"), "bucket-centers")
+
+
 def _sketch_of(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(F.col("doc_id").alias(name), *[F.col(s).alias(f"{name}_{s}") for s in _SKETCH])
 
@@ -323,11 +335,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first"), F.count("*").alias("copies")), "shingle-set-ids")
     firsts = rows.join(sets.select("set_id", F.col("first").alias("doc_id")), ["set_id", "doc_id"], "left_semi")
     bands = firsts.select("doc_id", F.explode("bands").alias("key"))
-    buckets = bands.groupBy("key").agg(F.min("doc_id").alias("center"), F.count("*").alias("members")).where("members > 1")
-    members = stored(bands.join(buckets, "key"), "shared-buckets")
+    buckets = bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    members = _with_centers(stored(bands.join(buckets, "key"), "shared-buckets"))
 
     sketches = stored(firsts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", *_SKETCH), "sketches")
-    star = members.where("doc_id != center").select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
+    star = members.where("doc_id != center").select(
+        F.least("center", "doc_id").alias("a"), F.greatest("center", "doc_id").alias("b")).distinct()
     star = stored(star.join(_sketch_of(sketches, "a"), "a").join(_sketch_of(sketches, "b"), "b").where(
         _are_near("a", "b")).select("a", "b"), "near-pairs")
     # The sets of all pairs to verify, here and below, are made in one pass over the texts.
