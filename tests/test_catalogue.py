@@ -56,6 +56,14 @@ def test_nearest_triggers_equal_brute_force(spark):
     assert triggers.nearest_triggers(staged.limit(0)).count() == 0
 
 
+def test_times_with_few_events_are_searched_at_once():
+    """Every ring copies events to the cells around them, so rings that hold hardly any events are joined into one."""
+    span = 100 * 86_400_000
+    assert [len(triggers._rings(level, {0: size}, span)) for level, size in ((-9, 1_000), (-6, 1_000), (-6, 1_000_000))] == [1, 1, 4]
+    for _, _, km, _ in (triggers._rings(level, {0: 1_000}, span)[-1] for level in (-9, -6, -3)):
+        assert km > 2 * 6371  # no distance is left out
+
+
 def _cost(n, d, length):
     return 3 * math.log(length) - (2 * n * math.log(n / d) if n else 0)
 

@@ -5,7 +5,8 @@ Zaliapin et al., 2008) is small for a short time, a short distance and a large e
 The search widens level by level: a level finds all links up to its strength, and events
 that have one leave the search. At one level, the larger the distance, the shorter the time
 that is still in question, so the surroundings of an event are searched in rings, each an
-equi-join on cubes of space and stretches of time sized for that ring.
+equi-join on cubes of space and stretches of time sized for that ring. Where the time is so
+short that few events fall into it worldwide, one search without cubes takes in all farther rings.
 """
 
 from __future__ import annotations
@@ -30,6 +31,13 @@ FIRST_LEVEL, LEVEL_STEP = -9.0, 1.0
 LAST_EVENTS = 500
 #: Magnitudes are searched in classes of this width, each as if as strong as its strongest.
 _CLASS = 2.0
+#: Sides of the cubes, in radii of their ring, and length of the stretches, in times of their ring.
+#: Events are copied to every cell within reach; the larger the cells, the fewer copies.
+_SIDE, _STRETCH = 4, 2
+#: Times in which at most this many events of a class happen worldwide, on average, are searched without cubes.
+_FEW = 16
+#: A radius whose cubes hold the whole world.
+_WORLD_KM = 4 * EARTH_RADIUS_KM
 
 
 def link_strength(t: Column, km: Column, magnitude: Column) -> Column:
@@ -37,10 +45,14 @@ def link_strength(t: Column, km: Column, magnitude: Column) -> Column:
     return F.log10(t / YEAR_MS) + DISTANCE_POWER * F.log10(F.greatest(km, F.lit(LEAST_KM))) - magnitude
 
 
-def _rings(level: float, classes: range, span_ms: int) -> list[tuple[int, int, float, int]]:
-    """What to search at ``level``: (number, magnitude class, outer radius in km, time in ms)."""
+def _rings(level: float, classes: dict[int, int], span_ms: int) -> list[tuple[int, int, float, int]]:
+    """What to search at ``level``: (number, magnitude class, outer radius in km, time in ms).
+
+    ``classes`` gives the number of events of each magnitude class. The first ring in whose time
+    few of them happen reaches around the world and is the last one.
+    """
     rings = []
-    for magnitude_class in classes:
+    for magnitude_class, size in classes.items():
         inner, found = LEAST_KM, []
         while inner < math.pi * EARTH_RADIUS_KM:
             outer = inner * 10 ** (1 / DISTANCE_POWER)
@@ -48,33 +60,46 @@ def _rings(level: float, classes: range, span_ms: int) -> list[tuple[int, int, f
             time = 10 ** (level + strongest - DISTANCE_POWER * math.log10(inner)) * YEAR_MS
             if time >= span_ms:
                 found = []  # this ring reaches over the whole catalogue and takes in all closer ones
-            if time >= 1:
-                found.append((magnitude_class, outer * 1.001, int(min(time * 1.001, span_ms)) + 1))
+            if time < 1:
+                break
+            if time * size <= _FEW * span_ms:
+                outer = _WORLD_KM
+            found.append((magnitude_class, outer * 1.001, int(min(time * 1.001, span_ms)) + 1))
             inner = outer
         rings += found
     return [(i, *ring) for i, ring in enumerate(rings)]
 
 
-def _both_sides(value: Column, reach: Column) -> Column:
-    """Cells of twice the ``reach`` that lie within reach of ``value``: one or two."""
-    return F.array_distinct(F.array(F.floor((value - reach) / (2 * reach)), F.floor((value + reach) / (2 * reach))))
+def _cells(low: Column, high: Column, size: Column) -> Column:
+    """Cells of ``size`` that hold ``low`` or ``high``: one or two."""
+    return F.array_distinct(F.array(F.floor(low / size), F.floor(high / size)))
+
+
+def _in_cells(events: DataFrame, km: Column, before: Column, after: Column) -> DataFrame:
+    """``events`` with a row for every cell of their ring within ``km`` and from ``before`` to ``after`` them in ms."""
+    for axis in ("x", "y", "z"):
+        # All places are moved to between 0 and the world's radius of search, so that its cube is a single cell.
+        place = F.col(axis) + 2 * EARTH_RADIUS_KM
+        events = events.withColumn(f"c{axis}", F.explode(
+            _cells(F.greatest(place - km, F.lit(0.0)), F.least(place + km, F.lit(_WORLD_KM)), _SIDE * F.col("km"))))
+    return events.withColumn("ct", F.explode(_cells(F.col("t") - before, F.col("t") + after, _STRETCH * F.col("ms"))))
+
 
+def _links_up_to(level: float, open_: DataFrame, events: DataFrame, classes: dict[int, int], span_ms: int, few: bool) -> DataFrame:
+    """Per open event with a link of at most ``level``: its strongest one.
 
-def _links_up_to(level: float, open_: DataFrame, events: DataFrame, classes: range, span_ms: int) -> DataFrame:
-    """Per open event with a link of at most ``level``: its strongest one."""
+    One side of the join is copied to all cells within reach: the open events if they are ``few``.
+    """
     table = open_.sparkSession.createDataFrame(_rings(level, classes, span_ms), "ring int, class int, km double, ms long")
     rings = F.broadcast(table)  # a few rings for each magnitude class
-    cells = [F.floor(F.col(axis) / (2 * F.col("km"))).alias(f"c{axis}") for axis in ("x", "y", "z")]
-    later = open_.join(rings).select("id", "t", "latitude", "longitude", "ring", *cells, F.floor(F.col("t") / F.col("ms")).alias("ct"))
-    earlier = events.join(rings, "class")
-    for axis in ("x", "y", "z"):
-        earlier = earlier.withColumn(f"c{axis}", F.explode(_both_sides(F.col(axis), F.col("km"))))
-    step = F.floor(F.col("t") / F.col("ms"))
-    earlier = earlier.withColumn("ct", F.explode(F.array(step, step + 1))).select(
-        "ring", "cx", "cy", "cz", "ct", F.col("id").alias("trigger_id"), F.col("t").alias("_t"),
+    reach, none = (F.col("km"), F.col("ms")), (F.lit(0.0), F.lit(0))
+    (later_km, later_ms), (earlier_km, earlier_ms) = (reach, none) if few else (none, reach)
+    cell = ["ring", "cx", "cy", "cz", "ct"]
+    later = _in_cells(open_.drop("class").join(rings), later_km, later_ms, F.lit(0)).select(*cell, "id", "t", "latitude", "longitude")
+    earlier = _in_cells(events.join(rings, "class"), earlier_km, F.lit(0), earlier_ms).select(
+        *cell, F.col("id").alias("trigger_id"), F.col("t").alias("_t"),
         F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "magnitude")
-    pairs = later.join(earlier, ["ring", "cx", "cy", "cz", "ct"]).where("_t < t")
-    return _strongest(pairs).where(F.col("link_strength") <= level)
+    return _strongest(later.join(earlier, cell).where("_t < t")).where(F.col("link_strength") <= level)
 
 
 def _strongest(pairs: DataFrame) -> DataFrame:
@@ -97,11 +122,13 @@ def nearest_triggers(staged: DataFrame, limit: float = TRIGGERED_LIMIT, last_eve
     events = events.select(
         F.col("earthquake_id").alias("id"), utc_to_millis(F.col("event_timestamp")).alias("t"), "latitude", "longitude",
         "magnitude", x.alias("x"), y.alias("y"), z.alias("z"), F.floor(F.col("magnitude") / _CLASS).cast("int").alias("class")).checkpoint()
-    first, last, weakest, strongest = events.agg(F.min("t"), F.max("t"), F.min("class"), F.max("class")).first()
+    first, last = events.agg(F.min("t"), F.max("t")).first()
+    classes = {r["class"]: r["count"] for r in events.groupBy("class").count().collect()}  # a dozen magnitude classes
     found, level = None, FIRST_LEVEL
     open_ = events.where(F.col("t") > first) if first is not None else events
-    while open_.count() > last_events:
-        links = _links_up_to(level, open_, events, range(weakest, strongest + 1), last - first + 1).checkpoint()
+    while (left := open_.count()) > last_events:
+        few = 4 * left < sum(classes.values())  # each open event looks into the rings of all classes
+        links = _links_up_to(level, open_, events, classes, last - first + 1, few).checkpoint()
         found = links if found is None else found.unionByName(links)
         open_ = open_.join(links, "id", "left_anti").checkpoint()
         level += LEVEL_STEP
