@@ -56,6 +56,31 @@ def test_nearest_triggers_equal_brute_force(spark):
     assert triggers.nearest_triggers(staged.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("last_events", [0, 500])
+def test_equal_links_go_to_the_smaller_id(spark, last_events):
+    start = dt.datetime(2025, 1, 1)
+    rows = [(id_, start, 3.0, 1.0, 1.0) for id_ in ("b", "a", "c")] + [("later", start + dt.timedelta(hours=1), 1.0, 1.0, 1.0)]
+    got = triggers.nearest_triggers(spark.createDataFrame(rows, STAGED.split(", location")[0]), last_events=last_events)
+    assert {r["earthquake_id"]: r["trigger_id"] for r in got.collect()} == {"a": None, "b": None, "c": None, "later": "a"}
+
+
+def test_only_strong_links_are_sorted(spark):
+    """The strongest link of each event is found by sorting, which must not take in every pair that was compared."""
+    start = dt.datetime(2025, 1, 1)
+    rows = [(f"e{i}", start + dt.timedelta(hours=i), 1.0, float(i), 0.0) for i in range(9)]
+    staged = spark.createDataFrame(rows, STAGED.split(", location")[0])
+
+    def below_sorts(found):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        return [part.split("Aggregate")[0] for part in plan.split("min(struct(link_strength")[1:]]
+
+    events = staged.selectExpr("earthquake_id id", "unix_millis(timestamp(event_timestamp)) t", "latitude", "longitude", "magnitude",
+                               "0D x", "0D y", "0D z", "0 class")
+    for found in (triggers.nearest_triggers(staged), triggers._links_up_to(-5.0, events, events, {0: 9}, 9 * 3_600_000, False)):
+        parts = below_sorts(found)
+        assert parts and all("LOG10" in part and "<=" in part.split("LOG10")[-1] for part in parts), parts
+
+
 def test_times_with_few_events_are_searched_at_once():
     """Every ring copies events to the cells around them, so rings that hold hardly any events are joined into one."""
     span = 100 * 86_400_000

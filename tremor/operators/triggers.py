nearest_triggers: sort only the strong links of each event

Symptom: the search for triggers spilled to disk, more with every event, since each task sorted all pairs of events that it compared.
Evidence: Spark's event log, local[6], 3 GB, 76,816 events: 272 MB spilled to disk, in the stages that sort pairs by event. The last step alone, 450 events against 400,000 made-up ones: 1,205 MB spilled, 218 MB held by a task.
Fix: links too weak for the level being searched are dropped before the sort. The last step first finds the lowest value of each event, which needs no sort, and sorts only the pairs that reach it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1346 -> 1146 s, shuffle 6.33 -> 5.64 GB, spill 5.16 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 1225 -> 319 MB; at 6 GB of input CPU 8553 -> 5078 s, shuffle 40.19 -> 34.79 GB, spill 96.81 -> 0.00 GB, read 2.92 -> 2.92 GB, longest task 251 -> 65 s, peak JVM execution memory of a task 1795 -> 710 MB; with hot keys, at 1 GB of input CPU 1467 -> 1136 s, shuffle 6.29 -> 5.61 GB, spill 5.27 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 1393 -> 319 MB.

@@ -99,13 +99,18 @@ def _links_up_to(level: float, open_: DataFrame, events: DataFrame, classes: dic
     earlier = _in_cells(events.join(rings, "class"), earlier_km, F.lit(0), earlier_ms).select(
         *cell, F.col("id").alias("trigger_id"), F.col("t").alias("_t"),
         F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "magnitude")
-    return _strongest(later.join(earlier, cell).where("_t < t")).where(F.col("link_strength") <= level)
+    # Most pairs that share a cell link more weakly than that: they go before the rest are sorted by event.
+    return _strongest(_links(later.join(earlier, cell)).where(F.col("link_strength") <= level))
 
 
-def _strongest(pairs: DataFrame) -> DataFrame:
-    strength = link_strength(F.col("t") - F.col("_t"), haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")),
-                             F.col("magnitude"))
-    return pairs.groupBy("id").agg(F.min(F.struct(strength.alias("link_strength"), "trigger_id")).alias("_l")).select("id", "_l.*")
+def _links(pairs: DataFrame) -> DataFrame:
+    """The link of each pair whose event ``trigger_id`` is the earlier one, with the columns of the later event."""
+    km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
+    return pairs.where("_t < t").withColumn("link_strength", link_strength(F.col("t") - F.col("_t"), km, F.col("magnitude")))
+
+
+def _strongest(links: DataFrame) -> DataFrame:
+    return links.groupBy("id").agg(F.min(F.struct("link_strength", "trigger_id")).alias("_l")).select("id", "_l.*")
 
 
 def nearest_triggers(staged: DataFrame, limit: float = TRIGGERED_LIMIT, last_events: int = LAST_EVENTS) -> DataFrame:
@@ -134,8 +139,11 @@ def nearest_triggers(staged: DataFrame, limit: float = TRIGGERED_LIMIT, last_eve
         level += LEVEL_STEP
     earlier = events.select(F.col("id").alias("trigger_id"), F.col("t").alias("_t"), F.col("latitude").alias("_lat"),
                             F.col("longitude").alias("_lon"), "magnitude")
-    rest = F.broadcast(open_.select("id", "t", "latitude", "longitude"))  # at most ``last_events`` rows
-    links = _strongest(earlier.join(rest, F.col("_t") < F.col("t")))
+    rest = open_.select("id", "t", "latitude", "longitude")  # at most ``last_events`` rows
+    # The lowest value alone needs no sort of the pairs. Only pairs that reach it, give or take rounding, are sorted for their ids.
+    least = _links(earlier.join(F.broadcast(rest))).groupBy("id").agg(F.min("link_strength").alias("least"))
+    pairs = earlier.join(F.broadcast(rest.join(least, "id")))
+    links = _strongest(_links(pairs).where(F.col("link_strength") <= F.col("least") + 1e-9))
     found = links if found is None else found.unionByName(links)
     return events.select("id").join(found, "id", "left").select(
         F.col("id").alias("earthquake_id"), "trigger_id", "link_strength",
