@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tests.golden import golden_raw
+from tremor import schemas
 from tremor.operators import merge, staging
 from tremor.sources import tables
 from tremor.streaming.transforms import snapshot_survivors
@@ -36,3 +39,15 @@ def test_upsert_shuffles_records_once(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # One exchange on the event id; the per-load times are a small side aggregate.
     assert plan.count("Exchange hashpartitioning(id") == 1
+
+
+def test_records_of_an_event_leave_the_reduction_side_by_side(spark):
+    """Jobs that bring an event's loads together next then move runs of nearly equal texts, which compress well."""
+    first = dt.datetime(2025, 1, 1)
+    loads = spark.createDataFrame(
+        [(load, first + dt.timedelta(hours=load), f"e{i}", "Feature", "{}", None) for load in range(9) for i in range(9)], schemas.LOAD_FEATURES)
+    parts = merge.reduce_within_load(loads).select("id", "properties").rdd.glom().collect()
+    assert sum(map(len, parts)) == 81
+    for part in parts:
+        runs = [row.id for i, row in enumerate(part) if not i or part[i - 1].id != row.id]
+        assert len(runs) == len(set(runs))

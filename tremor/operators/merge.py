@@ -55,11 +55,12 @@ def record_order(source_rank: Column | int = 1) -> list[Column]:
 def reduce_within_load(loads: DataFrame) -> DataFrame:
     """One record per (load, id): greatest ``updated`` (null lowest), then larger properties, then geometry text.
 
-    ``loaded_at`` of the result is the load's time (see ``with_load_time``).
+    ``loaded_at`` of the result is the load's time (see ``with_load_time``). Grouping sorts by ``id`` first, so that
+    the often equal texts of an event's loads lie side by side and compress well when they are shuffled next.
     """
     best = F.max(F.struct(*record_order()[3:]))
     return (
-        with_load_time(loads).groupBy("load_id", "id", F.col("load_time").alias("loaded_at"))
+        with_load_time(loads).groupBy("id", "load_id", F.col("load_time").alias("loaded_at"))
         .agg(best.alias("_r"))
         .select("load_id", "id", "loaded_at",
                 F.col("_r.updated").alias("updated"), F.col("_r.type").alias("type"),
