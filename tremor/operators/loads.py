load_changes: compare records by digests of their texts

Symptom: the change feed shuffled 165 MB for 47 MB of input, though its result holds no texts.
Evidence: half of that moved the full text of every record a second time, only to tell whether it equals the record before it.
Fix: once each load is reduced, a SHA-256 digest of properties and geometry takes the place of the texts. Nulls still equal each other and differ from every text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 337 -> 343 s, shuffle 1.93 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 1074 -> 950 s, shuffle 12.07 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.92 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 333 -> 303 s, shuffle 1.62 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -9,7 +9,7 @@ hold one row per load carrying the id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremor.functions.time import millis_to_utc
@@ -165,25 +165,32 @@ def load_summary(raw: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
+def _digest(*texts: str) -> Column:
+    """32 bytes that tell apart rows of ``texts``; a null differs from every text."""
+    each = [F.coalesce(F.sha2(F.col(text), 256), F.lit("null")) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *each), 256))
+
+
 def load_changes(raw: DataFrame, loads: DataFrame) -> DataFrame:
-    """Change feed: per load, the ids it inserts or whose stored properties or geometry it changes."""
+    """Change feed: per load, the ids it inserts or whose stored properties or geometry it changes.
+
+    Records are compared by SHA-256 digests of their texts, so that only the digests are moved to bring an id's loads together.
+    """
     reduced = reduce_within_load(loads).select(
-        "id", F.lit(1).alias("src"), "loaded_at", "load_id", "updated", "properties", "geometry")
+        "id", F.lit(1).alias("src"), "loaded_at", "load_id", "updated", _digest("properties", "geometry").alias("record"))
     stored = raw.select(
         "id", F.lit(0).alias("src"), "loaded_at", F.lit(None).cast("bigint").alias("load_id"),
-        updated_millis(F.col("properties")).alias("updated"), "properties", "geometry")
+        updated_millis(F.col("properties")).alias("updated"), _digest("properties", "geometry").alias("record"))
     w = Window.partitionBy("id").orderBy("src", "loaded_at", "load_id")
     versions = stored.unionByName(reduced).select(
         "*",
         F.lag("src").over(w).alias("_prev_src"),
         F.lag("updated").over(w).alias("previous_updated"),
-        F.lag("properties").over(w).alias("_prev_p"),
-        F.lag("geometry").over(w).alias("_prev_g"),
+        F.lag("record").over(w).alias("_prev_record"),
     ).where(F.col("src") == 1)
     change = (
         F.when(F.col("_prev_src").isNull(), F.lit("insert"))
-        .when(~F.col("_prev_p").eqNullSafe(F.col("properties"))
-              | ~F.col("_prev_g").eqNullSafe(F.col("geometry")), F.lit("update"))
+        .when(F.col("_prev_record") != F.col("record"), F.lit("update"))
     )
     return (
         versions.select("load_id", "id", change.alias("change"), "previous_updated", "updated")
